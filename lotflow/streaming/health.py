@@ -1,0 +1,47 @@
+"""Monitoring of the message stream."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType
+
+from lotflow.functions.clock import hour_start
+from lotflow.jobs.ingest import ingest_messages
+from lotflow.schemas import LONG, PLANT_ZONE, TEXT, TIME, schema
+from lotflow.sources.tables import KeyedTable, Step
+from lotflow.sources.warehouse import Warehouse
+from lotflow.streaming.batches import for_each_batch
+
+_KEY = ["received_hour", "outcome"]
+
+
+def message_health_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, schema(received_hour=TIME, outcome=TEXT, messages=LONG, hour_share=DoubleType()), _KEY)
+
+
+def keep_message_health(
+    messages: DataFrame, warehouse: Warehouse, health: KeyedTable, zone: str = PLANT_ZONE, interval: str | None = None
+) -> StreamingQuery:
+    """Ingest messages and count them per hour of arrival: "accepted", or their reject reason."""
+
+    def monitor(batch: DataFrame, step: Step) -> None:
+        ingest_messages(warehouse, batch, zone, step)
+        accepted = warehouse.events.written_by(step).select("received_at", F.lit("accepted").alias("outcome"))
+        rejected = warehouse.rejects.written_by(step).select("received_at", F.col("reject_reason").alias("outcome"))
+        health.upsert(_revised_hours(health.read(), accepted.unionByName(rejected)), step)
+
+    return for_each_batch(messages, monitor, f"{health.path}/_progress", interval)
+
+
+def _revised_hours(counted: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """All rows of the hours that gain a message, since every share of such an hour moves."""
+    new = outcomes.select(hour_start(F.col("received_at")).alias("received_hour"), "outcome", F.lit(1).alias("messages"))
+    hour = Window.partitionBy("received_hour")
+    return (
+        new.withColumn("is_new", F.lit(True))
+        .unionByName(counted.select(*_KEY, "messages", F.lit(False).alias("is_new")))
+        .groupBy(*_KEY)
+        .agg(F.sum("messages").alias("messages"), F.bool_or("is_new").alias("is_new"))
+        .withColumns({"hour_share": F.col("messages") / F.sum("messages").over(hour), "is_new": F.max("is_new").over(hour)})
+        .where("is_new")
+    )
