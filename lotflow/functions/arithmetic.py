@@ -7,6 +7,10 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotflow.schemas import WIDE
+
+_LOW_BITS = 24
+
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, truncated toward zero."""
@@ -18,5 +22,14 @@ def whole_mean(value: Column | str) -> Column:
     return quotient(F.sum(value), F.nullifzero(F.count(value)))
 
 
+def wide_sum(value: Column, weight: Column) -> Column:
+    """Aggregate: the exact sum of `value * weight` as a decimal, for totals that outgrow 64 bits.
+
+    The high and the low bits are summed apart, which keeps the work per row in plain integers.
+    """
+    high, low = F.shiftright(value, _LOW_BITS), value.bitwiseAND(2**_LOW_BITS - 1)
+    return F.sum(high * weight).cast(WIDE) * 2**_LOW_BITS + F.sum(low * weight)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)

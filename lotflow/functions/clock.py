@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lotflow.functions.arithmetic import quotient
 
-# The years that the event table accepts.
-FIRST_YEAR, LAST_YEAR = 1753, 9999
+# The first and the last time that the event table accepts.
+_STORABLE = ("1753-01-01 00:00:00", "9999-12-31 23:59:59.999999")
 
 _DAYS_BEFORE_1970 = (date(1970, 1, 1) - date.min).days
 
@@ -91,4 +91,5 @@ def stored_precision(time: Column) -> Column:
 
 def is_storable(time: Column) -> Column:
     """Whether a time lies in the years that the event table accepts."""
-    return F.year(time).between(FIRST_YEAR, LAST_YEAR)
+    first, last = (F.expr(f"TIMESTAMP_NTZ '{limit}'") for limit in _STORABLE)
+    return time.between(first, last)

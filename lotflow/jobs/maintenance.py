@@ -31,3 +31,14 @@ def compact_events(events: Table) -> None:
     Readers keep the old files until the new ones are verified to hold the same rows.
     """
     events.compact(partition_by=["event_date"])
+
+
+def compact_warehouse(warehouse: Warehouse) -> list[str]:
+    """Compact the tables that grow by appends; keyed tables do so by themselves.
+
+    Returns the folders of all tables that current reads no longer use.
+    """
+    compact_events(warehouse.events)
+    for table in (warehouse.rejects, warehouse.typed_rejects, warehouse.cycles, warehouse.refresh_log):
+        table.compact()
+    return [folder for table in warehouse.tables().values() for folder in table.superseded_folders()]

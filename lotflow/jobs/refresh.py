@@ -10,6 +10,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotflow.jobs.concurrency import side_by_side
 from lotflow.operators.cycles import completed, is_complete, without_cycle
 from lotflow.operators.frames import cached, stacked
 from lotflow.operators.hourly import mean_pair_minutes
@@ -32,15 +33,22 @@ def refresh_summaries(warehouse: Warehouse, each_second: bool = False) -> DataFr
     """
     step = refresh_step(warehouse)
     if not warehouse.refresh_log.has(step):
-        if not warehouse.open_lots.has(step):
-            new = _pending_events(warehouse, warehouse.open_lots, step)
-            advance_cycles(warehouse, Increment.of(new), step, each_second)
+        side_by_side(
+            warehouse.spark, lambda: refresh_cycles(warehouse, each_second), lambda: _refresh_hour_totals(warehouse)
+        )
         refresh_hourly(warehouse)
         warehouse.refresh_log.append(_log_entries(warehouse, step), step)
         log.info("summaries in %s are current to version %d of the events", warehouse.root, step.number)
     return warehouse.refresh_log.written_by(step)
 
 
+def refresh_cycles(warehouse: Warehouse, each_second: bool = False) -> None:
+    step = refresh_step(warehouse)
+    if not warehouse.open_lots.has(step):
+        new = Increment.of(_pending_events(warehouse, warehouse.open_lots, step))
+        advance_cycles(warehouse, new, step, each_second)
+
+
 def refresh_hourly(warehouse: Warehouse) -> None:
     """Bring both hourly tables up to date. Only the hours that new events affect are written."""
     refresh_throughput(warehouse)
@@ -50,14 +58,14 @@ def refresh_hourly(warehouse: Warehouse) -> None:
 def refresh_throughput(warehouse: Warehouse) -> None:
     step = refresh_step(warehouse)
     if not warehouse.throughput.has(step):
-        fresh = _revised_totals(warehouse, warehouse.throughput, step).where(F.col("total_items").isNotNull())
+        fresh = _revised_hours(warehouse, warehouse.throughput).where(F.col("total_items").isNotNull())
         merge_hourly(warehouse.throughput, fresh, "total_items", step)
 
 
 def refresh_durations(warehouse: Warehouse) -> None:
     step = refresh_step(warehouse)
     if not warehouse.durations.has(step):
-        fresh = _revised_totals(warehouse, warehouse.durations, step).where(F.col("pairs") > 0)
+        fresh = _revised_hours(warehouse, warehouse.durations).where(F.col("pairs") > 0)
         merge_hourly(warehouse.durations, fresh.withColumn("avg_minutes", mean_pair_minutes()), "avg_minutes", step)
 
 
@@ -92,18 +100,24 @@ def advance_cycles(warehouse: Warehouse, events: Increment, step: Step, each_sec
         open_lots.upsert(lots.withColumn(CHANGE, F.when(is_complete(), REMOVED)), step)
 
 
-def _revised_totals(warehouse: Warehouse, follower: Table, step: Step) -> DataFrame:
-    """The exact totals of the hours that changed since `follower` was last refreshed.
+def _refresh_hour_totals(warehouse: Warehouse) -> None:
+    """Add the new events to the exact totals behind both hourly tables.
 
-    The hourly tables cannot be added to directly: means are truncated, and imported rows hold
-    values that no stored event supports.
+    Those tables cannot be added to directly: means are truncated, and imported rows hold values
+    that no stored event supports.
     """
-    totals = warehouse.hour_totals
+    step, totals = refresh_step(warehouse), warehouse.hour_totals
     if not totals.has(step):
         new = Increment.of(_pending_events(warehouse, totals, step))
         history = warehouse.events.read(_current_to(totals))
         with new.holding(earlier_scans(history, new)) as earlier:
             totals.upsert(accumulated(totals.read(), added_hour_totals(earlier, new.rows), HOUR_KEY), step)
+
+
+def _revised_hours(warehouse: Warehouse, follower: Table) -> DataFrame:
+    """The current totals of the hours that changed since `follower` was last refreshed."""
+    _refresh_hour_totals(warehouse)
+    totals = warehouse.hour_totals
     steps = _steps_since(totals, follower)
     revised = totals.written_by(*steps)
     return revised if len(steps) == 1 else totals.read().join(revised, list(HOUR_KEY), "left_semi")
@@ -111,24 +125,32 @@ def _revised_totals(warehouse: Warehouse, follower: Table, step: Step) -> DataFr
 
 def _log_entries(warehouse: Warehouse, step: Step) -> DataFrame:
     """What this refresh did, counted from the written files so that a retry reports the same."""
-    new = _pending_events(warehouse, warehouse.refresh_log, step)
-    arrivals = F.struct(
-        F.count("*").alias("new_events"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-    )
-    entries = []
+    # One row without a state gives even an empty table its entry.
+    placeholder = warehouse.spark.range(1, numPartitions=1)
+    rows = []
     for summary in ("cycles", "throughput", "durations"):
         table = warehouse.tables()[summary]
         written = table.written_by(*_steps_since(table, warehouse.refresh_log))
-        changes = written.select(CHANGE if isinstance(table, KeyedTable) else F.lit(INSERTED).alias(CHANGE))
-        counts = stacked([changes, table.read().select(F.lit(True).alias("is_current"))]).agg(
-            *(F.count_if(F.col(CHANGE) == kind).alias(f"{kind}_rows") for kind in (INSERTED, CHANGED, CONFIRMED)),
-            F.count("is_current").alias("total_rows"),
+        change = CHANGE if isinstance(table, KeyedTable) else f"'{INSERTED}'"
+        for frame, state in [(written, change), (table.read(), "'total'"), (placeholder, "NULL")]:
+            rows.append(frame.selectExpr(f"'{summary}' AS summary", f"{state} AS state"))
+    states = (INSERTED, CHANGED, CONFIRMED, "total")
+    counts = [F.count_if(F.col("state") == state).alias(f"{state}_rows") for state in states]
+
+    arrivals = _pending_events(warehouse, warehouse.refresh_log, step).agg(
+        F.struct(
+            F.count("*").alias("new_events"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
         )
-        entries.append(counts.withColumn("summary", F.lit(summary)))
-    logged = stacked(entries).withColumns({"event_version": F.lit(step.number), "arrivals": new.agg(arrivals).scalar()})
-    return logged.select("*", "arrivals.*")
+    )
+    return (
+        stacked(rows)
+        .groupBy("summary")
+        .agg(*counts)
+        .withColumns({"event_version": F.lit(step.number), "arrivals": arrivals.scalar()})
+        .select("*", "arrivals.*")
+    )
 
 
 def _current_to(table: Table) -> int:

@@ -3,31 +3,20 @@
 Decoding is strict about types and lax about presence: an absent integer is 0, so a message without
 a status is a start, but a null, a fraction or quoted digits reject it. Unknown keys are ignored and
 of a repeated key the last counts. No content raises an error.
-
-A typed `from_json` would accept a number for a string, confuse null with absent and ignore text
-after the object. So fields are read as variants, which keep their JSON type, and the body is parsed
-between two seals that only a single, complete JSON value leaves in place.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, VariantType
 
+from lotflow.functions import wire_json
 from lotflow.functions.arithmetic import any_of
 from lotflow.functions.wire_time import plant_time, written_time
-from lotflow.operators.frames import computed_once
+from lotflow.operators.frames import with_column_once
 from lotflow.operators.validation import content_fault, is_valid, with_stored_time
-from lotflow.schemas import CALENDAR, EVENT, PLANT_ZONE, TEXT, TEXT_LIMITS, schema
-from lotflow.wire import INTEGER_COLUMNS, KEYS, OPERATOR_KEY, OPERATOR_KEYS, OUTER_KEYS
-
-_JSON_SPACE = " \t\r\n"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "failed"}
-
-_AS_VARIANTS = schema(
-    **dict.fromkeys(OUTER_KEYS.values(), VariantType()),
-    **{OPERATOR_KEY: schema(**dict.fromkeys(OPERATOR_KEYS.values(), VariantType()))},
-)
-_AS_TEXT = schema(**dict.fromkeys(_AS_VARIANTS.names, TEXT))
+from lotflow.schemas import CALENDAR, EVENT, PLANT_ZONE, TEXT_LIMITS
+from lotflow.wire import INTEGER_COLUMNS
 
 
 def decode_messages(messages: DataFrame, zone: str = PLANT_ZONE, repair: bool = False) -> DataFrame:
@@ -39,32 +28,22 @@ def decode_messages(messages: DataFrame, zone: str = PLANT_ZONE, repair: bool =
     `repair` forgives two common sender faults: an integer of up to nine digits sent as a string,
     and a space in place of the time's `T`.
     """
-    texts = {name: _text(name) for name in TEXT_LIMITS}
-    integers = {name: _integer(name, repair) for name in INTEGER_COLUMNS}
-    time_text = _text("event_ts")
-    if repair:
-        time_text = F.regexp_replace(time_text, r"\A(.{10}) ", "$1T")
-
-    not_text = any_of(~_json_type(name).isin("STRING", "VOID") for name in [*TEXT_LIMITS, "event_ts"])
-    not_integer = any_of(F.col(name).isNull() for name in INTEGER_COLUMNS)
-    type_fault = F.when(F.col("_unreadable") | not_text | not_integer, "bad_type")
-
-    flat = _parsed(messages).withColumns({**texts, **integers, "time_text": time_text})
-    reason = F.coalesce("_syntax_fault", type_fault, content_fault())
-    return _with_times(flat, zone).select(*messages.columns, *EVENT.names, reason.alias("reject_reason"))
+    flat = messages.withColumns(_parsed_columns(repair)).withColumns(_flat_columns(repair))
+    reason = F.coalesce("_json_fault", content_fault())
+    decoded = with_column_once(_with_times(flat, zone), "reject_reason", reason)
+    return decoded.select(*messages.columns, *EVENT.names, "reject_reason")
 
 
 def valid_events(messages: DataFrame, zone: str = PLANT_ZONE, repair: bool = False) -> DataFrame:
     """The valid messages, with the event columns in place of `body`. Repeated ids stay."""
-    decoded = computed_once(decode_messages(messages, zone, repair).drop("body"))
-    return decoded.where(is_valid()).drop("reject_reason")
+    return decode_messages(messages, zone, repair).where(is_valid()).drop("body", "reject_reason")
 
 
 def message_times(messages: DataFrame, zone: str = PLANT_ZONE) -> DataFrame:
     """How each message's time string is read: as sent, on the plant's clock, and as stored."""
-    sent = computed_once(_parsed(messages).select("message_id", _text("event_ts").alias("time_text")))
-    times = _with_times(sent.where(F.col("time_text").isNotNull()), zone)
-    return times.select("message_id", "time_text", "wall_ts", "event_ts", *CALENDAR)
+    text = wire_json.string_of(F.col("body"), "event_ts")
+    sent = with_column_once(messages, "time_text", text).where(F.col("time_text").isNotNull())
+    return _with_times(sent, zone).select("message_id", "time_text", "wall_ts", "event_ts", *CALENDAR)
 
 
 def with_text_body(messages: DataFrame, payload: str) -> DataFrame:
@@ -76,66 +55,33 @@ def with_text_body(messages: DataFrame, payload: str) -> DataFrame:
     return messages.withColumns({"body": F.make_valid_utf8(text), "damaged": ~F.is_valid_utf8(text)}).drop(payload)
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    """Add `_fields`, `_syntax_fault`, and `_unreadable` for a value that does not even fit its field."""
-    trimmed = F.btrim("body", F.lit(_JSON_SPACE))
-    typed, plain, fields = F.col("_typed"), F.col("_plain"), F.col("_fields")
-    # The rare body that fails the first parse is parsed again as plain text. That cannot fail on
-    # types, so it tells broken syntax from a wrong type, and shows which value came last.
-    tried = (
-        messages.withColumn("_seal", F.when(trimmed.startswith("{"), F.xxhash64("body").cast("string")))
-        .withColumn("_typed", _parse_sealed(_AS_VARIANTS))
-        .withColumn("_plain", F.when(~_is_clean(typed), _parse_sealed(_AS_TEXT)))
-    )
-    is_object = _is_clean(typed) | _is_clean(plain)
-    syntax_fault = F.when(~is_object, F.when(trimmed != "null", "malformed_json").otherwise("null_message"))
-
-    sent = F.get(plain["items"], 1)
-    sent_operator = sent[OPERATOR_KEY]
-    lost = [sent[key].isNotNull() & fields[key].isNull() for key in _AS_TEXT.names] + [
-        F.get_json_object(sent_operator, f"$.{key}").isNotNull() & fields[OPERATOR_KEY][key].isNull()
-        for key in OPERATOR_KEYS.values()
-    ]
-    return tried.withColumn("_fields", F.when(is_object, F.get(typed["items"], 1))).withColumns(
-        {"_syntax_fault": syntax_fault, "_unreadable": any_of(lost) | ~sent_operator.startswith("{")}
-    )
-
-
-def _parse_sealed(fields: StructType) -> Column:
-    """Parse `[seal, body, seal]`. The seal is a hash of the body, so the body cannot contain it."""
-    seal = F.concat(F.lit('{"seal":"'), "_seal", F.lit('"}'))
-    document = F.concat(F.lit('{"items":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
-    return F.from_json(document, schema(items=ArrayType(schema(fields, seal=TEXT)), failed=TEXT), _STRICT_JSON)
-
-
-def _is_clean(parsed: Column) -> Column:
-    items, seal = parsed["items"], F.col("_seal")
-    sealed = (F.size(items) == 3) & (F.get(items, 0)["seal"] == seal) & (F.get(items, 2)["seal"] == seal)
-    return F.coalesce(sealed & parsed["failed"].isNull(), F.lit(False))
-
-
-def _field(column: str) -> Column:
-    return F.col(f"_fields.{KEYS[column]}")
+def _with_times(rows: DataFrame, zone: str) -> DataFrame:
+    written = rows.withColumn("_written", written_time(F.col("time_text")))
+    return with_stored_time(written.withColumn("wall_ts", _wall_time(zone)))
 
 
-def _json_type(column: str) -> Column:
-    """Null for an absent key, VOID for a JSON null, BIGINT for an integer literal."""
-    return F.schema_of_variant(_field(column))
+# The expressions below are large and every micro-batch needs them, so they are built only once.
 
 
-def _text(column: str) -> Column:
-    return F.when(_json_type(column) == "STRING", _field(column).try_cast("string"))
+@cache
+def _parsed_columns(repair: bool) -> dict[str, Column]:
+    body = F.col("body")
+    return {"_values": wire_json.values_of(body), "_json_fault": wire_json.json_fault(body, repair)}
 
 
-def _integer(column: str, repair: bool) -> Column:
-    """The value of an integer key, or null if it holds anything but a 32-bit integer."""
-    value = F.when(_field(column).isNull(), 0).when(_json_type(column) == "BIGINT", _field(column).try_cast("int"))
+@cache
+def _flat_columns(repair: bool) -> dict[str, Column]:
+    values = F.col("_values")
+    texts = {name: wire_json.field(values, name) for name in TEXT_LIMITS}
+    integers = {name: F.coalesce(wire_json.field(values, name), F.lit("0")).try_cast("int") for name in INTEGER_COLUMNS}
+    time_text = wire_json.field(values, "event_ts")
     if repair:
-        value = value.when(_text(column).rlike(r"\A-?[0-9]{1,9}\z"), _text(column).try_cast("int"))
-    return value
+        time_text = F.regexp_replace(time_text, r"\A(.{10}) ", "$1T")
 
+    out_of_range = F.when(any_of(number.isNull() for number in integers.values()), "bad_type")
+    return {**texts, **integers, "time_text": time_text, "_json_fault": F.coalesce("_json_fault", out_of_range)}
 
-def _with_times(rows: DataFrame, zone: str) -> DataFrame:
-    text = F.col("time_text")
-    written = rows.withColumn("_written", written_time(text))
-    return with_stored_time(written.withColumn("wall_ts", plant_time(text, F.col("_written"), zone)))
+
+@cache
+def _wall_time(zone: str) -> Column:
+    return plant_time(F.col("time_text"), F.col("_written"), zone)

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,9 @@ def with_normalised(rows: DataFrame, *names: str) -> DataFrame:
 
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, in its order and with its types."""
-    return rows.select(*schema.names).to(schema)
+    if missing := set(schema.names) - set(rows.columns):
+        raise ValueError(f"missing columns: {', '.join(sorted(missing))}")
+    return rows.to(schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -31,13 +33,13 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
-    """Keep later filters from being pushed into `rows`.
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that will be filtered on.
 
-    A pushed filter gets its own copy of every expression it mentions, so a test on twelve parsed
-    fields would parse each message twelve more times. Filters do not cross a generator.
+    Spark pushes a filter down with its own copy of every expression it mentions, so a test on twelve
+    parsed fields would parse each message twelve more times. Filters do not cross a generator.
     """
-    return rows.select(F.inline(F.array(F.struct("*"))))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 @contextmanager

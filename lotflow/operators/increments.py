@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotflow.functions.clock import minutes_between
 from lotflow.functions.events import is_start_or_finish
 from lotflow.functions.text import normalised
 from lotflow.operators.cycles import cycle_evidence, lot_progress, with_seen_in_time
@@ -21,7 +22,7 @@ from lotflow.operators.pairs import LOT_STAGE, pair_totals, scans
 from lotflow.schemas import CALENDAR, HOUR_KEY, LOT_PROGRESS
 from lotflow.settings import MAX_BROADCAST_KEYS
 
-_SCAN_COLUMNS = (*LOT_STAGE, "status", *CALENDAR, "event_ts", "event_id", "weight", "minute_sum")
+_SCAN_COLUMNS = (*LOT_STAGE, "status", *CALENDAR, "event_ts", "event_id", "weight", "extra_minutes")
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ def earlier_scans(history: DataFrame, increment: Increment) -> DataFrame:
         old.select("*", _key_hash(*LOT_STAGE))
         .join(F.broadcast(active_days), "_key")
         .groupBy(*LOT_STAGE, "status", *CALENDAR, time.alias("event_ts"))
-        .agg(F.sum("weight").alias("weight"), F.sum("minute_sum").alias("minute_sum"))
+        .agg(F.count("*").alias("weight"), F.sum(minutes_between(time, "event_ts")).alias("extra_minutes"))
         .withColumn("event_id", F.lit(""))
     )
 

@@ -9,10 +9,11 @@ start at minute `s` followed by `n` finishes whose minutes add up to `t` has `n`
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotflow.functions.arithmetic import wide_sum
 from lotflow.functions.clock import minute_number
 from lotflow.functions.events import finishes_first, is_finish, is_start, is_start_or_finish
 from lotflow.operators.frames import with_normalised
-from lotflow.operators.windows import OrderedGroups, greatest, least, ordered_groups, tally, total
+from lotflow.operators.windows import Fold, OrderedGroups, greatest, least, ordered_groups, tally, total
 from lotflow.schemas import HOUR_KEY, WIDE
 
 LOT_STAGE = ("lot_id", "stage")
@@ -26,12 +27,11 @@ def stage_histories(events: DataFrame) -> OrderedGroups:
 def scans(events: DataFrame) -> DataFrame:
     """Starts and finishes as weighted rows.
 
-    A row stands for `weight` events whose minute numbers add up to `minute_sum`. Here that is one
-    event; an incremental refresh lets one row stand for many old ones.
+    A row stands for `weight` events, which together lie `extra_minutes` after its `event_ts`. Here
+    that is one event and no minutes; an incremental refresh lets one row stand for many old ones.
     """
-    return with_normalised(events.where(is_start_or_finish()), *LOT_STAGE).withColumns(
-        {"weight": F.lit(1).cast("long"), "minute_sum": minute_number("event_ts")}
-    )
+    normalised = with_normalised(events.where(is_start_or_finish()), *LOT_STAGE)
+    return normalised.withColumns({"weight": F.lit(1), "extra_minutes": F.lit(0)})
 
 
 def pair_totals(weighted: DataFrame, marked: Column | None = None) -> DataFrame:
@@ -40,27 +40,31 @@ def pair_totals(weighted: DataFrame, marked: Column | None = None) -> DataFrame:
     `weighted` is the result of `scans`. With a `marked` condition, `marked_pairs` and
     `marked_pair_minutes` give the same totals for the pairs in which either event meets it.
     """
-    weight, minute_sum = F.col("weight"), F.col("minute_sum")
-    finishes = {"": is_finish()} if marked is None else {"": is_finish(), "marked_": is_finish() & marked}
-    folds, totals = {}, []
-    for prefix, counted in finishes.items():
-        folds[f"{prefix}finishes"] = total(F.when(counted, weight))
-        folds[f"{prefix}finish_minutes"] = total(F.when(counted, minute_sum))
-        partners, partner_minutes = F.col("finishes"), F.col("finish_minutes")
-        if prefix:
-            partners = F.when(marked, partners).otherwise(F.col("marked_finishes"))
-            partner_minutes = F.when(marked, partner_minutes).otherwise(F.col("marked_finish_minutes"))
-        totals += [
-            F.sum(partners.cast(WIDE) * weight).alias(f"{prefix}pairs"),
-            F.sum(partner_minutes.cast(WIDE) * weight - partners.cast(WIDE) * minute_sum).alias(f"{prefix}pair_minutes"),
-        ]
+    weight, extra, minute = F.col("weight"), F.col("extra_minutes"), minute_number("event_ts")
+
+    def later(counted: Column, prefix: str) -> dict[str, Fold]:
+        amounts = {"finishes": weight, "finish_minutes": weight * minute + extra}
+        return {prefix + name: total(F.when(counted, amount)) for name, amount in amounts.items()}
+
+    def paired_with(finishes: Column, finish_minutes: Column, prefix: str) -> list[Column]:
+        head_start = F.zeroifnull(F.sum(F.when(extra > 0, finishes.cast(WIDE) * extra)))
+        minutes = wide_sum(finish_minutes - finishes * minute, weight) - head_start
+        return [wide_sum(finishes, weight).alias(f"{prefix}pairs"), minutes.alias(f"{prefix}pair_minutes")]
+
+    folds = later(is_finish(), "")
+    totals = paired_with(F.col("finishes"), F.col("finish_minutes"), "")
+    if marked is not None:
+        # A marked start counts all its finishes, any other start only the marked ones.
+        partners = [F.when(marked, F.col(name)).otherwise(F.col(f"marked_{name}")) for name in folds]
+        folds |= later(is_finish() & marked, "marked_")
+        totals += paired_with(*partners, "marked_")
     paired_starts = stage_histories(weighted).after(**folds).rows.where(is_start() & (F.col("finishes") > 0))
     return paired_starts.groupBy(*HOUR_KEY).agg(*totals)
 
 
 def pairs_per_start(events: DataFrame) -> DataFrame:
     """One row per start that has a pair, with the number, sum, least and greatest of their lengths."""
-    minute = F.col("minute_sum")
+    minute = minute_number("event_ts")
     finish_minute = F.when(is_finish(), minute)
     return (
         stage_histories(scans(events))

@@ -3,6 +3,8 @@
 Unknown codes, negative counts and empty texts are accepted; `reports.quality` flags them later.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from lotflow.functions.arithmetic import any_of
 from lotflow.functions.clock import calendar_of, is_storable, stored_precision
 from lotflow.functions.events import position_of
 from lotflow.functions.text import longer_than
-from lotflow.operators.frames import computed_once
+from lotflow.operators.frames import with_column_once
 from lotflow.schemas import FIRST_STAGE, LAST_STAGE, TEXT_LIMITS
 
 
@@ -19,14 +21,22 @@ def with_stored_time(rows: DataFrame) -> DataFrame:
 
     The calendar is taken before rounding, so 23:59:59.999 is stored as midnight with hour 23.
     """
+    for columns in _stored_time_steps():
+        rows = rows.withColumns(columns)
+    return rows
+
+
+@cache
+def _stored_time_steps() -> list[dict[str, Column]]:
     wall, stored = F.col("wall_ts"), F.col("event_ts")
-    return (
-        rows.withColumn("event_ts", F.when(is_storable(wall), stored_precision(wall)))
-        .withColumns({"wall_ts": F.when(is_storable(stored), wall), "event_ts": F.when(is_storable(stored), stored)})
-        .withColumns(calendar_of(wall))
-    )
+    return [
+        {"event_ts": F.when(is_storable(wall), stored_precision(wall))},
+        {"wall_ts": F.when(is_storable(stored), wall), "event_ts": F.when(is_storable(stored), stored)},
+        calendar_of(wall),
+    ]
 
 
+@cache
 def content_fault() -> Column:
     """Why a flat row that went through `with_stored_time` cannot be stored; null if it can."""
     return (
@@ -57,4 +67,4 @@ def validate_typed_events(outbound: DataFrame, first: str = FIRST_STAGE, last: s
             "wall_ts": F.col("event_ts"),
         }
     )
-    return computed_once(with_stored_time(flat).withColumn("reject_reason", content_fault()))
+    return with_column_once(with_stored_time(flat), "reject_reason", content_fault())

@@ -17,6 +17,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,34 +165,31 @@ def ordered_groups(
             if not any(cuts["repeats"].to_pylist()):
                 break
         if cuts.num_rows:
-            numbered = cuts.drop_columns("repeats").append_column(_GROUP, [list(range(1, cuts.num_rows + 1))])
-            types = rows.select(*keys, F.array(position).alias(_CUTS), F.lit(0).cast("long").alias(_GROUP)).schema
-            lookup = rows.sparkSession.createDataFrame(numbered, types)
-            longest = max(len(points) for points in cuts[_CUTS])
-            sliced = _with_slice(rows.join(F.broadcast(lookup), list(keys), "left"), position, longest)
-            return OrderedGroups(sliced, keys, columns, is_split=True)
+            return OrderedGroups(_split(rows, keys, position, cuts), keys, columns, is_split=True)
     whole = rows.withColumns({_GROUP: F.lit(None).cast("long"), _SLICE: F.lit(0)})
     return OrderedGroups(whole, keys, columns, is_split=False)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort by the `order` columns and number the rows from 1, without a single-task window."""
-    columns = [F.col(column) for column in order]
-    position = _position(columns)
-    cuts = _cuts_per_group(rows, [], position, max(rows.count(), 1), _most_slices(rows)).select(_CUTS)
-    points = cuts.toArrow()
-    lookup = rows.sparkSession.createDataFrame(points, cuts.schema)
-    sliced = _with_slice(rows.withColumns({_CUTS: lookup.scalar(), _GROUP: F.lit(1)}), position, len(points[_CUTS][0]))
-    # Ranges of slices satisfy both the window and the final sort, so one shuffle serves the two.
-    groups = OrderedGroups(sliced, [], columns, is_split=True)
-    offsets = groups._across_slices({"_offset": tally(F.lit(True))}, whole_group=False, backwards=False)
-    within = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
+    position = _position([F.col(column) for column in order])
+    sampled = _cuts_per_group(rows, [], position, max(rows.count(), 1), _most_slices(rows)).select(_CUTS)
+    cuts = sampled.toArrow()
+    cut_count = len(cuts[_CUTS][0])
+    points = rows.sparkSession.createDataFrame(cuts, sampled.schema).scalar()
+    sliced = _with_slice(rows.withColumn(_CUTS, points), position, cut_count)
+
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    offsets = F.lit(np.cumsum([0] + [sizes.get(index, 0) for index in range(cut_count)]))
+    place = offsets[F.col(_SLICE)] + F.row_number().over(Window.partitionBy(_GROUP, _SLICE).orderBy(*order))
+    # Neighbouring slices go to the same partition, in order, so one shuffle both numbers and sorts.
+    partitions = _shuffle_partitions(rows)
     return (
-        sliced.repartitionByRange(_SLICE)
-        .withColumn(name, within)
-        .join(F.broadcast(offsets), _SLICE, "left")
-        .orderBy(_SLICE, *order)
-        .select((F.zeroifnull("_offset") + F.col(name)).alias(name), *rows.columns)
+        sliced.withColumn(_GROUP, F.floor(F.col(_SLICE) / (cut_count + 1) * partitions).cast("int"))
+        .repartitionById(partitions, _GROUP)
+        .withColumn(name, place)
+        .sortWithinPartitions(_GROUP, _SLICE, *order)
+        .select(name, *rows.columns)
     )
 
 
@@ -198,9 +197,12 @@ def _position(columns: Sequence[Column]) -> Column:
     return F.struct(*(column.alias(f"part_{index}") for index, column in enumerate(columns)))
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _most_slices(rows: DataFrame) -> int:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(MAX_SLICES, _SLICES_PER_PARTITION * partitions)
+    return min(MAX_SLICES, _SLICES_PER_PARTITION * _shuffle_partitions(rows))
 
 
 def _cuts_per_group(
@@ -220,15 +222,24 @@ def _cuts_per_group(
     )
 
 
+def _split(rows: DataFrame, keys: Sequence[str], position: Column, cuts: pa.Table) -> DataFrame:
+    """Label the rows of the groups that have `cuts` with their group and slice."""
+    labelled = cuts.select([*keys, _CUTS]).append_column(_GROUP, [np.arange(1, cuts.num_rows + 1)])
+    types = rows.select(*keys, F.array(position).alias(_CUTS), F.lit(0).cast("long").alias(_GROUP)).schema
+    lookup = rows.sparkSession.createDataFrame(labelled, types)
+    longest = max(len(points) for points in cuts[_CUTS])
+    sliced = _with_slice(rows.join(F.broadcast(lookup), list(keys), "left"), position, longest)
+    return sliced.withColumn(_SLICE, F.zeroifnull(_GROUP) * (longest + 1) + F.col(_SLICE))
+
+
 def _with_slice(rows: DataFrame, position: Column, longest: int) -> DataFrame:
-    """Find each row's slice by bisecting its group's cut points.
+    """Count the cut points, of at most `longest`, that each row has passed, by bisection.
 
     The search is unrolled into plain projections, which stay inside generated code and only point
     at the array; a lambda function would make Spark copy the array into every row.
     """
-    passed = F.col(_SLICE)
-    rows = rows.withColumn(_SLICE, F.lit(0))
+    rows = rows.withColumns({_SLICE: F.lit(0), "_position": position})
     for bit in reversed(range(longest.bit_length())):
-        ahead = passed + 2**bit
-        rows = rows.withColumn(_SLICE, F.when(F.get(_CUTS, ahead - 1) <= position, ahead).otherwise(passed))
-    return rows.withColumn(_SLICE, F.zeroifnull(_GROUP) * (longest + 1) + passed).drop(_CUTS)
+        ahead = f"{_SLICE} + {2**bit}"
+        rows = rows.withColumn(_SLICE, F.expr(f"if(get({_CUTS}, {ahead} - 1) <= _position, {ahead}, {_SLICE})"))
+    return rows.drop(_CUTS, "_position")

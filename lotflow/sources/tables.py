@@ -136,12 +136,14 @@ class Table:
         return base + [commit for commit in commits if commit.covers is None and commit.version > covered]
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        # Spark discovers partitions only under a single root, so such folders are read one by one.
-        groups = [[commit] for commit in commits if commit.is_partitioned]
-        groups.append([commit for commit in commits if not commit.is_partitioned])
+        if not commits:
+            return no_rows(self.spark, self._file_columns)
         reader = self.spark.read.schema(self._file_columns)
-        parts = [reader.parquet(*map(self._folder, group)) for group in groups if group]
-        return stacked(parts).select(*self._file_columns.names) if parts else no_rows(self.spark, self._file_columns)
+        flat = [self._folder(commit) for commit in commits if not commit.is_partitioned]
+        parts = [reader.parquet(*flat)] if flat else []
+        # Spark discovers partitions only under a single root, so such folders are read one by one.
+        parts += [reader.parquet(self._folder(c)).to(self._file_columns) for c in commits if c.is_partitioned]
+        return stacked(parts)
 
     def _next_commit(self, step: Step | None, covers: int | None, partition_by: Sequence[str]) -> _Commit:
         version = self.version() + 1
