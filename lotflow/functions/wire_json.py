@@ -59,7 +59,7 @@ def json_fault(body: Column, allow_quoted_integers: bool = False) -> Column:
     def wrong_type(parsed: Column, column: str) -> Column:
         value, kind = field(parsed["values"], column), _json_type(parsed, column)
         if column not in INTEGER_COLUMNS:
-            return value.isNotNull() & ~kind.eqNullSafe("STRING")
+            return value.isNotNull() & ~_is_string(parsed, column)
         accepted = kind.eqNullSafe("BIGINT") | (kind.isNull() & value.isNull())
         if allow_quoted_integers:
             accepted |= kind.eqNullSafe("STRING") & value.rlike(r"\A-?[0-9]{1,9}\z")
@@ -82,7 +82,7 @@ def is_one_object(body: Column) -> Column:
 
 def string_of(body: Column, column: str) -> Column:
     """An event column's value, if the body is exactly one JSON object and holds a string there."""
-    is_string = _inspect(body, lambda parsed: _is_sealed(parsed) & (_json_type(parsed, column) == "STRING"))
+    is_string = _inspect(body, lambda parsed: _is_sealed(parsed) & _is_string(parsed, column))
     return F.when(_is_ordinary(body) | is_string, field(values_of(body), column))
 
 
@@ -123,6 +123,12 @@ def _json_type(parsed: Column, column: str) -> Column:
     return F.schema_of_variant(field(parsed["variants"], column))
 
 
+def _is_string(parsed: Column, column: str) -> Column:
+    # A variant cannot hold an object with a repeated key and keeps the earlier value, so compare.
+    same = field(parsed["variants"], column).try_cast("string") == field(parsed["values"], column)
+    return ((_json_type(parsed, column) == "STRING") & same).eqNullSafe(True)
+
+
 def _fields(kind: DataType) -> StructType:
     operator = schema(**dict.fromkeys(OPERATOR_KEYS.values(), kind))
     return schema(**dict.fromkeys(OUTER_KEYS.values(), kind), **{OPERATOR_KEY: operator})

@@ -10,7 +10,7 @@ from lotflow.operators.decoding import decode_messages, valid_events
 from lotflow.operators.deduplication import new_events
 from lotflow.operators.increments import Increment
 from lotflow.operators.validation import is_valid, validate_typed_events
-from lotflow.schemas import EVENT, FIRST_STAGE, LAST_STAGE, MESSAGE, PLANT_ZONE
+from lotflow.schemas import EVENT, FIRST_STAGE, LAST_STAGE, MESSAGE, PLANT_ZONE, STORED_EVENT
 from lotflow.sources.tables import Step
 from lotflow.sources.warehouse import Warehouse
 
@@ -66,12 +66,16 @@ def replay_quarantine(warehouse: Warehouse, zone: str = PLANT_ZONE) -> Step:
     version = warehouse.rejects.version()
     step = Step("replay", version)
     rejects = warehouse.rejects.read(version)
-    repairable = rejects.where(F.col("reject_reason").isin("bad_type", "bad_timestamp")).select(*MESSAGE.names)
-    _store_new(warehouse, Increment.of(valid_events(repairable, zone, repair=True), at_most=repairable.count()), step)
+    may_be_repaired = F.col("reject_reason").isin("bad_type", "bad_timestamp")
+    retried = rejects.where(may_be_repaired).withColumnRenamed("reject_reason", "first_reason")
+    _store_new(warehouse, Increment.of(valid_events(retried, zone, repair=True), at_most=retried.count()), step)
 
     recovered = warehouse.events.written_by(step)
     if not recovered.isEmpty():
-        warehouse.rejects.rewrite(rejects.join(recovered, ["message_id", "received_at"], "left_anti"), covers=version)
+        # Message ids can repeat between loads, so the whole event has to match.
+        left = decode_messages(retried, zone, repair=True).join(recovered, STORED_EVENT.names, "left_anti")
+        kept = left.select(*MESSAGE.names, F.col("first_reason").alias("reject_reason"))
+        warehouse.rejects.rewrite(kept.unionByName(rejects.where(~may_be_repaired)), covers=version)
     return step
 
 
