@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotflow.functions.clock import wall_clock
 from lotflow.operators.decoding import decode_messages, valid_events
 from lotflow.operators.deduplication import new_events
+from lotflow.operators.frames import on_all_cores
 from lotflow.operators.increments import Increment
 from lotflow.operators.validation import is_valid, validate_typed_events
 from lotflow.schemas import EVENT, FIRST_STAGE, LAST_STAGE, MESSAGE, PLANT_ZONE, STORED_EVENT
@@ -28,7 +29,9 @@ def ingest_messages(
     if warehouse.rejects.has(step):
         return step
     messages = _numbered(warehouse, messages, step)
-    _store_new(warehouse, Increment.of(valid_events(messages, zone), at_most=messages.count()), step)
+    size = messages.count()
+    candidates = valid_events(on_all_cores(messages, "message_id", size), zone)
+    _store_new(warehouse, Increment.of(candidates, at_most=size), step)
 
     # Only what was left out is decoded a second time, so the bodies never need to be cached.
     left_out = messages.join(warehouse.events.written_by(step), "message_id", "left_anti")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from lotflow.jobs.refresh import refresh_step
 from lotflow.operators.frames import cached
 from lotflow.operators.hourly import hourly_duration_in_month, hourly_throughput, in_month
 from lotflow.operators.merges import replacements
@@ -36,9 +37,12 @@ def compact_events(events: Table) -> None:
 def compact_warehouse(warehouse: Warehouse) -> list[str]:
     """Compact the tables that grow by appends; keyed tables do so by themselves.
 
-    Returns the folders of all tables that current reads no longer use.
+    Returns the folders that no job needs any more, for a retention policy to remove once running
+    readers have ended. While a refresh is outstanding it may need any of them, and none is returned.
     """
+    is_current = warehouse.refresh_log.has(refresh_step(warehouse))
     compact_events(warehouse.events)
     for table in (warehouse.rejects, warehouse.typed_rejects, warehouse.cycles, warehouse.refresh_log):
         table.compact()
-    return [folder for table in warehouse.tables().values() for folder in table.superseded_folders()]
+    tables = warehouse.tables().values() if is_current else []
+    return [folder for table in tables for folder in table.superseded_folders()]

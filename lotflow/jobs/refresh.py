@@ -38,7 +38,9 @@ def refresh_summaries(warehouse: Warehouse, each_second: bool = False) -> DataFr
         )
         refresh_hourly(warehouse)
         warehouse.refresh_log.append(_log_entries(warehouse, step), step)
-        log.info("summaries in %s are current to version %d of the events", warehouse.root, step.number)
+        if log.isEnabledFor(logging.INFO):
+            for entry in warehouse.refresh_log.written_by(step).collect():
+                log.info("%s: %d rows inserted, %d changed", entry.summary, entry.inserted_rows, entry.changed_rows)
     return warehouse.refresh_log.written_by(step)
 
 

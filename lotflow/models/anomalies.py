@@ -10,7 +10,7 @@ from lotflow.functions.clock import minutes_between
 from lotflow.functions.events import finishes_first, is_finish, is_restart, is_start
 from lotflow.operators.frames import with_normalised
 from lotflow.operators.pairs import LOT_STAGE
-from lotflow.operators.windows import nearest, numbered, ordered_groups
+from lotflow.operators.windows import nearest, numbered, ordered_groups, with_lookup
 from lotflow.sources.scratch import materialised
 
 TRAITS = (
@@ -38,6 +38,7 @@ def lot_traits(events: DataFrame) -> DataFrame:
     )
     linked = in_order.before(previous=nearest(F.struct("stage", "status", "event_ts"))).rows.select(
         *LOT_STAGE,
+        F.hash("event_id").alias("event_hash"),
         "status",
         "operator_id",
         "item_count",
@@ -47,10 +48,11 @@ def lot_traits(events: DataFrame) -> DataFrame:
     steps = materialised(linked, "lot-steps")
     # A move is as surprising as it is rare among all the ways of arriving at its stage and status.
     arrivals = F.sum("count").over(Window.partitionBy("stage", "status"))
-    rarity = steps.groupBy("stage", "status", "move").count().select("move", F.log(arrivals / F.col("count")).alias("rarity"))
+    moves = steps.groupBy("stage", "status", "move").count()
+    rarity = moves.select("move", F.log(arrivals / F.col("count")).alias("rarity"))
 
     stages = (
-        steps.join(materialised(rarity, "move-rarity"), "move")
+        with_lookup(steps, materialised(rarity, "move-rarity"), "move", spread_by="event_hash")
         .groupBy(*LOT_STAGE)
         .agg(
             F.count("*").alias("events"),

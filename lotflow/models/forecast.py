@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotflow.operators.frames import with_normalised
@@ -21,13 +21,16 @@ def forecast_throughput(
     day, items = F.col("event_date"), F.greatest("total_items", F.lit(0))
     last_day = first_day + timedelta(days=days - 1)
 
-    def within(weeks: int):
+    def within(weeks: int) -> Column:
         return (day >= first_day - timedelta(weeks=weeks)) & (day < first_day)
 
     weekdays = (
         daily_throughput(events.where(within(max(level_weeks, shape_weeks))))
         .groupBy("stage", F.weekday(day).alias("weekday"))
-        .agg(F.sum(F.when(within(level_weeks), items)).alias("recent"), F.sum(F.when(within(shape_weeks), items)).alias("usual"))
+        .agg(
+            F.sum(F.when(within(level_weeks), items)).alias("recent"),
+            F.sum(F.when(within(shape_weeks), items)).alias("usual"),
+        )
     )
     stage = Window.partitionBy("stage")
     expected = F.sum("recent").over(stage) / level_weeks * F.try_divide("usual", F.sum("usual").over(stage))
@@ -39,5 +42,10 @@ def forecast_throughput(
         .withColumn("weekday", F.weekday(day))
         .join(weekdays.withColumn("expected", expected), ["stage", "weekday"], "left")
         .join(daily_throughput(events.where(day.between(first_day, last_day))), ["stage", "event_date"], "left")
-        .select("stage", day, F.zeroifnull("total_items").alias("actual_items"), F.zeroifnull("expected").alias("forecast_items"))
+        .select(
+            "stage",
+            day,
+            F.zeroifnull("total_items").alias("actual_items"),
+            F.zeroifnull("expected").alias("forecast_items"),
+        )
     )

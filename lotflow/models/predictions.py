@@ -14,6 +14,7 @@ from lotflow.functions.text import normalised
 from lotflow.models.regression import OUTLIER_RESIDUAL, DurationModel, RiskModel
 from lotflow.operators.cycles import cycle_spans
 from lotflow.operators.visits import visits
+from lotflow.operators.windows import with_lookup
 from lotflow.reports.flow import stage_outcomes
 from lotflow.sources.scratch import materialised
 
@@ -45,7 +46,8 @@ def predict_visit_minutes(events: DataFrame, cutoff: date) -> DataFrame:
     effect = F.sum(residual) / (F.count("*") + _OPERATOR_PRIOR_VISITS)
     effects = materialised(model.predict(training).groupBy("operator_id").agg(effect.alias("effect")), "effects")
 
-    scored = model.predict(known.where(F.col("start_ts") >= _midnight(cutoff))).join(effects, "operator_id", "left")
+    upcoming = known.where(F.col("start_ts") >= _midnight(cutoff))
+    scored = model.predict(with_lookup(upcoming, effects, "operator_id", spread_by="event_id"))
     predicted = _minutes(F.col("log_minutes") + F.zeroifnull("effect"))
     return scored.select("event_id", "stage", "actual_minutes", predicted.alias("predicted_minutes"))
 
@@ -53,7 +55,8 @@ def predict_visit_minutes(events: DataFrame, cutoff: date) -> DataFrame:
 def predict_cycle_minutes(events: DataFrame, cutoff: date) -> DataFrame:
     """A lot's cycle time, from its process, channel and size. Only positive cycles take part."""
     lots = materialised(_lots_as_opened(events).where(F.col("cycle_minutes") > 0), "lots")
-    model = DurationModel.fit(lots.where(F.col("cycle_end") < _midnight(cutoff)), "cycle_minutes", ["process", "channel"])
+    training = lots.where(F.col("cycle_end") < _midnight(cutoff))
+    model = DurationModel.fit(training, "cycle_minutes", ["process", "channel"])
     return model.predict(lots.where(F.col("cycle_start") >= _midnight(cutoff))).select(
         "lot_id",
         F.col("cycle_minutes").alias("actual_minutes"),
@@ -74,9 +77,7 @@ def predict_rework(events: DataFrame, cutoff: date) -> DataFrame:
 def _lots_as_opened(events: DataFrame) -> DataFrame:
     """Cycles, with what the event that opened them says about the lot."""
     opening = F.min(F.when(opens_cycle(), F.struct("event_ts", "event_id", "process", "channel", "item_count")))
-    return cycle_spans(events, opening.alias("opening")).select(
-        "lot_id", "cycle_start", "cycle_end", "cycle_minutes", "opening.process", "opening.channel", "opening.item_count"
-    )
+    return cycle_spans(events, opening.alias("opening")).select("*", "opening.*").drop("opening")
 
 
 def _midnight(day: date) -> Column:

@@ -23,7 +23,8 @@ OUTLIER_RESIDUAL = 0.4
 def _with_features(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     size = F.log(F.greatest("item_count", F.lit(1)))
     prepared = with_normalised(rows, *categories).withColumns({"_size": size, "_size_squared": size * size})
-    hashed = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=list(categories), outputCol="_hashed").transform(prepared)
+    hasher = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=list(categories), outputCol="_hashed")
+    hashed = hasher.transform(prepared)
     return VectorAssembler(inputCols=["_size", "_size_squared", "_hashed"], outputCol="features").transform(hashed)
 
 

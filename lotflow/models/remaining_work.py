@@ -9,7 +9,7 @@ from lotflow.functions.events import closes_cycle, is_finish
 from lotflow.operators.frames import with_normalised
 from lotflow.operators.pairs import LOT_STAGE
 from lotflow.operators.percentiles import histogram, percentile, row_count
-from lotflow.operators.windows import nearest, ordered_groups
+from lotflow.operators.windows import nearest, ordered_groups, with_lookup
 from lotflow.sources.scratch import materialised
 
 _FIGURES = ("expected_steps", "expected_minutes", "completion_chance")
@@ -36,6 +36,23 @@ def remaining_work(events: DataFrame, max_dense_stages: int = 1_000) -> DataFram
     return solve(one_step, links)
 
 
+def open_lot_outlook(events: DataFrame) -> DataFrame:
+    """For each lot that has finished a stage but not the last: when it should stop, and its chance to complete.
+
+    The figures are those of `remaining_work` for the stage it finished most recently.
+    """
+    lots = (
+        with_normalised(events.where(is_finish()), *LOT_STAGE)
+        .groupBy("lot_id")
+        .agg(F.max(F.struct("event_ts", "event_id", "stage")).alias("last"), F.bool_or(closes_cycle()).alias("closed"))
+        .where(~F.col("closed"))
+        .select("lot_id", "last.stage", F.col("last.event_ts").alias("finished_at"))
+    )
+    outlook = with_lookup(lots, remaining_work(events).drop("finishes"), "stage", spread_by="lot_id")
+    end = F.timestamp_add("MINUTE", F.round("expected_minutes").cast("long"), "finished_at")
+    return outlook.select("lot_id", "stage", "finished_at", end.alias("expected_end"), "completion_chance")
+
+
 def _moves(events: DataFrame) -> DataFrame:
     """Finishes per stage and `target` of the lot's next finish, which is null where the lot stops."""
     finishes = with_normalised(events.where(is_finish()), *LOT_STAGE)

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from lotflow.functions.text import normalised
 
+_ROWS_PER_CORE_WORTH_SPREADING = range(1_000, 500_000)
+
 
 def with_normalised(rows: DataFrame, *names: str) -> DataFrame:
     """Replace the named text columns by the form in which they are compared."""
@@ -42,6 +44,16 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def on_all_cores(rows: DataFrame, unique_key: str, row_count: int) -> DataFrame:
+    """Spread a modest input over the cluster, ahead of costly work per row.
+
+    Spark splits files by their compressed size, so a few megabytes that hold half a million messages
+    go to one task. A large input has splits enough and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, unique_key) if row_count // cores in _ROWS_PER_CORE_WORTH_SPREADING else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a block. Lineage stays, so lost blocks are recomputed."""

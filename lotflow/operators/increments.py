@@ -12,25 +12,30 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotflow.functions.clock import minutes_between
-from lotflow.functions.events import is_start_or_finish
+from lotflow.functions.clock import hour_number, hour_start
 from lotflow.functions.text import normalised
 from lotflow.operators.cycles import cycle_evidence, lot_progress, with_seen_in_time
 from lotflow.operators.frames import cached, stacked
 from lotflow.operators.hourly import hourly_throughput
 from lotflow.operators.pairs import LOT_STAGE, pair_totals, scans
 from lotflow.schemas import CALENDAR, HOUR_KEY, LOT_PROGRESS
-from lotflow.settings import MAX_BROADCAST_KEYS
+from lotflow.settings import KEY_FILTER_WORDS
 
 _SCAN_COLUMNS = (*LOT_STAGE, "status", *CALENDAR, "event_ts", "event_id", "weight", "extra_minutes")
 
+# The key filter sets four bits of one 64-bit word per key. With eight keys to a word, about 3% of
+# unrelated rows pass it; with fewer keys than words, next to none.
+_KEYS_PER_WORD = 8
+_KEY_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
+
 
 @dataclass(frozen=True)
 class Increment:
-    """New rows, and whether they were counted to be few enough for their keys to be broadcast.
+    """New rows, and a way to pick the history they relate to while it is scanned.
 
-    A small increment picks the history it needs during the scan. A large one takes all history,
-    which costs the one shuffle that a join would have cost too.
+    Their keys go into a Bloom filter, whose broadcast has a fixed greatest size. An increment that
+    would saturate the filter is not `is_small`: it takes all history, which costs the one shuffle
+    that a join would have cost too.
     """
 
     rows: DataFrame
@@ -40,14 +45,25 @@ class Increment:
     def of(cls, rows: DataFrame, at_most: int | None = None) -> Increment:
         """`at_most` saves the count if a bound on the number of rows is known."""
         size = rows.count() if at_most is None else at_most
-        return cls(rows, size <= MAX_BROADCAST_KEYS.value(rows.sparkSession))
+        return cls(rows, size < KEY_FILTER_WORDS.value(rows.sparkSession) * _KEYS_PER_WORD)
 
     def narrow(self, history: DataFrame, *keys: str) -> DataFrame:
-        """At least the rows of `history` that share their normalised `keys` with a new row."""
+        """The rows of `history` that share their normalised `keys` with a new row.
+
+        Other keys may pass as well, each with all its rows.
+        """
         if not self.is_small:
             return history
-        wanted = F.broadcast(self.rows.select(_key_hash(*keys)))
-        return history.select("*", _key_hash(*keys)).join(wanted, "_key", "left_semi").drop("_key")
+        return self.flag(history, "_related", *map(normalised, keys)).where("_related").drop("_related")
+
+    def flag(self, history: DataFrame, name: str, *values: Column) -> DataFrame:
+        """Add a column that is false only if no new row has the same `values`."""
+        words = KEY_FILTER_WORDS.value(history.sparkSession)
+        probe = {"_word": F.expr(f"pmod(_hash, {words})"), "_bits": F.expr(_KEY_BITS)}
+        new, old = (rows.withColumn("_hash", F.xxhash64(*values)).withColumns(probe) for rows in (self.rows, history))
+        bloom = new.groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+        found = F.expr("(_set & _bits) <=> _bits")
+        return old.join(F.broadcast(bloom), "_word", "left").withColumn(name, found).drop("_hash", "_set", *probe)
 
     @contextmanager
     def holding(self, narrowed: DataFrame) -> Iterator[DataFrame]:
@@ -74,22 +90,21 @@ def advanced_lots(open_lots: DataFrame, events: DataFrame, each_second: bool) ->
 def earlier_scans(history: DataFrame, increment: Increment) -> DataFrame:
     """The old starts and finishes that new events can pair with.
 
-    On a day when a lot and stage has no new event, all its old events lie on the same side of every
-    new one, so each hour of them folds into one weighted row before the shuffle. That keeps the
-    catch-all lot, which every increment touches, from dragging its whole past along.
+    In an hour in which a lot and stage has no new event, all its old events lie on the same side of
+    every new one, so they fold into one weighted row before the shuffle. That keeps the catch-all
+    lot, which every increment touches, from dragging its whole past along.
     """
-    old = scans(history)
     if not increment.is_small:
-        return old.select(*_SCAN_COLUMNS)
-    day = F.col("event_ts").cast("date")
-    new = increment.rows.where(is_start_or_finish())
-    active_days = new.groupBy(_key_hash(*LOT_STAGE)).agg(F.collect_set(day).alias("active_days"))
-    time = F.when(F.array_contains("active_days", day), F.col("event_ts")).otherwise(day.cast("timestamp_ntz"))
+        return scans(history).select(*_SCAN_COLUMNS)
+    related = increment.narrow(history, *LOT_STAGE)
+    time = F.when(F.col("in_active_hour"), F.col("event_ts")).otherwise(hour_start(F.col("event_ts")))
     return (
-        old.select("*", _key_hash(*LOT_STAGE))
-        .join(F.broadcast(active_days), "_key")
+        scans(increment.flag(related, "in_active_hour", *map(normalised, LOT_STAGE), hour_number("event_ts")))
         .groupBy(*LOT_STAGE, "status", *CALENDAR, time.alias("event_ts"))
-        .agg(F.count("*").alias("weight"), F.sum(minutes_between(time, "event_ts")).alias("extra_minutes"))
+        .agg(
+            F.count("*").alias("weight"),
+            F.sum(F.when(F.col("in_active_hour"), 0).otherwise(F.minute("event_ts"))).alias("extra_minutes"),
+        )
         .withColumn("event_id", F.lit(""))
     )
 
@@ -117,8 +132,3 @@ def accumulated(totals: DataFrame, added: DataFrame, keys: tuple[str, ...]) -> D
         .where("_added")
         .drop("_added")
     )
-
-
-def _key_hash(*keys: str) -> Column:
-    """Collisions only let a few unrelated rows through; the exact comparison comes later."""
-    return F.xxhash64(*(normalised(key) for key in keys)).alias("_key")

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotflow.settings import MIN_SLICE_ROWS
+from lotflow.operators.frames import stacked
+from lotflow.settings import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
 
 MAX_SLICES = 65_536
 _SLICES_PER_PARTITION = 16
@@ -193,12 +194,27 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     )
 
 
+def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join narrow `lookup` rows, one per key, to `rows` in which one key may dominate.
+
+    The lookup is broadcast if it is counted to be small. Otherwise its rows join their groups, and
+    large groups are split along `spread_by`, a column that tells their rows apart.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS.value(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), key, "left")
+    both = stacked([rows.withColumn("_is_row", F.lit(True)), lookup])
+    shared = {name: greatest(F.col(name)) for name in lookup.columns if name != key}
+    return ordered_groups(both, [key], [F.xxhash64(spread_by)]).overall(**shared).rows.where("_is_row").drop("_is_row")
+
+
 def _position(columns: Sequence[Column]) -> Column:
     return F.struct(*(column.alias(f"part_{index}") for index, column in enumerate(columns)))
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    before_coalescing = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or settings.get("spark.sql.shuffle.partitions"))
 
 
 def _most_slices(rows: DataFrame) -> int:
@@ -208,16 +224,17 @@ def _most_slices(rows: DataFrame) -> int:
 def _cuts_per_group(
     rows: DataFrame, keys: Sequence[str], position: Column, row_count: int, slice_count: int
 ) -> DataFrame:
-    """The sorted cut points of each group that holds more than one slice's share of the rows."""
+    """The sorted cut points of each group that would fill more than half a shuffle partition."""
     fraction = min(1.0, slice_count * _SAMPLES_PER_SLICE / row_count)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("point"))
+    fewest_slices = max(1, slice_count // (2 * _shuffle_partitions(rows))) if keys else 0
+    cuts = F.filter(F.sort_array("points"), lambda point, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
     return (
         rows.select(*keys, position.alias("point"))
         .sample(fraction, seed=0)
-        .withColumn("place", place)
-        .where(F.col("place") % _SAMPLES_PER_SLICE == 0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("point")).alias(_CUTS))
+        .agg(F.collect_list("point").alias("points"))
+        .where(F.size("points") >= fewest_slices * _SAMPLES_PER_SLICE)
+        .select(*keys, cuts.alias(_CUTS))
         .withColumn("repeats", F.size(F.array_distinct(_CUTS)) < F.size(_CUTS))
     )
 

@@ -8,19 +8,19 @@ from lotflow.operators.decoding import message_times, valid_events
 from lotflow.plans.workspace import empty_warehouse, warehouse_with
 from lotflow.reports.output import monthly_overview
 from lotflow.schemas import EVENT, RECEIVED_EVENT
-from lotflow.sources.dataset import read_messages, read_table
+from lotflow.sources.dataset import read_messages, read_messages_to_decode, read_table
 from lotflow.sources.messages import open_messages
 from lotflow.sources.scratch import scratch_folder
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages as flat, typed events with defaults and calendar columns."""
-    return valid_events(read_messages(spark, data_dir).select("message_id", "body"))
+    return valid_events(read_messages_to_decode(spark, data_dir).select("message_id", "body"))
 
 
 def message_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each sender's time string becomes plant time, stored time and calendar columns."""
-    return message_times(read_messages(spark, data_dir))
+    return message_times(read_messages_to_decode(spark, data_dir))
 
 
 def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,11 @@ def hourly_work_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.work_in_progress(read_events(spark, data_dir), read_route(spark, data_dir))
 
 
+def hourly_stage_queues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lots and items waiting in front of every route stage at each full hour."""
+    return flow.stage_queues(read_events(spark, data_dir), read_route(spark, data_dir))
+
+
 def stage_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How lots move from stage to stage, and how long they wait in between."""
     return flow.stage_handoffs(read_events(spark, data_dir))
@@ -107,6 +112,11 @@ def operator_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.work_sessions(read_events(spark, data_dir))
 
 
+def operator_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names each operator id has reported under, to trace renamings and shared logins."""
+    return workforce.name_history(read_events(spark, data_dir))
+
+
 def daily_bottleneck_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage that takes up the most working time each day."""
     return pace.daily_bottleneck(read_events(spark, data_dir))

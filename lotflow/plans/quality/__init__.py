@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.operators.decoding import valid_events
 from lotflow.reports import quality, revisions
-from lotflow.sources.dataset import read_events, read_messages, read_table
+from lotflow.sources.dataset import read_events, read_messages_to_decode, read_table
 from lotflow.sources.scratch import materialised
 
 
@@ -15,10 +15,15 @@ def relabel_stage_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that arrive more than once: harmless redeliveries, and repeats whose content is lost."""
-    delivered = materialised(valid_events(read_messages(spark, data_dir)), "decoded")
+    delivered = materialised(valid_events(read_messages_to_decode(spark, data_dir)), "decoded")
     return quality.repeated_ids(delivered, read_events(spark, data_dir))
 
 
+def message_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that decoding ignores and integers that it defaults to 0, which no reject would reveal."""
+    return quality.key_drift(read_messages_to_decode(spark, data_dir))
+
+
 def key_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots, stages and operators that are spelled in several ways and count as one."""
     return quality.key_spellings(read_events(spark, data_dir))

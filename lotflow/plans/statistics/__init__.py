@@ -9,7 +9,7 @@ from lotflow.models.anomalies import unusual_lots
 from lotflow.models.families import cluster_lots
 from lotflow.models.forecast import forecast_throughput
 from lotflow.models.operator_pace import operator_pace
-from lotflow.models.remaining_work import remaining_work
+from lotflow.models.remaining_work import open_lot_outlook, remaining_work
 from lotflow.reports import estimates, pace
 from lotflow.sources.dataset import read_events, read_route
 from lotflow.sources.scratch import materialised
@@ -49,6 +49,11 @@ def expected_remaining_work(spark: SparkSession, data_dir: str) -> DataFrame:
     return remaining_work(read_events(spark, data_dir))
 
 
+def forecast_open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each lot under way is expected to leave production, and its chance of being completed."""
+    return open_lot_outlook(read_events(spark, data_dir))
+
+
 def operator_pace_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operators' pace compared fairly, allowing for the stages they work in."""
     return operator_pace(read_events(spark, data_dir))

@@ -26,13 +26,14 @@ def consume_and_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a consumer failure over the existing tables; returns every table's rows per day."""
-    warehouse, inbox = warehouse_with(spark, data_dir, *INPUTS), Inbox(spark, MESSAGE)
+    warehouse = warehouse_with(spark, data_dir, *INPUTS)
     runs = [start_consumer, fail_and_restart, start_consumer]
-    for delivery, start in zip(deliveries_by_time(read_messages(spark, data_dir), len(runs)), runs):
-        inbox.deliver(delivery)
-        start(inbox.stream(), warehouse).awaitTermination()
-    # One more start finds no new message and writes nothing.
-    start_consumer(inbox.stream(), warehouse).awaitTermination()
+    with Inbox(spark, MESSAGE) as inbox:
+        for delivery, start in zip(deliveries_by_time(read_messages(spark, data_dir), len(runs)), runs):
+            inbox.deliver(delivery)
+            start(inbox.stream(), warehouse).awaitTermination()
+        # One more start finds no new message and writes nothing.
+        start_consumer(inbox.stream(), warehouse).awaitTermination()
     return rows_per_day(warehouse)
 
 
@@ -81,7 +82,8 @@ def stream_lot_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the summaries once per month of arrivals; returns what each refresh did."""
     warehouse = empty_warehouse(spark)
-    replay(read_events(spark, data_dir), lambda events: summaries.keep_summaries(events, warehouse), deliveries_by_month)
+    stored = read_events(spark, data_dir)
+    replay(stored, lambda events: summaries.keep_summaries(events, warehouse), cut=deliveries_by_month)
     return warehouse.refresh_log.read().select(
         month_start(F.col("first_received_at")).alias("batch_month"),
         "summary",

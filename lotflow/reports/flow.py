@@ -62,6 +62,17 @@ def work_in_progress(events: DataFrame, route: DataFrame) -> DataFrame:
     )
 
 
+def stage_queues(events: DataFrame, route: DataFrame) -> DataFrame:
+    """The lots and items waiting in front of every route stage at each full hour.
+
+    A lot waits from a finish until the start that directly follows it, in front of that start's stage.
+    """
+    waits = handoffs(events).withColumns({"start_ts": F.col("previous.event_ts"), "finish_ts": F.col("event_ts")})
+    return open_at_each_hour(waits, route_hours(events, route)).select(
+        "stage", "hour_ts", F.col("lots").alias("waiting_lots"), F.col("items").alias("waiting_items")
+    )
+
+
 def open_at_each_hour(spans: DataFrame, grid: DataFrame) -> DataFrame:
     """For each stage and hour of `grid`: the `spans`, `lots` and `items` with `start_ts <= hour < finish_ts`.
 

@@ -40,7 +40,8 @@ def pace_shifts(events: DataFrame, min_days: int = 7) -> DataFrame:
     gap = (sum_before * days_after - sum_after * days_before).cast(WIDE)
     contrast, sizes = gap * gap, days_before * days_after
     remainder = contrast % sizes
-    best_first = stage.orderBy(F.desc((contrast - remainder) / sizes), F.desc(remainder.cast("double") / sizes), "event_date")
+    whole, fraction = (contrast - remainder) / sizes, remainder.cast("double") / sizes
+    best_first = stage.orderBy(whole.desc(), fraction.desc(), "event_date")
     return (
         splits.withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") == 1)
@@ -70,7 +71,8 @@ def control_limits(events: DataFrame, deviations: int = 3) -> DataFrame:
             spread = size * (weights * minutes**2).sum() - total**2
             inside = (size * minutes - total) ** 2 <= deviations**2 * spread
             if inside.all():
-                return pd.DataFrame([(counts["stage"][0], counts["count"].sum(), size, total / size, spread**0.5 / size)])
+                stage, all_visits = counts["stage"][0], counts["count"].sum()
+                return pd.DataFrame([(stage, all_visits, size, total / size, spread**0.5 / size)])
             minutes, weights = minutes[inside], weights[inside]
 
     columns = "stage string, visits long, kept_visits long, mean_minutes double, stddev_minutes double"

@@ -7,12 +7,14 @@ from lotflow.functions.arithmetic import any_of
 from lotflow.functions.clock import calendar_of, second_number
 from lotflow.functions.events import is_finish, is_start, is_start_or_finish, position_of
 from lotflow.functions.text import normalised
+from lotflow.functions.wire_json import is_one_object
 from lotflow.operators.deduplication import ARRIVAL_ORDER
-from lotflow.operators.frames import stacked, with_normalised
+from lotflow.operators.frames import stacked, with_column_once, with_normalised
 from lotflow.operators.pairs import LOT_STAGE, stage_histories
 from lotflow.operators.percentiles import histogram, percentile, row_count
 from lotflow.operators.windows import greatest, least, ordered_groups, tally
 from lotflow.schemas import EVENT, FACTORY, FINISH, FIRST, FIRST_STAGE, LAST, LAST_STAGE, MIDDLE, RESTART, START
+from lotflow.wire import INTEGER_COLUMNS, OPERATOR_KEY, OUTER_KEYS
 
 _KEYS = ("lot_id", "stage", "operator_id")
 
@@ -70,6 +72,35 @@ def repeated_ids(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def key_drift(messages: DataFrame) -> DataFrame:
+    """Per top-level key: the messages in which it is `ignored` as unknown, or `defaulted` to 0.
+
+    Neither rejects a message, so a sender that writes "status" for "Status" turns its finishes into
+    starts without anyone noticing. `resembles` is the known key that differs only in case.
+    """
+    known = [*OUTER_KEYS.values(), OPERATOR_KEY]
+    sent, body = F.col("sent_keys"), F.col("body")
+    findings = F.create_map(
+        F.lit("ignored"),
+        F.array_except(sent, F.lit(known)),
+        F.lit("defaulted"),
+        F.array_except(F.lit([OUTER_KEYS[name] for name in INTEGER_COLUMNS]), sent),
+    )
+    by_upper_case = F.map_from_arrays(F.lit([key.upper() for key in known]), F.lit(known))
+    return (
+        with_column_once(messages, "sent_keys", F.when(is_one_object(body), F.json_object_keys(body)))
+        .select("received_at", F.explode(findings).alias("finding", "keys"))
+        .select("received_at", "finding", F.explode("keys").alias("message_key"))
+        .groupBy("message_key", "finding")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .withColumn("resembles", F.when(F.col("finding") == "ignored", by_upper_case[F.upper("message_key")]))
+    )
+
+
 def key_spellings(events: DataFrame) -> DataFrame:
     """Lots, stages and operators that are stored in several spellings, with the most frequent one."""
     spellings = events.unpivot([], list(_KEYS), "key_name", "spelling").groupBy("key_name", "spelling").count()

@@ -9,13 +9,13 @@ from lotflow.operators.frames import with_normalised
 from lotflow.operators.grids import per_route_step, route_array
 from lotflow.operators.pairs import LOT_STAGE
 from lotflow.operators.percentiles import histogram, percentile, row_count
-from lotflow.operators.windows import nearest, ordered_groups
+from lotflow.operators.windows import nearest, ordered_groups, with_lookup
 from lotflow.sources.scratch import materialised
 
 
 def with_step_no(events: DataFrame, route: DataFrame) -> DataFrame:
     """Normalised events with their stage's `step_no`, which is null off the route."""
-    return with_normalised(events, *LOT_STAGE).join(with_normalised(route, "stage"), "stage", "left")
+    return with_lookup(with_normalised(events, *LOT_STAGE), with_normalised(route, "stage"), "stage", "event_id")
 
 
 def route_conformance(events: DataFrame, route: DataFrame) -> DataFrame:

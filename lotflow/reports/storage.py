@@ -28,7 +28,7 @@ def events_per_date(events: DataFrame) -> DataFrame:
 def rows_per_day(warehouse: Warehouse) -> DataFrame:
     """Rows and summed amounts per table and day. Rejects have no amount and are dated by arrival."""
     dated = {
-        name: warehouse.tables()[name].read().select(F.col("event_date").alias("row_date"), F.col(amount).alias("amount"))
+        name: warehouse.tables()[name].read().select("event_date", amount).toDF("row_date", "amount")
         for name, amount in {"events": "item_count", **AMOUNTS}.items()
     }
     dated["rejects"] = warehouse.rejects.read().select(F.col("received_at").cast("date").alias("row_date"))

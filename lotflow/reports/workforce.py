@@ -8,6 +8,7 @@ from lotflow.functions.events import is_finish
 from lotflow.operators.frames import with_normalised
 from lotflow.operators.visits import visits
 from lotflow.operators.windows import greatest, ordered_groups
+from lotflow.sources.scratch import materialised
 
 
 def operator_productivity(events: DataFrame) -> DataFrame:
@@ -49,3 +50,28 @@ def work_sessions(events: DataFrame, break_minutes: int = 120) -> DataFrame:
             F.sum(F.when(is_finish(), F.col("item_count")).otherwise(0)).alias("finished_items"),
         )
     )
+
+
+def name_history(events: DataFrame) -> DataFrame:
+    """The names under which each operator id has reported, with the current one marked.
+
+    Events carry the name as it was at the time, so this is the plant's only register of operators.
+    """
+    names = (
+        with_normalised(events, "operator_id")
+        .groupBy("operator_id", "operator_name")
+        .agg(
+            F.count("*").alias("events"),
+            F.min("event_ts").alias("first_ts"),
+            F.max(F.struct("event_ts", "event_id")).alias("latest"),
+        )
+    )
+    operators = ordered_groups(materialised(names, "operator-names"), ["operator_id"], ["operator_name"])
+    return operators.overall(newest=greatest(F.col("latest"))).rows.select(
+        "operator_id",
+        "operator_name",
+        "events",
+        "first_ts",
+        F.col("latest.event_ts").alias("last_ts"),
+        (F.col("latest") == F.col("newest")).alias("is_current"),
+    )

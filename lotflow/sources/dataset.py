@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow import schemas
+from lotflow.operators.frames import on_all_cores
 
 SCHEMAS = {
     "stage_events": schemas.RECEIVED_EVENT,
@@ -27,5 +28,10 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "queue_messages")
 
 
+def read_messages_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    messages = read_messages(spark, data_dir)
+    return on_all_cores(messages, "message_id", messages.count())
+
+
 def read_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "route_steps")

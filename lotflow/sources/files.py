@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -9,11 +11,14 @@ def _locate(spark: SparkSession, path: str):
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
+    """The names in a folder, which must be free of commas; none if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    # Joined inside the JVM: a call per entry would grow slow with a long-running stream's markers.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return re.findall(rf"/{re.escape(location.getName())}/([^/,]+)[,}}]", listing)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -22,9 +27,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet, and have it removed when this application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.mkdirs(location):
-        raise OSError(f"cannot create a new folder at {path}")
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A folder that did not exist before, and is removed when the application ends or on request."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location) or not self._system.mkdirs(self._location):
+            raise OSError(f"cannot create a new folder at {path}")
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)

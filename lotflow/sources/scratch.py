@@ -5,14 +5,17 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.sources.files import create_temporary_folder
+from lotflow.sources.files import TemporaryFolder
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new folder under `spark.checkpoint.dir`."""
+    return TemporaryFolder(spark, f"{_shared_root(spark).rstrip('/')}/lotflow-{purpose}-{uuid4().hex}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    folder = f"{_shared_root(spark).rstrip('/')}/lotflow-{purpose}-{uuid4().hex}"
-    create_temporary_folder(spark, folder)
-    return folder
+    """The path of a `temporary_folder` that lasts as long as the application."""
+    return temporary_folder(spark, purpose).path
 
 
 def materialised(rows: DataFrame, purpose: str) -> DataFrame:

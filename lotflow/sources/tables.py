@@ -39,6 +39,10 @@ class _Commit(NamedTuple):
     step: Step
     folder: str
 
+    @property
+    def holds_up_to(self) -> int:
+        return self.version if self.covers is None else self.covers
+
     @property
     def is_partitioned(self) -> bool:
         return self.folder.endswith(_PARTITIONED)
@@ -84,7 +88,7 @@ class Table:
     def appended(self, after: int, through: int) -> DataFrame:
         """The rows added between two versions."""
         if after == 0:
-            return self.read(through)
+            return self._scan(self._live(through))
         return self._scan([c for c in self._commits() if c.covers is None and after < c.version <= through])
 
     def written_by(self, *steps: Step) -> DataFrame:
@@ -129,8 +133,8 @@ class Table:
         return [_Commit.parse(marker) for marker in sorted(names_in(self.spark, f"{self.path}/_commits"))]
 
     def _live(self, version: int | None) -> list[_Commit]:
-        """The latest rewrite, if any, and the appends that it does not cover."""
-        commits = [commit for commit in self._commits() if version is None or commit.version <= version]
+        """The latest rewrite that covers no more than `version`, if any, and the appends since."""
+        commits = [commit for commit in self._commits() if version is None or commit.holds_up_to <= version]
         base = [commit for commit in commits if commit.covers is not None][-1:]
         covered = base[0].covers if base else 0
         return base + [commit for commit in commits if commit.covers is None and commit.version > covered]

@@ -50,7 +50,10 @@ class OverdueStarts:
         new = Increment.of(batch.where(is_start_or_finish()).withColumns({"due_at": due_at, "known_as": F.lit("new")}))
         now = batch.agg(F.max("received_at")).scalar()
 
-        with new.holding(stacked([new.rows, *self._remembered(new, step)])) as scans, cached(_judged(scans, now)) as starts:
+        with (
+            new.holding(stacked([new.rows, *self._remembered(new, step)])) as scans,
+            cached(_judged(scans, now)) as starts,
+        ):
             known_as, answered, overdue = F.col("known_as"), F.col("cleared_at").isNotNull(), F.col("overdue")
             self.alerts.upsert(starts.where(overdue & ((known_as != "alerted") | answered)), step)
 

@@ -16,7 +16,8 @@ _KEY = ["received_hour", "outcome"]
 
 
 def message_health_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, schema(received_hour=TIME, outcome=TEXT, messages=LONG, hour_share=DoubleType()), _KEY)
+    columns = schema(received_hour=TIME, outcome=TEXT, messages=LONG, hour_share=DoubleType())
+    return KeyedTable(spark, path, columns, _KEY)
 
 
 def keep_message_health(
@@ -35,13 +36,14 @@ def keep_message_health(
 
 def _revised_hours(counted: DataFrame, outcomes: DataFrame) -> DataFrame:
     """All rows of the hours that gain a message, since every share of such an hour moves."""
-    new = outcomes.select(hour_start(F.col("received_at")).alias("received_hour"), "outcome", F.lit(1).alias("messages"))
+    new = outcomes.select(hour_start(F.col("received_at")), "outcome", F.lit(1)).toDF(*_KEY, "messages")
     hour = Window.partitionBy("received_hour")
     return (
         new.withColumn("is_new", F.lit(True))
         .unionByName(counted.select(*_KEY, "messages", F.lit(False).alias("is_new")))
         .groupBy(*_KEY)
         .agg(F.sum("messages").alias("messages"), F.bool_or("is_new").alias("is_new"))
-        .withColumns({"hour_share": F.col("messages") / F.sum("messages").over(hour), "is_new": F.max("is_new").over(hour)})
+        .withColumn("hour_share", F.col("messages") / F.sum("messages").over(hour))
+        .withColumn("is_new", F.max("is_new").over(hour))
         .where("is_new")
     )

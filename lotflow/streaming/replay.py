@@ -1,6 +1,7 @@
 """Playing a stored table through a streaming job, to rebuild the job's tables or to rehearse it."""
 
 from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lotflow.functions.clock import month_start, second_number
-from lotflow.sources.scratch import scratch_folder
+from lotflow.sources.scratch import temporary_folder
 
 
 def deliveries_by_time(rows: DataFrame, count: int = 3) -> list[DataFrame]:
@@ -36,13 +37,19 @@ class Inbox:
     def __init__(self, spark: SparkSession, columns: StructType):
         self.spark = spark
         self.columns = columns
-        self.path = scratch_folder(spark, "inbox")
+        self._folder = temporary_folder(spark, "inbox")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._folder.remove()
 
     def deliver(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path)
+        rows.write.mode("append").parquet(self._folder.path)
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.columns).parquet(self.path)
+        return self.spark.readStream.schema(self.columns).parquet(self._folder.path)
 
 
 def replay(
@@ -55,7 +62,7 @@ def replay(
     `start` starts the job, without an interval, on the stream it is given. Every run but the first
     resumes from the progress that the job saved.
     """
-    inbox = Inbox(rows.sparkSession, rows.schema)
-    for delivery in cut(rows):
-        inbox.deliver(delivery)
-        start(inbox.stream()).awaitTermination()
+    with Inbox(rows.sparkSession, rows.schema) as inbox:
+        for delivery in cut(rows):
+            inbox.deliver(delivery)
+            start(inbox.stream()).awaitTermination()

@@ -13,12 +13,13 @@ ROUTE = ["PICKING", "CORTE", "INSPEÇÃO", "CHECKOUT", "NEVER USED", "FATURAMENT
 
 _STAGES = ["PICKING"] * 3 + ["CORTE", "INSPEÇÃO", "INSPECAO", " CORTE", "", "CHECKOUT"] + ["FATURAMENTO"] * 3
 _LOTS = ["", " 7", "7", "1000", "999", "LOTE-É", "Ａ", "\U0001f455", *(f"OF-{n}" for n in range(40))]
-_DAYS = [datetime(2024, 12, 31, 22), datetime(2025, 3, 9, 0)] + [datetime(2025, 3, 24, 7) + timedelta(n) for n in range(34)]
+_DAYS = [datetime(2024, 12, 31, 22), datetime(2025, 3, 9, 0)]
+_DAYS += [datetime(2025, 3, 24, 7) + timedelta(n) for n in range(34)]
 _LAGS = [0, 0, 0.4, 1, 1.001, -1, -1.001, -90, 3600, 3600.5, 3601, 7200, 7200.001, 86400 * 3, 86400 * 40]
 _CORRUPTIONS = [
     {"Status": "1"},
     {"Status": None},
-    {"Status": ABSENT},
+    {"Status": ABSENT, "status": 1},
     {"QuantidadeItens": "-007"},
     {"QuantidadeItens": 1.0},
     {"IdentificadorExterno": 1000},

@@ -137,7 +137,7 @@ def decoded(spark, bodies: list[str | None], **options) -> list[dict]:
 
 def test_accepted_messages(spark):
     for row, (text, expected) in zip(decoded(spark, [text for text, _ in ACCEPTED]), ACCEPTED, strict=True):
-        assert {name: row[name] for name in ["reject_reason", *expected]} == expected | {"reject_reason": None}, text[:400]
+        assert (row["reject_reason"], {name: row[name] for name in expected}) == (None, expected), text[:400]
 
 
 @pytest.mark.parametrize("reason", REJECTED)
@@ -183,16 +183,19 @@ def test_randomly_damaged_messages_agree_with_a_plain_decoder(spark):
             text = text[:start] + pick.choice(["", *noise]) + text[start + pick.choice([0, 0, 1, 2, 9]) :]
         bodies.append(text)
     outcomes = [row["reject_reason"] or {name: row[name] for name in EVENT.names} for row in decoded(spark, bodies)]
-    assert [(text, found) for text, found in zip(bodies, outcomes, strict=True) if found != by_hand.decode(text)][:5] == []
+    wrong = [(text, found) for text, found in zip(bodies, outcomes, strict=True) if found != by_hand.decode(text)]
+    assert wrong[:5] == []
 
 
 def test_ill_formed_bytes_are_replaced_as_unicode_prescribes(spark):
     pick = random.Random(2)
     alphabet = b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xc7\xe0\xe7\xed\xef\xf0\xf3\xf4\xf5\xff"
     payloads = [bytes(pick.choices(alphabet, k=pick.randrange(7))) for _ in range(5_000)] + ["�".encode()]
-    rows = frame(spark, [{"id": n, "data": data} for n, data in enumerate(payloads)], schema(id=LONG, data=BinaryType()))
+    columns = schema(id=LONG, data=BinaryType())
+    rows = frame(spark, [{"id": n, "data": data} for n, data in enumerate(payloads)], columns)
     texts = [data.decode(errors="replace") for data in payloads]
-    assert tuples(with_text_body(rows, "data")) == [(n, text, text.encode() != payloads[n]) for n, text in enumerate(texts)]
+    expected = [(n, text, text.encode() != payloads[n]) for n, text in enumerate(texts)]
+    assert tuples(with_text_body(rows, "data")) == expected
 
 
 def test_filtering_on_the_outcome_does_not_parse_again(spark, awkward_dir):

@@ -1,19 +1,20 @@
 """Batch jobs. Faulty messages here are made up for the tests."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from lotflow.jobs.ingest import ingest_messages, load_typed_events, replay_quarantine
-from lotflow.jobs.maintenance import backfill_month, compact_events
+from lotflow.jobs.maintenance import backfill_month, compact_events, compact_warehouse
 from lotflow.jobs.refresh import append_cycles, merge_hourly, refresh_step, refresh_summaries
 from lotflow.operators.cycles import lot_cycles
 from lotflow.operators.deduplication import new_events
 from lotflow.operators.hourly import hourly_throughput
 from lotflow.schemas import CYCLE, OUTBOUND_EVENT, STORED_EVENT
 from lotflow.schemas import THROUGHPUT as THROUGHPUT_COLUMNS
-from lotflow.settings import MAX_BROADCAST_KEYS, MAX_UNMERGED_WRITES
+from lotflow.settings import KEY_FILTER_WORDS, MAX_UNMERGED_WRITES
 from lotflow.sources.tables import Step
 from tests.support import at, body, body_of, event, frame, message_frame, physical_plan, setting, tuples
 from tests.worked_example import CYCLES, FIRST_DELIVERY, SECOND_DELIVERY, THROUGHPUT, assert_final_summaries
@@ -81,15 +82,16 @@ def test_replaying_the_quarantine_recovers_once_and_keeps_the_rest(spark, wareho
     assert tuples(warehouse.rejects.read(), "body") == [(text,) for text in left]
 
 
-@pytest.mark.parametrize("broadcast_limit", [MAX_BROADCAST_KEYS.default, 0], ids=["small", "too large to broadcast"])
-def test_late_events_revise_hours_but_not_cycles(spark, warehouse, broadcast_limit):
+@pytest.mark.parametrize("words", [KEY_FILTER_WORDS.default, 0], ids=["filtered history", "all history"])
+def test_late_events_revise_hours_but_not_cycles(spark, warehouse, words):
     repeat = FIRST_DELIVERY[1] | {"item_count": 99}
-    with setting(spark, MAX_BROADCAST_KEYS.key, broadcast_limit):
+    with setting(spark, KEY_FILTER_WORDS.key, words):
         for delivery in (FIRST_DELIVERY, [*SECOND_DELIVERY, repeat]):
             ingest_messages(warehouse, message_frame(spark, [body_of(row) for row in delivery]))
             report = refresh_summaries(warehouse)
     assert_final_summaries(warehouse)
-    assert tuples(report, *LOG_COLUMNS) == [("cycles", 3, 0, 0, 3), ("durations", 3, 1, 2, 5), ("throughput", 3, 2, 1, 8)]
+    logged = [("cycles", 3, 0, 0, 3), ("durations", 3, 1, 2, 5), ("throughput", 3, 2, 1, 8)]
+    assert tuples(report, *LOG_COLUMNS) == logged
 
     rewritten = warehouse.durations.written_by(refresh_step(warehouse))
     assert set(tuples(rewritten, "event_date")) == {(date(2024, 12, 31),), (date(2025, 4, 1),)}
@@ -124,6 +126,19 @@ def test_compaction_between_refreshes_counts_nothing_twice(spark, warehouse):
     assert folders == sorted({f"event_date={row['event_date']}" for row in FIRST_DELIVERY})
 
 
+def test_no_job_needs_the_folders_that_compaction_lists(warehouse):
+    deliver(warehouse, FIRST_DELIVERY)
+    assert compact_warehouse(warehouse) == []
+    refresh_summaries(warehouse)
+    superseded = compact_warehouse(warehouse)
+    assert superseded
+    for folder in superseded:
+        shutil.rmtree(folder)
+    deliver(warehouse, SECOND_DELIVERY)
+    refresh_summaries(warehouse)
+    assert_final_summaries(warehouse)
+
+
 def test_merging_twice_changes_nothing_and_keeps_stored_spellings(spark, warehouse):
     stale = [event("a ", "picking ", 1, time, total_items=1, cycle_minutes=1) for time in ("08:00", "2024-01-01 08:00")]
     warehouse.import_tables(throughput=frame(spark, stale, THROUGHPUT_COLUMNS), cycles=frame(spark, stale, CYCLE))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from lotflow.models.anomalies import unusual_lots
-from lotflow.models.remaining_work import remaining_work
+from lotflow.models.remaining_work import open_lot_outlook, remaining_work
 from lotflow.plans import statistics as plans
 from lotflow.reports.pace import control_limits, pace_shifts
 from tests import by_hand
@@ -47,7 +47,8 @@ def test_percentile_estimates_are_within_half_a_percent(spark, plant_dir, plant)
         values = np.array([found["minutes"] for found in groups[row[:3]]])
         for percent, estimate in zip((50, 90, 99), row[4:]):
             assert estimate in values
-            assert (values <= estimate).mean() * 100 >= percent - 0.5 and (values < estimate).mean() * 100 <= percent + 0.5
+            assert (values <= estimate).mean() * 100 >= percent - 0.5
+            assert (values < estimate).mean() * 100 <= percent + 0.5
 
 
 def test_distinct_lot_estimates_are_within_five_percent(spark, plant_dir, plant):
@@ -90,12 +91,14 @@ def test_a_visit_exactly_on_the_limit_is_kept(spark):
 
 def test_equally_good_pace_shifts_go_to_the_earliest_date(spark):
     series = [10] * 8 + [41] * 7 + [10] * 8
-    rows = [row for day, minutes in enumerate(series) for row in visit(str(day), "CORTE", at("08:00") + timedelta(day), minutes)]
+    days = [at("08:00") + timedelta(day) for day in range(len(series))]
+    rows = [row for day, minutes in zip(days, series) for row in visit(str(day), "CORTE", day, minutes)]
     assert tuples(pace_shifts(frame(spark, rows)), "shift_date", "days_before") == [(date(2025, 4, 9), 8)]
 
 
 def test_remaining_work_satisfies_its_equations(spark, awkward_dir, awkward, tiny_slices):
-    finishes = sorted((row for row in awkward if row["status"] == 1), key=lambda row: (row["event_ts"], row["event_id"]))
+    in_order = sorted(awkward, key=lambda row: (row["event_ts"], row["event_id"]))
+    finishes = [row for row in in_order if row["status"] == 1]
     moves = [
         (row, None if row["stage_position"] == 2 else following)
         for rows in grouped(finishes, lambda row: row["lot_id"]).values()
@@ -115,7 +118,7 @@ def test_remaining_work_satisfies_its_equations(spark, awkward_dir, awkward, tin
         return 1 + steps, costs[row["stage"], following["stage"]] + minutes, chance
 
     stages = grouped(moves, lambda move: move[0]["stage"])
-    means = {stage: (len(found), *np.mean([outlook(*move) for move in found], axis=0)) for stage, found in stages.items()}
+    means = {stage: (len(own), *np.mean([outlook(*move) for move in own], axis=0)) for stage, own in stages.items()}
     assert result == {stage: pytest.approx(figures) for stage, figures in means.items()}
 
 
@@ -125,6 +128,14 @@ def test_remaining_work_is_the_same_when_iterated_on_the_cluster(spark):
     assert_same_rows(remaining_work(frame(spark, rows), max_dense_stages=0), remaining_work(frame(spark, rows)))
 
 
+def test_an_open_lot_is_expected_to_go_the_way_of_the_others(spark):
+    routes = {lot: ["PICKING", "CORTE", "FATURAMENTO"] for lot in "ABC"} | {"open ": ["PICKING", "corte"]}
+    rows = [event(lot, stage, 1, f"0{n}:00") for lot, route in routes.items() for n, stage in enumerate(route)]
+    rows += [event("OPEN", "FATURAMENTO", 0, "01:30"), event("NEW", "PICKING", 0, "01:30")]
+    # Three of four lots went on from this stage, and took an hour.
+    assert tuples(open_lot_outlook(frame(spark, rows))) == [("OPEN", "CORTE", at("01:00"), at("01:45"), 0.75)]
+
+
 def assert_pace_is_the_least_squares_solution(spark, data_dir: str) -> None:
     visits = by_hand.visits(read_rows(data_dir, "stage_events"))
     stages, operators = (sorted({row[name] for row in visits}) for name in ("stage", "operator_id"))
@@ -150,7 +161,8 @@ def test_operator_pace_with_a_single_stage(spark, tmp_path):
 def test_visit_predictions_beat_the_stage_median(spark, plant_dir, plant):
     visits = by_hand.visits(plant)
     training = [row for row in visits if row["finish_ts"] < CUTOFF]
-    usual = {stage: median(row["minutes"] for row in rows) for stage, rows in grouped(training, lambda r: r["stage"]).items()}
+    stages = grouped(training, lambda row: row["stage"])
+    usual = {stage: median(row["minutes"] for row in rows) for stage, rows in stages.items()}
     overall = median(row["minutes"] for row in training)
 
     result = tuples(plans.predict_visit_minutes(spark, plant_dir))
@@ -164,7 +176,8 @@ def test_cycle_predictions_beat_the_median(spark, plant_dir, plant):
     cycles = [row for row in by_hand.cycles(plant) if row["minutes"] > 0]
     usual = median(row["minutes"] for row in cycles if row["end"] < CUTOFF)
     result = tuples(plans.predict_cycle_minutes(spark, plant_dir))
-    assert [row[:2] for row in result] == sorted((row["lot_id"], row["minutes"]) for row in cycles if row["start"] >= CUTOFF)
+    later = [(row["lot_id"], row["minutes"]) for row in cycles if row["start"] >= CUTOFF]
+    assert [row[:2] for row in result] == sorted(later)
     error = median(abs(actual - predicted) for _, actual, predicted in result)
     assert error <= 0.8 * median(abs(actual - usual) for _, actual, _ in result)
 
@@ -193,14 +206,21 @@ def test_the_forecast_beats_the_recent_mean(spark, plant_dir, plant):
 
 
 @pytest.mark.parametrize(
-    "plan", [plans.predict_visit_minutes, plans.predict_cycle_minutes, plans.predict_lot_rework, plans.forecast_daily_throughput]
+    "plan",
+    [
+        plans.predict_visit_minutes,
+        plans.predict_cycle_minutes,
+        plans.predict_lot_rework,
+        plans.forecast_daily_throughput,
+    ],
 )
 @pytest.mark.parametrize("training_lots", [0, 1])
 def test_predictions_stay_finite_with_next_to_nothing_to_learn_from(spark, tmp_path, plan, training_lots):
     def lot(lot_id: str, day: str, **changes) -> list[dict]:
         return visit(lot_id, "PICKING", f"{day} 08:00", 20, **changes) + visit(lot_id, "FATURAMENTO", f"{day} 09:00", 5)
 
-    rows = lot("OLD", "2025-03-20") * training_lots + lot("NEW", "2025-04-02", item_count=2**31 - 1, operator_id="unseen")
+    rows = lot("OLD", "2025-03-20") * training_lots
+    rows += lot("NEW", "2025-04-02", item_count=2**31 - 1, operator_id="unseen")
     data_dir = write_dataset(tmp_path, stage_events=rows, route_steps=[{"stage": "PICKING", "step_no": 1}])
     predictions = [row[-1] for row in tuples(plan(spark, data_dir))]
     assert predictions and all(0 <= value < math.inf for value in predictions)
@@ -209,7 +229,10 @@ def test_predictions_stay_finite_with_next_to_nothing_to_learn_from(spark, tmp_p
 def test_families_explain_much_of_the_spread_of_profiles(spark, plant_dir, plant):
     route = [row["stage"] for row in read_rows(plant_dir, "route_steps")]
     lots = grouped((row for row in by_hand.visits(plant) if row["stage"] in route), lambda row: row["lot_id"])
-    minutes = {lot: [sum(r["minutes"] for r in rows if r["stage"] == stage) for stage in route] for lot, rows in lots.items()}
+    minutes = {
+        lot: [sum(row["minutes"] for row in rows if row["stage"] == stage) for stage in route]
+        for lot, rows in lots.items()
+    }
     result = tuples(plans.cluster_lot_profiles(spark, plant_dir))
     assert {lot: total for lot, total, _ in result} == {lot: sum(values) for lot, values in minutes.items()}
 

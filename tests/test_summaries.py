@@ -16,7 +16,8 @@ def test_rebuilding_from_all_events(spark):
     events = frame(spark, FIRST_DELIVERY + SECOND_DELIVERY)
     assert tuples(hourly_throughput(events)) == THROUGHPUT
     assert tuples(hourly_duration(events)) == DURATIONS
-    assert tuples(lot_cycles(events)) == [("A", at("08:00"), at("11:00"), 180, 2025, 4, date(2025, 4, 1), 11), *CYCLES[1:]]
+    with_late_finish = ("A", at("08:00"), at("11:00"), 180, 2025, 4, date(2025, 4, 1), 11)
+    assert tuples(lot_cycles(events)) == [with_late_finish, *CYCLES[1:]]
 
 
 def test_the_monthly_mean_weighs_hours_alike_and_is_null_for_an_idle_month(spark):

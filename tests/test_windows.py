@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from lotflow.functions.arithmetic import wide_sum
 from lotflow.operators.percentiles import histogram, percentile, row_count
-from lotflow.operators.windows import greatest, least, nearest, numbered, ordered_groups, tally, total
+from lotflow.operators.windows import greatest, least, nearest, numbered, ordered_groups, tally, total, with_lookup
 from lotflow.schemas import LONG, TEXT, schema
+from lotflow.settings import MAX_BROADCAST_ROWS
 from tests.by_hand import grouped
-from tests.support import dicts, frame, physical_plan, tuples
+from tests.support import dicts, frame, physical_plan, setting, tuples
 
 COLUMNS = schema(key=TEXT, time=LONG, id=LONG, value=LONG)
 
@@ -41,7 +42,8 @@ def test_split_groups_give_the_answers_of_whole_ones(spark, tiny_slices, extent,
     assert len(found) == len(rows)
     for group in grouped(sorted(rows, key=lambda row: (row["time"], row["id"])), lambda row: row["key"]).values():
         for index, row in enumerate(group):
-            frames = {"before": group[:index], "through": group[: index + 1], "after": group[:index:-1], "overall": group}
+            earlier, later = group[:index], group[:index:-1]
+            frames = {"before": earlier, "through": [*earlier, row], "after": later, "overall": group}
             values = [other["value"] for other in frames[extent] if other["value"] is not None]
             expected = {
                 "sum": sum(values),
@@ -80,6 +82,15 @@ def test_numbered_rows_come_in_order(spark, size):
     assert dicts(result) == [{"line": line} | row for line, row in enumerate(in_order, 1)]
 
 
+@pytest.mark.parametrize("broadcast_limit", [100, 0], ids=["small", "too large to broadcast"])
+def test_a_lookup_is_a_left_join(spark, tiny_slices, broadcast_limit):
+    rows, labels = skewed_rows(50), {"hot": "many", "cold-1": "few", "unused": "none"}
+    lookup = frame(spark, [{"key": key, "label": label} for key, label in labels.items()], schema(key=TEXT, label=TEXT))
+    with setting(spark, MAX_BROADCAST_ROWS.key, broadcast_limit):
+        joined = with_lookup(frame(spark, rows, COLUMNS), lookup, "key", spread_by="id")
+    assert tuples(joined, "id", "label") == [(row["id"], labels.get(row["key"])) for row in rows]
+
+
 def test_percentiles_are_values_that_occur_and_skip_nulls(spark):
     rows = [{"key": "a", "value": value} for value in [None, None, *range(1, 11)]] + [{"key": "b", "value": None}]
     groups = histogram(frame(spark, rows, COLUMNS), ["key"], "value")
