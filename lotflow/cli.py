@@ -7,18 +7,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.jobs import ingest, maintenance
+from lotflow.jobs.migrate import migrate
 from lotflow.jobs.publish import publish_events
 from lotflow.jobs.refresh import refresh_summaries
 from lotflow.operators.hourly import monthly_duration
 from lotflow.operators.listings import timeline
 from lotflow.plans import all_plans
-from lotflow.plans.workspace import INPUTS
 from lotflow.schemas import FIRST_STAGE, LAST_STAGE, OUTBOUND_EVENT, PLANT_ZONE
-from lotflow.sources.dataset import read_table
 from lotflow.sources.messages import FORMATS, open_messages
 from lotflow.sources.tables import Step, Table
 from lotflow.sources.warehouse import Warehouse
 from lotflow.streaming.consumer import start_consumer
+from lotflow.streaming.displays import DISPLAYS, display_table, start_display
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -45,7 +45,19 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 def _consume(spark: SparkSession, options: Namespace) -> None:
     """Follow a folder of message files, storing the events and keeping the summaries current."""
     messages = open_messages(spark, options.source, options.format, options.zone, stream=True)
-    start_consumer(messages, Warehouse(spark, options.warehouse), options.zone, options.interval).awaitTermination()
+    warehouse = Warehouse(spark, options.warehouse)
+    start_consumer(messages, warehouse, options.zone, options.interval, monitor=options.monitor).awaitTermination()
+
+
+def _watch(spark: SparkSession, options: Namespace) -> None:
+    """Follow a folder of message files, keeping a live display's table current."""
+    messages = open_messages(spark, options.source, options.format, options.zone, stream=True)
+    start_display(options.display, messages, options.folder, options.zone, options.interval).awaitTermination()
+
+
+def _show(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show a live display's table."""
+    return display_table(spark, options.display, options.folder).read()
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -67,8 +79,7 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _migrate(spark: SparkSession, options: Namespace) -> None:
     """Start a warehouse from the event and summary tables of an earlier installation."""
-    tables = {name: read_table(spark, options.data_dir, source) for name, source in INPUTS.items()}
-    Warehouse(spark, options.warehouse).import_tables(**tables)
+    migrate(Warehouse(spark, options.warehouse), options.data_dir)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -124,6 +135,8 @@ _ARGUMENTS = {
     "source": {"help": "file or folder to read"},
     "target": {"help": "folder to add the message files to"},
     "data_dir": {"help": "folder of input tables, each at NAME.parquet"},
+    "display": {"choices": DISPLAYS, "help": "latest status per lot, trailing-hour output, or overdue starts"},
+    "folder": {"help": "folder of the display's table"},
     "statement": {},
     "stage": {},
     "year": {"type": int},
@@ -131,6 +144,7 @@ _ARGUMENTS = {
     "--format": {"choices": FORMATS, "default": "lines", "help": "layout of the message files (default: %(default)s)"},
     "--zone": {"default": PLANT_ZONE, "help": "the plant's time zone (default: %(default)s)"},
     "--interval": {"help": "keep running and refresh this often, e.g. '1 minute'; otherwise catch up and end"},
+    "--monitor": {"action": "store_true", "help": "also count outcomes per hour in message_health"},
     "--first-stage": {"default": FIRST_STAGE, "help": "the stage that opens a cycle (default: %(default)s)"},
     "--last-stage": {"default": LAST_STAGE, "help": "the stage that closes a cycle (default: %(default)s)"},
     "--load-id": {"type": Step, "help": "a name for this load; repeating it finishes the load or does nothing"},
@@ -141,7 +155,9 @@ _STAGES = ("--first-stage", "--last-stage")
 _RESULT = ("--output", "--rows")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "publish": (_publish, ["source", "target", *_STAGES, "--zone"]),
-    "consume": (_consume, ["warehouse", "source", "--format", "--zone", "--interval"]),
+    "consume": (_consume, ["warehouse", "source", "--format", "--zone", "--interval", "--monitor"]),
+    "watch": (_watch, ["display", "folder", "source", "--format", "--zone", "--interval"]),
+    "show": (_show, ["display", "folder", *_RESULT]),
     "ingest": (_ingest, ["warehouse", "source", "--format", "--zone", "--load-id"]),
     "load": (_load, ["warehouse", "source", *_STAGES, "--zone", "--load-id"]),
     "migrate": (_migrate, ["warehouse", "data_dir"]),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lotflow.jobs.refresh import refresh_step
+from lotflow.jobs.refresh import Refresh
 from lotflow.operators.frames import cached
 from lotflow.operators.hourly import hourly_duration_in_month, hourly_throughput, in_month
 from lotflow.operators.merges import replacements
@@ -40,7 +40,7 @@ def compact_warehouse(warehouse: Warehouse) -> list[str]:
     Returns the folders that no job needs any more, for a retention policy to remove once running
     readers have ended. While a refresh is outstanding it may need any of them, and none is returned.
     """
-    is_current = warehouse.refresh_log.has(refresh_step(warehouse))
+    is_current = Refresh(warehouse).is_done()
     compact_events(warehouse.events)
     for table in (warehouse.rejects, warehouse.typed_rejects, warehouse.cycles, warehouse.refresh_log):
         table.compact()

@@ -31,49 +31,100 @@ def refresh_summaries(warehouse: Warehouse, each_second: bool = False) -> DataFr
     Returns this refresh's three rows of the refresh log, or the last one's if nothing is new. See
     `advanced_lots` for `each_second`.
     """
-    step = refresh_step(warehouse)
-    if not warehouse.refresh_log.has(step):
-        side_by_side(
-            warehouse.spark, lambda: refresh_cycles(warehouse, each_second), lambda: _refresh_hour_totals(warehouse)
+    refresh = Refresh(warehouse)
+    if refresh.is_done():
+        return refresh.report()
+    side_by_side(warehouse.spark, lambda: refresh.cycles(each_second), refresh.hour_totals)
+    refresh.throughput()
+    refresh.durations()
+    refresh.write_log()
+    report = refresh.report()
+    if log.isEnabledFor(logging.INFO):
+        for entry in report.collect():
+            log.info("%s: %d rows inserted, %d changed", entry.summary, entry.inserted_rows, entry.changed_rows)
+    return report
+
+
+class Refresh:
+    """The steps of one refresh, over the events stored when it was made. A repeated step does nothing."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.step = Step(_JOB, warehouse.events.version())
+
+    def cycles(self, each_second: bool = False) -> None:
+        open_lots = self.warehouse.open_lots
+        if not open_lots.has(self.step):
+            advance_cycles(self.warehouse, Increment.of(self._events_new_to(open_lots)), self.step, each_second)
+
+    def hour_totals(self) -> None:
+        """Add the new events to the exact totals behind both hourly tables.
+
+        Those tables cannot be added to directly: means are truncated, and imported rows hold values
+        that no stored event supports.
+        """
+        totals = self.warehouse.hour_totals
+        if not totals.has(self.step):
+            new = Increment.of(self._events_new_to(totals))
+            history = self.warehouse.events.read(_current_to(totals))
+            with new.holding(earlier_scans(history, new)) as earlier:
+                totals.upsert(accumulated(totals.read(), added_hour_totals(earlier, new.rows), HOUR_KEY), self.step)
+
+    def throughput(self) -> None:
+        """Write the hours that the new events affect, and no others."""
+        table = self.warehouse.throughput
+        if not table.has(self.step):
+            fresh = self._hours_new_to(table).where(F.col("total_items").isNotNull())
+            merge_hourly(table, fresh, "total_items", self.step)
+
+    def durations(self) -> None:
+        """Write the hours that the new events affect, which for a late finish are those of old starts."""
+        table = self.warehouse.durations
+        if not table.has(self.step):
+            fresh = self._hours_new_to(table).where(F.col("pairs") > 0).withColumn("avg_minutes", mean_pair_minutes())
+            merge_hourly(table, fresh, "avg_minutes", self.step)
+
+    def write_log(self) -> None:
+        """Log what was done, counted from the written files so that a retry reports the same."""
+        refresh_log = self.warehouse.refresh_log
+        # One row without a state gives even an empty table its entry.
+        placeholder = self.warehouse.spark.range(1, numPartitions=1)
+        rows = []
+        for summary in ("cycles", "throughput", "durations"):
+            table = self.warehouse.tables()[summary]
+            written = table.written_by(*_steps_new_to(refresh_log, table))
+            change = CHANGE if isinstance(table, KeyedTable) else f"'{INSERTED}'"
+            for frame, state in [(written, change), (table.read(), "'total'"), (placeholder, "NULL")]:
+                rows.append(frame.selectExpr(f"'{summary}' AS summary", f"{state} AS state"))
+        states = (INSERTED, CHANGED, CONFIRMED, "total")
+        counts = [F.count_if(F.col("state") == state).alias(f"{state}_rows") for state in states]
+
+        arrivals = self._events_new_to(refresh_log).agg(
+            F.struct(
+                F.count("*").alias("new_events"),
+                F.min("received_at").alias("first_received_at"),
+                F.max("received_at").alias("last_received_at"),
+            )
         )
-        refresh_hourly(warehouse)
-        warehouse.refresh_log.append(_log_entries(warehouse, step), step)
-        if log.isEnabledFor(logging.INFO):
-            for entry in warehouse.refresh_log.written_by(step).collect():
-                log.info("%s: %d rows inserted, %d changed", entry.summary, entry.inserted_rows, entry.changed_rows)
-    return warehouse.refresh_log.written_by(step)
+        entries = stacked(rows).groupBy("summary").agg(*counts).withColumn("arrivals", arrivals.scalar())
+        refresh_log.append(entries.select("*", "arrivals.*", F.lit(self.step.number).alias("event_version")), self.step)
 
+    def is_done(self) -> bool:
+        return self.warehouse.refresh_log.has(self.step)
 
-def refresh_cycles(warehouse: Warehouse, each_second: bool = False) -> None:
-    step = refresh_step(warehouse)
-    if not warehouse.open_lots.has(step):
-        new = Increment.of(_pending_events(warehouse, warehouse.open_lots, step))
-        advance_cycles(warehouse, new, step, each_second)
+    def report(self) -> DataFrame:
+        return self.warehouse.refresh_log.written_by(self.step)
 
+    def _events_new_to(self, follower: Table) -> DataFrame:
+        return self.warehouse.events.appended(after=_current_to(follower), through=self.step.number)
 
-def refresh_hourly(warehouse: Warehouse) -> None:
-    """Bring both hourly tables up to date. Only the hours that new events affect are written."""
-    refresh_throughput(warehouse)
-    refresh_durations(warehouse)
-
-
-def refresh_throughput(warehouse: Warehouse) -> None:
-    step = refresh_step(warehouse)
-    if not warehouse.throughput.has(step):
-        fresh = _revised_hours(warehouse, warehouse.throughput).where(F.col("total_items").isNotNull())
-        merge_hourly(warehouse.throughput, fresh, "total_items", step)
-
-
-def refresh_durations(warehouse: Warehouse) -> None:
-    step = refresh_step(warehouse)
-    if not warehouse.durations.has(step):
-        fresh = _revised_hours(warehouse, warehouse.durations).where(F.col("pairs") > 0)
-        merge_hourly(warehouse.durations, fresh.withColumn("avg_minutes", mean_pair_minutes()), "avg_minutes", step)
-
-
-def refresh_step(warehouse: Warehouse) -> Step:
-    """The step under which a refresh of the events stored so far writes."""
-    return Step(_JOB, warehouse.events.version())
+    def _hours_new_to(self, follower: Table) -> DataFrame:
+        """The current totals of the hours that changed since `follower` was last refreshed."""
+        self.hour_totals()
+        totals = self.warehouse.hour_totals
+        steps = _steps_new_to(follower, totals)
+        revised = totals.written_by(*steps)
+        return revised if len(steps) == 1 else totals.read().join(revised, list(HOUR_KEY), "left_semi")
 
 
 def merge_hourly(table: KeyedTable, fresh: DataFrame, amount: str, step: Step | None = None) -> None:
@@ -102,68 +153,11 @@ def advance_cycles(warehouse: Warehouse, events: Increment, step: Step, each_sec
         open_lots.upsert(lots.withColumn(CHANGE, F.when(is_complete(), REMOVED)), step)
 
 
-def _refresh_hour_totals(warehouse: Warehouse) -> None:
-    """Add the new events to the exact totals behind both hourly tables.
-
-    Those tables cannot be added to directly: means are truncated, and imported rows hold values
-    that no stored event supports.
-    """
-    step, totals = refresh_step(warehouse), warehouse.hour_totals
-    if not totals.has(step):
-        new = Increment.of(_pending_events(warehouse, totals, step))
-        history = warehouse.events.read(_current_to(totals))
-        with new.holding(earlier_scans(history, new)) as earlier:
-            totals.upsert(accumulated(totals.read(), added_hour_totals(earlier, new.rows), HOUR_KEY), step)
-
-
-def _revised_hours(warehouse: Warehouse, follower: Table) -> DataFrame:
-    """The current totals of the hours that changed since `follower` was last refreshed."""
-    _refresh_hour_totals(warehouse)
-    totals = warehouse.hour_totals
-    steps = _steps_since(totals, follower)
-    revised = totals.written_by(*steps)
-    return revised if len(steps) == 1 else totals.read().join(revised, list(HOUR_KEY), "left_semi")
-
-
-def _log_entries(warehouse: Warehouse, step: Step) -> DataFrame:
-    """What this refresh did, counted from the written files so that a retry reports the same."""
-    # One row without a state gives even an empty table its entry.
-    placeholder = warehouse.spark.range(1, numPartitions=1)
-    rows = []
-    for summary in ("cycles", "throughput", "durations"):
-        table = warehouse.tables()[summary]
-        written = table.written_by(*_steps_since(table, warehouse.refresh_log))
-        change = CHANGE if isinstance(table, KeyedTable) else f"'{INSERTED}'"
-        for frame, state in [(written, change), (table.read(), "'total'"), (placeholder, "NULL")]:
-            rows.append(frame.selectExpr(f"'{summary}' AS summary", f"{state} AS state"))
-    states = (INSERTED, CHANGED, CONFIRMED, "total")
-    counts = [F.count_if(F.col("state") == state).alias(f"{state}_rows") for state in states]
-
-    arrivals = _pending_events(warehouse, warehouse.refresh_log, step).agg(
-        F.struct(
-            F.count("*").alias("new_events"),
-            F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"),
-        )
-    )
-    return (
-        stacked(rows)
-        .groupBy("summary")
-        .agg(*counts)
-        .withColumns({"event_version": F.lit(step.number), "arrivals": arrivals.scalar()})
-        .select("*", "arrivals.*")
-    )
-
-
 def _current_to(table: Table) -> int:
     """The version of the event table that `table` has taken in."""
     return max((step.number for step in table.steps() if step.job == _JOB), default=0)
 
 
-def _pending_events(warehouse: Warehouse, follower: Table, step: Step) -> DataFrame:
-    return warehouse.events.appended(after=_current_to(follower), through=step.number)
-
-
-def _steps_since(table: Table, follower: Table) -> list[Step]:
+def _steps_new_to(follower: Table, source: Table) -> list[Step]:
     taken_in = _current_to(follower)
-    return [step for step in table.steps() if step.job == _JOB and step.number > taken_in]
+    return [step for step in source.steps() if step.job == _JOB and step.number > taken_in]

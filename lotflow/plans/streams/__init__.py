@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.functions.clock import month_start
+from lotflow.jobs.migrate import INPUTS
 from lotflow.operators.listings import summary_listing
-from lotflow.plans.workspace import INPUTS, empty_warehouse, warehouse_with
+from lotflow.plans.workspace import empty_warehouse, warehouse_with
 from lotflow.reports.storage import rows_per_day
 from lotflow.schemas import MESSAGE, RECEIVED_EVENT
 from lotflow.sources.dataset import read_events, read_messages
 from lotflow.sources.scratch import scratch_folder
-from lotflow.streaming import boards, health, summaries
+from lotflow.streaming import boards, summaries
 from lotflow.streaming.alerts import OverdueStarts
-from lotflow.streaming.consumer import start_consumer, start_ingest
+from lotflow.streaming.consumer import start_consumer
 from lotflow.streaming.drill import fail_and_restart
 from lotflow.streaming.replay import Inbox, deliveries_by_month, deliveries_by_time, replay
 
@@ -40,15 +41,15 @@ def resume_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store messages as they arrive, each id once across all history; returns the event table."""
     warehouse = empty_warehouse(spark)
-    replay(read_messages(spark, data_dir), lambda messages: start_ingest(messages, warehouse))
+    replay(read_messages(spark, data_dir), lambda messages: start_consumer(messages, warehouse, refresh=False))
     return warehouse.events.read().select(*RECEIVED_EVENT.names)
 
 
 def stream_message_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages and rejects by reason for each hour of arrival."""
-    warehouse, table = empty_warehouse(spark), health.message_health_table(spark, scratch_folder(spark, "health"))
-    replay(read_messages(spark, data_dir), lambda messages: health.keep_message_health(messages, warehouse, table))
-    return table.read()
+    warehouse, stored = empty_warehouse(spark), read_messages(spark, data_dir)
+    replay(stored, lambda messages: start_consumer(messages, warehouse, refresh=False, monitor=True))
+    return warehouse.message_health.read()
 
 
 def stream_hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

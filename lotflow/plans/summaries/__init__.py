@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.jobs import maintenance, refresh
+from lotflow.jobs.migrate import INPUTS
 from lotflow.operators import cycles, hourly
 from lotflow.operators.frames import with_normalised
 from lotflow.operators.listings import hourly_listing, summary_listing, timeline
 from lotflow.operators.pairs import pairs_per_start
-from lotflow.plans.workspace import INPUTS, empty_warehouse, warehouse_with
+from lotflow.plans.workspace import empty_warehouse, warehouse_with
 from lotflow.reports.storage import events_per_date
 from lotflow.schemas import DATE, HOUR_KEY, RECEIVED_EVENT, schema
 from lotflow.sources.dataset import read_events, read_table
@@ -102,7 +103,9 @@ def incremental_hourly_refresh(spark: SparkSession, data_dir: str, since: date =
     is_recent = F.col("received_at") >= F.lit(since)
     for number, delivery in enumerate([events.where(~is_recent), events.where(is_recent)]):
         warehouse.add_events(delivery, Step("delivery", number))
-        refresh.refresh_hourly(warehouse)
+        update = refresh.Refresh(warehouse)
+        update.throughput()
+        update.durations()
     return warehouse.throughput.read().join(warehouse.durations.read(), list(HOUR_KEY), "full")
 
 

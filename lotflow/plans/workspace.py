@@ -2,18 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-from lotflow.sources.dataset import read_table
+from lotflow.jobs.migrate import migrate
 from lotflow.sources.scratch import scratch_folder
 from lotflow.sources.warehouse import Warehouse
 
-# The input table that each warehouse table starts from.
-INPUTS = {
-    "events": "stage_events",
-    "cycles": "stored_cycles",
-    "throughput": "stored_throughput",
-    "durations": "stored_durations",
-}
-
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
@@ -22,5 +14,5 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 def warehouse_with(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     """A new warehouse holding writable copies of the named tables."""
     warehouse = empty_warehouse(spark)
-    warehouse.import_tables(**{name: read_table(spark, data_dir, INPUTS[name]) for name in tables})
+    migrate(warehouse, data_dir, tables)
     return warehouse

@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -94,6 +95,8 @@ REJECTED_EVENT = schema(OUTBOUND_EVENT, reject_reason=TEXT)
 
 MESSAGE = schema(message_id=LONG, received_at=TIME, body=TEXT)
 REJECTED_MESSAGE = schema(MESSAGE, reject_reason=TEXT)
+MESSAGE_HEALTH = schema(received_hour=TIME, outcome=TEXT, messages=LONG, hour_share=DoubleType())
+HEALTH_KEY = ("received_hour", "outcome")
 
 _CALENDAR = schema(event_year=INT, event_month=INT, event_date=DATE, event_hour=INT)
 _CYCLE_ENDS = schema(lot_id=TEXT, cycle_start=TIME, cycle_end=TIME)

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import re
+from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -27,14 +29,29 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_link(spark: SparkSession, path: str, target: str) -> None:
+    """Create a small file that holds the full address of `target`, which must exist."""
+    target_system, target_location = _locate(spark, target)
+    address = target_system.getFileStatus(target_location).getPath().toString()
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as file:
+        file.writeUTF(address)
+
+
+def read_link(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as file:
+        return file.readUTF()
+
+
 class TemporaryFolder:
-    """A folder that did not exist before, and is removed when the application ends or on request."""
+    """A newly made folder with a random name, removed when the application ends or on request."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._system, self._location = _locate(spark, path)
-        if self._system.exists(self._location) or not self._system.mkdirs(self._location):
-            raise OSError(f"cannot create a new folder at {path}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        if not self._system.mkdirs(self._location):
+            raise OSError(f"cannot create {self.path}")
         self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:

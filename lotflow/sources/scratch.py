@@ -1,7 +1,6 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,7 @@ from lotflow.sources.files import TemporaryFolder
 
 def temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder under `spark.checkpoint.dir`."""
-    return TemporaryFolder(spark, f"{_shared_root(spark).rstrip('/')}/lotflow-{purpose}-{uuid4().hex}")
+    return TemporaryFolder(spark, _shared_root(spark), f"lotflow-{purpose}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

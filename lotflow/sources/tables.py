@@ -20,9 +20,10 @@ from pyspark.sql.types import StructType
 from lotflow.operators.frames import conformed, no_rows, stacked
 from lotflow.schemas import CHANGE, LONG, REMOVED, TEXT, WIDE, schema
 from lotflow.settings import MAX_UNMERGED_WRITES
-from lotflow.sources.files import create_marker, names_in
+from lotflow.sources.files import create_marker, names_in, read_link, write_link
 
-_PARTITIONED = "-partitioned"
+# How a write holds its rows: as plain files, in partition folders, or as a link to files elsewhere.
+_FLAT, _PARTITIONED, _LINK = "flat", "partitioned", "link"
 
 
 class Step(NamedTuple):
@@ -44,8 +45,8 @@ class _Commit(NamedTuple):
         return self.version if self.covers is None else self.covers
 
     @property
-    def is_partitioned(self) -> bool:
-        return self.folder.endswith(_PARTITIONED)
+    def layout(self) -> str:
+        return self.folder.rpartition("-")[2]
 
     @property
     def marker(self) -> str:
@@ -99,16 +100,24 @@ class Table:
         """Add rows, unless `step` has been taken already."""
         if self.has(step):
             return
-        commit = self._next_commit(step, None, partition_by)
+        commit = self._next_commit(step, None, _PARTITIONED if partition_by else _FLAT)
         self._as_stored(rows, commit.version).write.partitionBy(*partition_by).parquet(self._folder(commit))
         self._publish(commit)
 
+    def adopt(self, path: str, step: Step) -> None:
+        """Add the rows of a Parquet table that no longer changes, without copying them."""
+        if self.has(step):
+            return
+        commit = self._next_commit(step, None, _LINK)
+        write_link(self.spark, f"{self._folder(commit)}/{_LINK}", path)
+        self._publish(commit)
+
     def rewrite(self, rows: DataFrame, covers: int, partition_by: Sequence[str] = (), verify: bool = False) -> None:
         """Let `rows` stand for everything written up to version `covers`.
 
         With `verify`, the new files must hold exactly `rows` before readers are sent to them.
         """
-        commit = self._next_commit(None, covers, partition_by)
+        commit = self._next_commit(None, covers, _PARTITIONED if partition_by else _FLAT)
         stored = self._as_stored(rows, covers)
         # Rebalancing merges small partitions into one file and spreads a large one over many tasks.
         stored.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(self._folder(commit))
@@ -143,21 +152,23 @@ class Table:
         if not commits:
             return no_rows(self.spark, self._file_columns)
         reader = self.spark.read.schema(self._file_columns)
-        flat = [self._folder(commit) for commit in commits if not commit.is_partitioned]
-        parts = [reader.parquet(*flat)] if flat else []
-        # Spark discovers partitions only under a single root, so such folders are read one by one.
-        parts += [reader.parquet(self._folder(c)).to(self._file_columns) for c in commits if c.is_partitioned]
-        return stacked(parts)
-
-    def _next_commit(self, step: Step | None, covers: int | None, partition_by: Sequence[str]) -> _Commit:
+        flat = [self._folder(commit) for commit in commits if commit.layout == _FLAT]
+        # Spark discovers partitions only under a single root, so the other folders are read one by one.
+        roots = [self._folder(commit) for commit in commits if commit.layout == _PARTITIONED]
+        roots += [read_link(self.spark, f"{self._folder(c)}/{_LINK}") for c in commits if c.layout == _LINK]
+        parts = [reader.parquet(root).to(self._file_columns) for root in roots]
+        return stacked([*parts, reader.parquet(*flat)] if flat else parts)
+
+    def _next_commit(self, step: Step | None, covers: int | None, layout: str) -> _Commit:
         version = self.version() + 1
-        folder = f"{version:010d}-{uuid4().hex[:12]}{_PARTITIONED if partition_by else ''}"
-        return _Commit(version, covers, step or Step(""), folder)
+        return _Commit(version, covers, step or Step(""), f"{version:010d}-{uuid4().hex[:12]}-{layout}")
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/{commit.folder}"
 
     def _publish(self, commit: _Commit) -> None:
+        if commit.covers is None and any(other.holds_up_to >= commit.version for other in self._commits()):
+            raise RuntimeError(f"another job wrote to {self.path} meanwhile; this write was not published")
         create_marker(self.spark, f"{self.path}/_commits/{commit.marker}")
 
 
@@ -184,7 +195,7 @@ class KeyedTable(Table):
         """Write one row per key. A row whose `change` column says "removed" deletes its key."""
         self.append(rows, step)
         if len(self._live(None)) > MAX_UNMERGED_WRITES.value(self.spark):
-            self.compact()
+            self.rewrite(self.read(), covers=self.version())
 
     def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
         change = F.col(CHANGE) if CHANGE in rows.columns else F.lit(None)

@@ -7,6 +7,8 @@ from lotflow import schemas
 from lotflow.schemas import HOUR_KEY
 from lotflow.sources.tables import KeyedTable, Step, Table
 
+_IMPORT = Step("import")
+
 
 class Warehouse:
     """Tables that have not been written yet read as empty."""
@@ -22,6 +24,7 @@ class Warehouse:
         self.throughput = KeyedTable(spark, f"{root}/throughput", schemas.THROUGHPUT, HOUR_KEY)
         self.durations = KeyedTable(spark, f"{root}/durations", schemas.DURATION, HOUR_KEY)
         self.refresh_log = Table(spark, f"{root}/refresh_log", schemas.REFRESH_ENTRY)
+        self.message_health = KeyedTable(spark, f"{root}/message_health", schemas.MESSAGE_HEALTH, schemas.HEALTH_KEY)
 
         # Working state, which lets a refresh start from the new events instead of from all of them.
         self.landed = Table(spark, f"{root}/landed", schemas.MESSAGE)
@@ -31,11 +34,14 @@ class Warehouse:
     def tables(self) -> dict[str, Table]:
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 
-    def import_tables(self, **tables: DataFrame) -> None:
-        """Copy in the tables of an earlier installation, as in `events=..., cycles=...`, once."""
-        for name, rows in tables.items():
-            add = self.add_events if name == "events" else self.tables()[name].append
-            add(rows, Step("import"))
+    def adopt_events(self, path: str) -> None:
+        """Start from an existing Parquet event table, which is read in place and never changed."""
+        self.events.adopt(path, _IMPORT)
+
+    def import_summaries(self, **summaries: DataFrame) -> None:
+        """Copy in the summaries of an earlier installation, as in `cycles=..., throughput=...`, once."""
+        for name, rows in summaries.items():
+            self.tables()[name].append(rows, _IMPORT)
 
     def add_events(self, events: DataFrame, step: Step) -> None:
         """Append events that are known to be valid and new. Raw input goes through `jobs.ingest`."""

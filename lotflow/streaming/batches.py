@@ -1,13 +1,16 @@
 """Running a function on each micro-batch, with the effect of exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lotflow.sources.tables import KeyedTable, Step
 
 _STREAM_JOB = "stream-"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def for_each_batch(
@@ -33,6 +36,19 @@ def is_stream_step(step: Step) -> bool:
     return step.job.startswith(_STREAM_JOB)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB, unless the session has chosen a store."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
 def keep_aggregate(aggregate: DataFrame, table: KeyedTable, interval: str | None) -> StreamingQuery:
     """Upsert the rows of a streaming aggregation that each batch updates."""
 

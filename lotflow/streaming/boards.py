@@ -10,10 +10,7 @@ from lotflow.operators.cycles import lot_status
 from lotflow.operators.frames import with_normalised
 from lotflow.schemas import INT, LONG, TEXT, TIME, schema
 from lotflow.sources.tables import KeyedTable
-from lotflow.streaming.batches import keep_aggregate
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from lotflow.streaming.batches import keep_aggregate, state_on_disk
 
 
 def lot_status_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -33,17 +30,10 @@ def lot_status_table(spark: SparkSession, path: str) -> KeyedTable:
 def keep_lot_status(events: DataFrame, table: KeyedTable, interval: str | None = None) -> StreamingQuery:
     """Keep each lot's latest event by event time; an older one that arrives later does not displace it.
 
-    Lots never expire, so the state goes to RocksDB rather than the heap, unless the session has
-    chosen a store itself. A query copies its session's settings when it starts.
+    Lots never expire, so the state grows with their number.
     """
-    settings = events.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return keep_aggregate(lot_status(events), table, interval)
-    settings.set(_STATE_STORE, _ROCKSDB)
-    try:
+    with state_on_disk(events.sparkSession):
         return keep_aggregate(lot_status(events), table, interval)
-    finally:
-        settings.unset(_STATE_STORE)
 
 
 def sliding_throughput_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lotflow.jobs.health import record_health
 from lotflow.jobs.ingest import ingest_messages
 from lotflow.jobs.refresh import refresh_summaries
 from lotflow.schemas import PLANT_ZONE
@@ -12,36 +13,32 @@ from lotflow.streaming.batches import for_each_batch, is_stream_step
 
 
 def start_consumer(
-    messages: DataFrame, warehouse: Warehouse, zone: str = PLANT_ZONE, interval: str | None = None
+    messages: DataFrame,
+    warehouse: Warehouse,
+    zone: str = PLANT_ZONE,
+    interval: str | None = None,
+    *,
+    refresh: bool = True,
+    monitor: bool = False,
 ) -> StreamingQuery:
     """Store each batch of messages, quarantine what cannot be stored, and refresh the summaries.
 
     Cycles come out as if a refresh had run at the end of every second of `received_at`, so the
     interval decides only how fresh the tables are. What each refresh wrote is in `refresh_log`.
+
+    Turn `refresh` off to refresh on a schedule of your own. `monitor` also keeps `message_health`.
     """
     # Events that were loaded while no consumer ran are summarised before the first message. Those
     # of an interrupted batch are left to its replay.
     steps = warehouse.events.steps()
-    if steps and not is_stream_step(steps[-1]):
+    if refresh and steps and not is_stream_step(steps[-1]):
         refresh_summaries(warehouse)
 
     def consume(batch: DataFrame, step: Step) -> None:
         ingest_messages(warehouse, batch, zone, step)
-        refresh_summaries(warehouse, each_second=True)
-
-    return for_each_batch(messages, consume, _progress_dir(warehouse), interval)
-
-
-def start_ingest(
-    messages: DataFrame, warehouse: Warehouse, zone: str = PLANT_ZONE, interval: str | None = None
-) -> StreamingQuery:
-    """The consumer without its refresh, for plants that refresh on a schedule of their own."""
-
-    def store(batch: DataFrame, step: Step) -> None:
-        ingest_messages(warehouse, batch, zone, step)
-
-    return for_each_batch(messages, store, _progress_dir(warehouse), interval)
-
+        if monitor:
+            record_health(warehouse, step)
+        if refresh:
+            refresh_summaries(warehouse, each_second=True)
 
-def _progress_dir(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/_progress/messages"
+    return for_each_batch(messages, consume, f"{warehouse.root}/_progress/messages", interval)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lotflow.jobs.refresh import advance_cycles, refresh_durations, refresh_step, refresh_summaries
+from lotflow.jobs.refresh import Refresh, advance_cycles, refresh_summaries
 from lotflow.operators.frames import with_normalised
 from lotflow.operators.hourly import hourly_throughput, monthly_durations
 from lotflow.operators.increments import Increment
@@ -50,7 +50,7 @@ def keep_durations(events: DataFrame, warehouse: Warehouse, interval: str | None
     A stream-stream join would form every pair and cannot feed an aggregation without a watermark,
     so the events are stored and each batch adds its pairs to running totals.
     """
-    return _store_then(lambda step: refresh_durations(warehouse), events, warehouse, interval)
+    return _store_then(lambda step: Refresh(warehouse).durations(), events, warehouse, interval)
 
 
 def keep_monthly_durations(
@@ -58,12 +58,13 @@ def keep_monthly_durations(
 ) -> StreamingQuery:
     """`keep_durations`, and after each batch the mean of every month whose hours it revised."""
 
-    def refresh(step: Step) -> None:
-        refresh_durations(warehouse)
-        revised = with_normalised(warehouse.durations.written_by(refresh_step(warehouse)), "stage")
+    def refresh_months(step: Step) -> None:
+        refresh = Refresh(warehouse)
+        refresh.durations()
+        revised = with_normalised(warehouse.durations.written_by(refresh.step), "stage")
         monthly.upsert(monthly_durations(warehouse.durations.read()).join(revised, _MONTH_KEY, "left_semi"), step)
 
-    return _store_then(refresh, events, warehouse, interval)
+    return _store_then(refresh_months, events, warehouse, interval)
 
 
 def _store_then(

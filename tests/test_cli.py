@@ -1,8 +1,8 @@
 import pytest
 
 from lotflow.cli import main
-from lotflow.schemas import OUTBOUND_EVENT
-from tests.support import frame, tuples, write_dataset
+from lotflow.schemas import MESSAGE, OUTBOUND_EVENT
+from tests.support import body_of, event, frame, tuples, write_dataset
 from tests.worked_example import FIRST_DELIVERY, SECOND_DELIVERY, THROUGHPUT
 
 
@@ -45,6 +45,19 @@ def test_migrating_and_running_plans(spark, lotflow, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == THROUGHPUT
 
 
+@pytest.mark.parametrize(
+    ("display", "measure", "expected"),
+    [("lots", "sum(events)", 21), ("output", "sum(finishes)", 8 * 12), ("overdue", "count(*)", 4)],
+)
+def test_displays_follow_the_messages(spark, lotflow, tmp_path, display, measure, expected):
+    sent = [*FIRST_DELIVERY, *FIRST_DELIVERY, event("A", "CORTE", 2, "2025-04-05")]
+    messages = [row | {"message_id": number, "body": body_of(row)} for number, row in enumerate(sent)]
+    frame(spark, messages, MESSAGE).write.parquet(str(tmp_path / "queue"))
+    lotflow("watch", display, tmp_path / "display", tmp_path / "queue", "--format", "parquet")
+    lotflow("show", display, tmp_path / "display", "--output", tmp_path / "result")
+    assert spark.read.parquet(str(tmp_path / "result")).selectExpr(measure).first()[0] == expected
+
+
 def test_help_lists_the_plans(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])

@@ -8,7 +8,7 @@ import pytest
 
 from lotflow.jobs.ingest import ingest_messages, load_typed_events, replay_quarantine
 from lotflow.jobs.maintenance import backfill_month, compact_events, compact_warehouse
-from lotflow.jobs.refresh import append_cycles, merge_hourly, refresh_step, refresh_summaries
+from lotflow.jobs.refresh import Refresh, append_cycles, merge_hourly, refresh_summaries
 from lotflow.operators.cycles import lot_cycles
 from lotflow.operators.deduplication import new_events
 from lotflow.operators.hourly import hourly_throughput
@@ -93,7 +93,7 @@ def test_late_events_revise_hours_but_not_cycles(spark, warehouse, words):
     logged = [("cycles", 3, 0, 0, 3), ("durations", 3, 1, 2, 5), ("throughput", 3, 2, 1, 8)]
     assert tuples(report, *LOG_COLUMNS) == logged
 
-    rewritten = warehouse.durations.written_by(refresh_step(warehouse))
+    rewritten = warehouse.durations.written_by(Refresh(warehouse).step)
     assert set(tuples(rewritten, "event_date")) == {(date(2024, 12, 31),), (date(2025, 4, 1),)}
     versions = [table.version() for table in warehouse.tables().values()]
     refresh_summaries(warehouse)
@@ -141,7 +141,7 @@ def test_no_job_needs_the_folders_that_compaction_lists(warehouse):
 
 def test_merging_twice_changes_nothing_and_keeps_stored_spellings(spark, warehouse):
     stale = [event("a ", "picking ", 1, time, total_items=1, cycle_minutes=1) for time in ("08:00", "2024-01-01 08:00")]
-    warehouse.import_tables(throughput=frame(spark, stale, THROUGHPUT_COLUMNS), cycles=frame(spark, stale, CYCLE))
+    warehouse.import_summaries(throughput=frame(spark, stale, THROUGHPUT_COLUMNS), cycles=frame(spark, stale, CYCLE))
     events = frame(spark, FIRST_DELIVERY + SECOND_DELIVERY)
     for _ in range(2):
         merge_hourly(warehouse.throughput, hourly_throughput(events), "total_items")
@@ -153,7 +153,7 @@ def test_merging_twice_changes_nothing_and_keeps_stored_spellings(spark, warehou
 
 def test_a_backfill_writes_only_its_month(spark, warehouse):
     stale = [event("", "GONE", 1, time, total_items=1) for time in ("08:00", "2025-01-01 08:00")]
-    warehouse.import_tables(throughput=frame(spark, stale, THROUGHPUT_COLUMNS))
+    warehouse.import_summaries(throughput=frame(spark, stale, THROUGHPUT_COLUMNS))
     deliver(warehouse, FIRST_DELIVERY + SECOND_DELIVERY)
     for _ in range(2):
         backfill_month(warehouse, 2025, 4)

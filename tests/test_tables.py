@@ -80,6 +80,29 @@ def test_rows_appended_during_a_compaction_survive_it(table, rows):
     assert len(table.superseded_folders()) == 2
 
 
+def test_an_adopted_table_is_neither_copied_nor_ever_listed_for_removal(table, rows, tmp_path_factory):
+    old = str(tmp_path_factory.mktemp("old") / "table")
+    rows(a=1).write.partitionBy("key").parquet(old)
+    for _ in range(2):
+        table.adopt(old, Step("import"))
+    assert all(old in file for file in table.read().inputFiles())
+    table.append(rows(b=2))
+    table.compact()
+    assert tuples(table.read()) == [("a", 1), ("b", 2)]
+    assert all(folder.startswith(table.path) for folder in table.superseded_folders())
+
+
+def test_a_write_that_was_overtaken_by_another_job_is_not_published(spark, table, rows, monkeypatch):
+    def overtaken(new_rows, version):
+        Table(spark, table.path, COLUMNS).append(rows(other=1))
+        return new_rows
+
+    monkeypatch.setattr(table, "_as_stored", overtaken)
+    with pytest.raises(RuntimeError, match="another job"):
+        table.append(rows(a=1))
+    assert tuples(table.read()) == [("other", 1)]
+
+
 def test_the_last_write_of_a_key_wins(keyed, rows):
     keyed.upsert(rows(a=1, b=2, c=3))
     keyed.upsert(rows(b=20, d=4))
