@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotflow.jobs.concurrency import side_by_side
 from lotflow.operators.cycles import completed, is_complete, without_cycle
-from lotflow.operators.frames import cached, stacked
+from lotflow.operators.frames import cached, in_few_files, stacked
 from lotflow.operators.hourly import mean_pair_minutes
 from lotflow.operators.increments import Increment, accumulated, added_hour_totals, advanced_lots, earlier_scans
 from lotflow.operators.merges import upserts
@@ -149,8 +149,8 @@ def advance_cycles(warehouse: Warehouse, events: Increment, step: Step, each_sec
         events.holding(open_lots.read(narrow=of_these_lots)) as earlier,
         cached(without_cycle(advanced_lots(earlier, events.rows, each_second), finished)) as lots,
     ):
-        cycles.append(completed(lots), step)
-        open_lots.upsert(lots.withColumn(CHANGE, F.when(is_complete(), REMOVED)), step)
+        cycles.append(in_few_files(completed(lots)), step)
+        open_lots.upsert(in_few_files(lots).withColumn(CHANGE, F.when(is_complete(), REMOVED)), step)
 
 
 def _current_to(table: Table) -> int:

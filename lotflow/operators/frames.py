@@ -54,6 +54,11 @@ def on_all_cores(rows: DataFrame, unique_key: str, row_count: int) -> DataFrame:
     return rows.repartition(cores, unique_key) if row_count // cores in _ROWS_PER_CORE_WORTH_SPREADING else rows
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Size partitions for writing. A cached frame keeps all its shuffle partitions, however empty."""
+    return rows.hint("rebalance")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a block. Lineage stays, so lost blocks are recomputed."""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.functions.text import normalised
-from lotflow.operators.frames import stacked
 from lotflow.schemas import CALENDAR, CHANGE, CHANGED, CONFIRMED, HOUR_KEY, INSERTED, REMOVED
 
 
@@ -32,5 +31,5 @@ def upserts(stored: DataFrame, fresh: DataFrame, amount: str) -> DataFrame:
 
 def replacements(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The changes that turn `stored` into exactly `fresh`, removing the hours that it lacks."""
-    unsupported = stored.join(fresh, list(HOUR_KEY), "left_anti")
-    return stacked([fresh, unsupported.withColumn(CHANGE, F.lit(REMOVED))])
+    hours = stored.select(*HOUR_KEY).join(fresh.withColumn(CHANGE, F.lit(CHANGED)), list(HOUR_KEY), "full")
+    return hours.fillna(REMOVED, [CHANGE])

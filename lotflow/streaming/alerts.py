@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotflow.functions.clock import minutes
 from lotflow.functions.events import is_finish, is_start, is_start_or_finish
-from lotflow.operators.frames import cached, stacked, with_normalised
+from lotflow.operators.frames import cached, in_few_files, stacked, with_normalised
 from lotflow.operators.increments import Increment
 from lotflow.operators.pairs import LOT_STAGE, stage_histories
 from lotflow.operators.windows import least
@@ -55,11 +55,11 @@ class OverdueStarts:
             cached(_judged(scans, now)) as starts,
         ):
             known_as, answered, overdue = F.col("known_as"), F.col("cleared_at").isNotNull(), F.col("overdue")
-            self.alerts.upsert(starts.where(overdue & ((known_as != "alerted") | answered)), step)
+            self.alerts.upsert(in_few_files(starts.where(overdue & ((known_as != "alerted") | answered))), step)
 
             settled = answered | overdue
             moves = starts.where(F.when(settled, known_as == "waiting").otherwise(known_as == "new"))
-            self._waiting.upsert(moves.withColumn(CHANGE, F.when(settled, REMOVED)), step)
+            self._waiting.upsert(in_few_files(moves).withColumn(CHANGE, F.when(settled, REMOVED)), step)
 
             # Any past arrival time will do here: it is in time for every start still to come.
             latest = [F.max(name).alias(name) for name in ("event_ts", "received_at")]
