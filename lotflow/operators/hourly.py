@@ -27,8 +27,11 @@ def hourly_duration(events: DataFrame) -> DataFrame:
 
 
 def mean_pair_minutes() -> Column:
-    """The truncated mean of a row with `pairs` and `pair_minutes`; null without pairs."""
-    return quotient(F.col("pair_minutes"), F.nullifzero("pairs")).cast("int")
+    """The truncated mean of a row with `pairs` and `pair_minutes`.
+
+    It is null without pairs, and where a mistyped year makes it too large for its column.
+    """
+    return quotient(F.col("pair_minutes"), F.nullifzero("pairs")).try_cast("int")
 
 
 def in_month(year: int, month: int) -> Column:

@@ -10,6 +10,7 @@ from lotflow.functions.text import normalised
 from lotflow.functions.wire_json import is_one_object
 from lotflow.operators.deduplication import ARRIVAL_ORDER
 from lotflow.operators.frames import stacked, with_column_once, with_normalised
+from lotflow.operators.increments import Increment
 from lotflow.operators.pairs import LOT_STAGE, stage_histories
 from lotflow.operators.percentiles import histogram, percentile, row_count
 from lotflow.operators.windows import greatest, least, ordered_groups, tally
@@ -42,12 +43,13 @@ def mislabelled_positions(events: DataFrame, first: str = FIRST_STAGE, last: str
 def repeated_ids(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """Per id that arrived again: its repeats, and how many differ from the event that won.
 
-    `delivered` holds valid decoded messages and is read twice. Equal copies are counted together
-    before they are compared, so a message that is redelivered endlessly stays one row.
+    `delivered` holds valid decoded messages and is read several times. Equal copies are counted
+    together before they are compared, so a message that is redelivered endlessly stays one row.
     """
     content = [name for name in EVENT.names if name != "event_id"]
     messages = with_normalised(delivered, "event_id").withColumn("is_message", F.lit(True))
-    known = with_normalised(stored, "event_id").join(messages.select("event_id").distinct(), "event_id", "left_semi")
+    related = with_normalised(Increment.of(delivered).narrow(stored, "event_id"), "event_id")
+    known = related.join(messages.select("event_id").distinct(), "event_id", "left_semi")
     versions = (
         stacked([messages, known.withColumn("is_message", F.lit(False))])
         .groupBy("event_id", *content)

@@ -8,7 +8,7 @@ from lotflow.functions.clock import minutes, minutes_between
 from lotflow.functions.events import closes_cycle, is_finish, opens_cycle
 from lotflow.operators.cycles import cycle_evidence, with_seen_in_time
 from lotflow.operators.frames import with_normalised
-from lotflow.operators.hourly import hourly_duration, hourly_throughput, mean_pair_minutes
+from lotflow.operators.hourly import hourly_duration, hourly_throughput
 from lotflow.operators.listings import hourly_listing
 from lotflow.operators.pairs import pair_totals, scans
 from lotflow.schemas import HOUR_KEY
@@ -30,7 +30,7 @@ def late_event_revisions(events: DataFrame, allowed_minutes: int = 60) -> DataFr
         F.lit("durations").alias("summary"),
         *HOUR_KEY,
         quotient(F.col("pair_minutes") - F.col("marked_pair_minutes"), punctual_pairs).alias("punctual_value"),
-        mean_pair_minutes().alias("final_value"),
+        quotient(F.col("pair_minutes"), F.col("pairs")).alias("final_value"),
     )
     return throughput.unionByName(durations).where(~F.col("punctual_value").eqNullSafe(F.col("final_value")))
 

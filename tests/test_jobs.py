@@ -112,6 +112,15 @@ def test_a_failed_refresh_is_made_up_for_by_the_next(warehouse, monkeypatch, fai
     assert tuples(report, "inserted_rows", "total_rows") == [(3, 3), (5, 5), (8, 8)]
 
 
+def test_a_span_too_long_for_its_column_does_not_block_the_refresh(warehouse):
+    first, last = "1753-01-01 00:00", "9999-12-31 23:59"
+    deliver(warehouse, [event("A", "PICKING", 0, first), event("A", "PICKING", 1, last, stage_position=2)])
+    refresh_summaries(warehouse)
+    assert tuples(warehouse.cycles.read(), "cycle_start", "cycle_end", "cycle_minutes") == [(at(first), at(last), None)]
+    assert tuples(warehouse.durations.read(), "event_year", "avg_minutes") == [(1753, None)]
+    assert tuples(warehouse.throughput.read(), "event_year", "total_items") == [(9999, 10)]
+
+
 def test_compaction_between_refreshes_counts_nothing_twice(spark, warehouse):
     with setting(spark, MAX_UNMERGED_WRITES.key, 1):
         deliver(warehouse, FIRST_DELIVERY)
