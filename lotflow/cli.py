@@ -1,8 +1,9 @@
 """The command line: `python -m lotflow COMMAND`, or `lotflow/__main__.py` under `spark-submit`."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from lotflow.operators.hourly import monthly_duration
 from lotflow.operators.listings import timeline
 from lotflow.plans import all_plans
 from lotflow.schemas import FIRST_STAGE, LAST_STAGE, OUTBOUND_EVENT, PLANT_ZONE
+from lotflow.sources.files import names_in
 from lotflow.sources.messages import FORMATS, open_messages
 from lotflow.sources.tables import Step, Table
 from lotflow.sources.warehouse import Warehouse
@@ -57,7 +59,7 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 def _show(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show a live display's table."""
-    return display_table(spark, options.display, options.folder).read()
+    return display_table(spark, options.display, _existing(spark, options.folder)).read()
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -84,40 +86,40 @@ def _migrate(spark: SparkSession, options: Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Take new events into the three summaries and show the rows written."""
-    return refresh_summaries(Warehouse(spark, options.warehouse))
+    return refresh_summaries(_existing_warehouse(spark, options))
 
 
 def _replay(spark: SparkSession, options: Namespace) -> None:
     """Repair quarantined messages and store those that become valid."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _existing_warehouse(spark, options)
     recovered = warehouse.events.written_by(ingest.replay_quarantine(warehouse, options.zone))
     print(f"recovered {recovered.count()} events")
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Recompute one month of both hourly tables from the events."""
-    maintenance.backfill_month(Warehouse(spark, options.warehouse), options.year, options.month)
+    maintenance.backfill_month(_existing_warehouse(spark, options), options.year, options.month)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the small files of the tables that only grow, and list the folders they supersede."""
-    print(*maintenance.compact_warehouse(Warehouse(spark, options.warehouse)), sep="\n")
+    """Merge the small files of the tables that only grow, and list the paths they supersede."""
+    print(*maintenance.compact_warehouse(_existing_warehouse(spark, options)), sep="\n")
 
 
 def _timeline(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the events in order of lot, time and stage."""
-    return timeline(Warehouse(spark, options.warehouse).events.read())
+    return timeline(_existing_warehouse(spark, options).events.read())
 
 
 def _monthly(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show one stage's mean duration in one month."""
-    durations = Warehouse(spark, options.warehouse).durations.read()
+    durations = _existing_warehouse(spark, options).durations.read()
     return monthly_duration(durations, options.stage, options.year, options.month)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run Spark SQL over events, rejects, cycles, throughput, durations and refresh_log."""
-    Warehouse(spark, options.warehouse).register_views()
+    _existing_warehouse(spark, options).register_views()
     return spark.sql(options.statement)
 
 
@@ -126,6 +128,23 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     return options.plan(spark, options.data_dir)
 
 
+def _existing(spark: SparkSession, folder: str) -> str:
+    """Missing tables read as empty, so a mistyped folder would otherwise look like an idle plant."""
+    if not names_in(spark, folder):
+        raise SystemExit(f"lotflow: there are no tables at {folder}")
+    return folder
+
+
+def _existing_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, _existing(spark, options.warehouse))
+
+
+def _zone(name: str) -> str:
+    if name not in available_timezones():
+        raise ArgumentTypeError(f"unknown time zone {name!r}")
+    return name
+
+
 def _print_outcome(step: Step, events: Table, rejects: Table) -> None:
     print(f"stored {events.written_by(step).count()} events, quarantined {rejects.written_by(step).count()}")
 
@@ -141,8 +160,8 @@ _ARGUMENTS = {
     "stage": {},
     "year": {"type": int},
     "month": {"type": int},
-    "--format": {"choices": FORMATS, "default": "lines", "help": "layout of the message files (default: %(default)s)"},
-    "--zone": {"default": PLANT_ZONE, "help": "the plant's time zone (default: %(default)s)"},
+    "--format": {"choices": FORMATS, "help": "layout of the message files (default: by their names)"},
+    "--zone": {"type": _zone, "default": PLANT_ZONE, "help": "the plant's time zone (default: %(default)s)"},
     "--interval": {"help": "keep running and refresh this often, e.g. '1 minute'; otherwise catch up and end"},
     "--monitor": {"action": "store_true", "help": "also count outcomes per hour in message_health"},
     "--first-stage": {"default": FIRST_STAGE, "help": "the stage that opens a cycle (default: %(default)s)"},

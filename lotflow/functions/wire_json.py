@@ -91,8 +91,8 @@ def _is_ordinary(body: Column) -> Column:
     return body.rlike(rf"\A{_SPACE}{_ORDINARY}{_SPACE}\z")
 
 
-def _inspect(body: Column, judge: Callable[[Column], Column]) -> Column:
-    """Apply `judge` to a struct of three readings of the body, each computed once.
+def _inspect(body: Column, conclude: Callable[[Column], Column]) -> Column:
+    """Apply `conclude` to a struct of three readings of the body, each computed once.
 
     `variants` holds the same members as `values`, but with their JSON types. `outline` is the array
     `[seal, body, seal]`, in which only a single, complete JSON value leaves both seals in place. The
@@ -108,7 +108,7 @@ def _inspect(body: Column, judge: Callable[[Column], Column]) -> Column:
         F.from_json(document, schema(items=items, failed=TEXT), _STRICT).alias("outline"),
         seal.alias("seal"),
     )
-    return F.transform(F.array(readings), judge)[0]
+    return F.transform(F.array(readings), conclude)[0]
 
 
 def _is_sealed(parsed: Column) -> Column:

@@ -35,7 +35,7 @@ def compact_events(events: Table) -> None:
 def compact_warehouse(warehouse: Warehouse) -> list[str]:
     """Compact the tables that grow by appends; keyed tables do so by themselves.
 
-    Returns the folders that no job needs any more, for a retention policy to remove once running
+    Returns the paths that no job needs any more, for a retention policy to remove once running
     readers have ended. While a refresh is outstanding it may need any of them, and none is returned.
     """
     is_current = Refresh(warehouse).is_done()
@@ -43,4 +43,4 @@ def compact_warehouse(warehouse: Warehouse) -> list[str]:
     for table in (warehouse.rejects, warehouse.typed_rejects, warehouse.cycles, warehouse.refresh_log):
         table.compact()
     tables = warehouse.tables().values() if is_current else []
-    return [folder for table in tables for folder in table.superseded_folders()]
+    return [path for table in tables for path in table.superseded_paths()]

@@ -1,7 +1,7 @@
 """Where raw messages come from and go to.
 
 A frame of messages has `received_at` and `body`, and a `message_id` if its source numbers
-deliveries. Ingest numbers the others itself.
+deliveries; it must be unique within a load. Ingest numbers the others itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +10,23 @@ from pyspark.sql import functions as F
 from lotflow.functions.clock import wall_clock
 from lotflow.operators.decoding import with_text_body
 from lotflow.schemas import MESSAGE, PLANT_ZONE
+from lotflow.sources.files import names_in
 
 FORMATS = ("parquet", "lines")
 
 
 def open_messages(
-    spark: SparkSession, path: str, file_format: str = "parquet", zone: str = PLANT_ZONE, stream: bool = False
+    spark: SparkSession, path: str, file_format: str | None = None, zone: str = PLANT_ZONE, stream: bool = False
 ) -> DataFrame:
     """Read a folder of messages, as it is or as a stream of the files that appear in it.
 
     `parquet` files hold the three message columns. `lines` files hold one UTF-8 body per line, and
-    count as received when the file was last changed.
+    count as received when the file was last changed. By default, a `.parquet` suffix on the path
+    or on a file in it decides.
     """
+    if file_format is None:
+        names = [path.rstrip("/"), *names_in(spark, path)]
+        file_format = "parquet" if any(name.endswith(".parquet") for name in names) else "lines"
     reader = spark.readStream if stream else spark.read
     if file_format == "parquet":
         return reader.schema(MESSAGE).parquet(path)

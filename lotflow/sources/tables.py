@@ -27,7 +27,7 @@ _FLAT, _PARTITIONED, _LINK = "flat", "partitioned", "link"
 
 
 class Step(NamedTuple):
-    """Names a piece of work, such as one batch of one stream. A table takes each step once."""
+    """Names a piece of work, such as one batch of one stream. A table takes a job's steps once, in order."""
 
     job: str
     number: int = 0
@@ -76,7 +76,7 @@ class Table:
         return [commit.step for commit in self._commits() if commit.step.job]
 
     def has(self, step: Step | None) -> bool:
-        return step is not None and step in self.steps()
+        return step is not None and any(job == step.job and number >= step.number for job, number in self.steps())
 
     def version_before(self, step: Step | None) -> int:
         """The version that `step` found or will find, so a repeated step sees the same input."""
@@ -130,10 +130,17 @@ class Table:
         version = self.version()
         self.rewrite(self.read(version), version, partition_by, verify=True)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that only reads of older versions need, for a retention policy to act on."""
-        live = self._live(None)
-        return [self._folder(commit) for commit in self._commits() if commit not in live]
+    def superseded_paths(self) -> list[str]:
+        """What a retention policy may remove: the folders and markers of older versions, and dead writes.
+
+        Each job's last marker stays, so that its steps are still known to be taken.
+        """
+        # Read in this order, a write that lands meanwhile is never mistaken for an old one.
+        current, commits, live = f"{self.version():010d}", self._commits(), self._live(None)
+        last_of_each_job = {commit.step.job: commit for commit in commits}.values()
+        markers = {f"_commits/{commit.marker}" for commit in set(commits) - {*live, *last_of_each_job}}
+        folders = {name for name in names_in(self.spark, self.path) if name[0].isdigit() and name < current}
+        return [f"{self.path}/{name}" for name in sorted(markers | (folders - {commit.folder for commit in live}))]
 
     def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
         return conformed(rows, self._file_columns)

@@ -15,7 +15,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self.root = root = root.rstrip("/")
 
         self.events = Table(spark, f"{root}/events", schemas.STORED_EVENT)
         self.rejects = Table(spark, f"{root}/rejects", schemas.REJECTED_MESSAGE)
@@ -26,8 +26,9 @@ class Warehouse:
         self.refresh_log = Table(spark, f"{root}/refresh_log", schemas.REFRESH_ENTRY)
         self.message_health = KeyedTable(spark, f"{root}/message_health", schemas.MESSAGE_HEALTH, schemas.HEALTH_KEY)
 
-        # Working state, which lets a refresh start from the new events instead of from all of them.
+        # Messages that came without numbers, under the numbers that ingest gave them.
         self.landed = Table(spark, f"{root}/landed", schemas.MESSAGE)
+        # Working state, which lets a refresh start from the new events instead of from all of them.
         self.open_lots = KeyedTable(spark, f"{root}/open_lots", schemas.LOT_PROGRESS, ["lot_id"])
         self.hour_totals = KeyedTable(spark, f"{root}/hour_totals", schemas.HOUR_TOTALS, HOUR_KEY)
 

@@ -52,7 +52,7 @@ class OverdueStarts:
 
         with (
             new.holding(stacked([new.rows, *self._remembered(new, step)])) as scans,
-            cached(_judged(scans, now)) as starts,
+            cached(_with_answers(scans, now)) as starts,
         ):
             known_as, answered, overdue = F.col("known_as"), F.col("cleared_at").isNotNull(), F.col("overdue")
             self.alerts.upsert(in_few_files(starts.where(overdue & ((known_as != "alerted") | answered))), step)
@@ -82,7 +82,7 @@ class OverdueStarts:
         ]
 
 
-def _judged(scans: DataFrame, now: Column) -> DataFrame:
+def _with_answers(scans: DataFrame, now: Column) -> DataFrame:
     """The starts, with the arrival of their first answer and whether they are overdue at `now`."""
     answers = stage_histories(scans).after(cleared_at=least(F.when(is_finish(), F.col("received_at"))))
     starts = answers.rows.where(is_start()).withColumnRenamed("event_ts", "start_ts")

@@ -53,11 +53,19 @@ def test_displays_follow_the_messages(spark, lotflow, tmp_path, display, measure
     sent = [*FIRST_DELIVERY, *FIRST_DELIVERY, event("A", "CORTE", 2, "2025-04-05")]
     messages = [row | {"message_id": number, "body": body_of(row)} for number, row in enumerate(sent)]
     frame(spark, messages, MESSAGE).write.parquet(str(tmp_path / "queue"))
-    lotflow("watch", display, tmp_path / "display", tmp_path / "queue", "--format", "parquet")
+    lotflow("watch", display, tmp_path / "display", tmp_path / "queue")
     lotflow("show", display, tmp_path / "display", "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).selectExpr(measure).first()[0] == expected
 
 
+def test_mistakes_are_refused_before_anything_is_written(lotflow, tmp_path):
+    with pytest.raises(SystemExit, match="no tables"):
+        lotflow("refresh", tmp_path / "mistyped")
+    with pytest.raises(SystemExit):
+        lotflow("ingest", tmp_path / "plant", tmp_path, "--zone", "Mars/Base")
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_help_lists_the_plans(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])

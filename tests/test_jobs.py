@@ -135,14 +135,14 @@ def test_compaction_between_refreshes_counts_nothing_twice(spark, warehouse):
     assert folders == sorted({f"event_date={row['event_date']}" for row in FIRST_DELIVERY})
 
 
-def test_no_job_needs_the_folders_that_compaction_lists(warehouse):
+def test_no_job_needs_the_paths_that_compaction_lists(warehouse):
     deliver(warehouse, FIRST_DELIVERY)
     assert compact_warehouse(warehouse) == []
     refresh_summaries(warehouse)
     superseded = compact_warehouse(warehouse)
     assert superseded
-    for folder in superseded:
-        shutil.rmtree(folder)
+    for path in map(Path, superseded):
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
     deliver(warehouse, SECOND_DELIVERY)
     refresh_summaries(warehouse)
     assert_final_summaries(warehouse)

@@ -27,6 +27,10 @@ def keyed(spark, tmp_path) -> KeyedTable:
     return KeyedTable(spark, str(tmp_path), COLUMNS, ["key"])
 
 
+def superseded_folders(table: Table) -> list[str]:
+    return [path for path in table.superseded_paths() if Path(path).is_dir()]
+
+
 def test_a_missing_table_is_empty(table):
     assert (table.version(), table.read().columns, tuples(table.read())) == (0, ["key", "value"], [])
 
@@ -41,6 +45,18 @@ def test_a_step_is_taken_once(table, rows):
     assert tuples(table.read(table.version_before(step))) == [("a", 1)]
 
 
+def test_steps_stay_taken_after_their_markers_are_removed(table, rows):
+    for number in range(3):
+        table.append(rows(a=number), Step("stream", number))
+    table.compact()
+    markers = [Path(path) for path in table.superseded_paths() if Path(path).is_file()]
+    assert len(markers) == 2
+    for marker in markers:
+        marker.unlink()
+    table.append(rows(a=0), Step("stream", 0))
+    assert (table.version(), tuples(table.read())) == (4, [("a", 0), ("a", 1), ("a", 2)])
+
+
 def test_a_write_that_lacks_a_column_is_refused(table, rows):
     with pytest.raises(ValueError, match="value"):
         table.append(rows(a=1).drop("value"))
@@ -59,6 +75,8 @@ def test_files_of_an_interrupted_write_are_never_read(table, rows, monkeypatch):
     assert tuples(table.read()) == [("a", 1)]
     table.append(rows(b=2), Step("load"))
     assert tuples(table.read()) == [("a", 1), ("b", 2)]
+    table.compact()
+    assert len(superseded_folders(table)) == 4
 
 
 def test_a_rewrite_that_does_not_verify_is_not_published(table, rows):
@@ -77,7 +95,7 @@ def test_rows_appended_during_a_compaction_survive_it(table, rows):
     table.rewrite(snapshot, covers=2, partition_by=["key"])
     assert tuples(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
     assert tuples(table.appended(after=1, through=table.version())) == [("b", 2), ("c", 3)]
-    assert len(table.superseded_folders()) == 2
+    assert len(superseded_folders(table)) == 2
 
 
 def test_an_adopted_table_is_neither_copied_nor_ever_listed_for_removal(table, rows, tmp_path_factory):
@@ -89,7 +107,7 @@ def test_an_adopted_table_is_neither_copied_nor_ever_listed_for_removal(table, r
     table.append(rows(b=2))
     table.compact()
     assert tuples(table.read()) == [("a", 1), ("b", 2)]
-    assert all(folder.startswith(table.path) for folder in table.superseded_folders())
+    assert all(path.startswith(table.path) for path in table.superseded_paths())
 
 
 def test_a_write_that_was_overtaken_by_another_job_is_not_published(spark, table, rows, monkeypatch):
