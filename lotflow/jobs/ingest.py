@@ -92,5 +92,8 @@ def _numbered(warehouse: Warehouse, messages: DataFrame, step: Step) -> DataFram
 
 def _store_new(warehouse: Warehouse, candidates: Increment, step: Step) -> None:
     with candidates.holding(candidates.rows) as rows:
+        if candidates.is_small:
+            # Fills the cache before the key filter and the write both start to compute it.
+            rows.count()
         stored = candidates.narrow(warehouse.events.read().select("event_id"), "event_id")
         warehouse.events.append(new_events(rows, stored), step)

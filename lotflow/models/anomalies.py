@@ -24,6 +24,7 @@ TRAITS = (
     "total_time",
     "longest_gap",
     "rarest_move",
+    "rarest_posting",
 )
 # Added to every variance, so that a trait which normal lots never show still has a finite scale.
 _VARIANCE_FLOOR = 0.01
@@ -44,16 +45,15 @@ def lot_traits(events: DataFrame) -> DataFrame:
         "item_count",
         F.zeroifnull(minutes_between("previous.event_ts", "event_ts")).alias("gap"),
         F.xxhash64("previous.stage", "previous.status", "stage", "status").alias("move"),
+        F.xxhash64("operator_id", "stage").alias("posting"),
     )
-    steps = materialised(linked, "lot-steps")
-    # A move is as surprising as it is rare among all the ways of arriving at its stage and status.
-    arrivals = F.sum("count").over(Window.partitionBy("stage", "status"))
-    moves = steps.groupBy("stage", "status", "move").count()
-    rarity = moves.select("move", F.log(arrivals / F.col("count")).alias("rarity"))
+    rated = steps = materialised(linked, "lot-steps")
+    # A move is rare among the ways of arriving at its stage; a posting among its operator's stages.
+    for name, among in {"move": ["stage", "status"], "posting": ["operator_id"]}.items():
+        rated = with_lookup(rated, _rarities(steps, name, among), name, spread_by="event_hash")
 
     stages = (
-        with_lookup(steps, materialised(rarity, "move-rarity"), "move", spread_by="event_hash")
-        .groupBy(*LOT_STAGE)
+        rated.groupBy(*LOT_STAGE)
         .agg(
             F.count("*").alias("events"),
             F.count_if(is_start()).alias("starts"),
@@ -64,7 +64,8 @@ def lot_traits(events: DataFrame) -> DataFrame:
             F.max("item_count").cast("long").alias("most_items"),
             F.sum("gap").alias("time"),
             F.max("gap").alias("gap"),
-            F.max("rarity").alias("rarity"),
+            F.max("move_rarity").alias("move_rarity"),
+            F.max("posting_rarity").alias("posting_rarity"),
         )
     )
     amounts = {
@@ -81,7 +82,8 @@ def lot_traits(events: DataFrame) -> DataFrame:
     return stages.groupBy("lot_id").agg(
         F.sum("events").alias("events"),
         *(F.log1p(amount).alias(name) for name, amount in amounts.items()),
-        F.max("rarity").alias("rarest_move"),
+        F.max("move_rarity").alias("rarest_move"),
+        F.max("posting_rarity").alias("rarest_posting"),
     )
 
 
@@ -99,6 +101,12 @@ def unusual_lots(events: DataFrame) -> DataFrame:
     return numbered(materialised(ranking, "lot-scores"), ["usualness", "lot_id"], "place").drop("usualness")
 
 
+def _rarities(steps: DataFrame, name: str, among: list[str]) -> DataFrame:
+    """Per value of a column: minus the logarithm of its share of the events with the same `among`."""
+    rarity = F.log(F.sum("count").over(Window.partitionBy(*among)) / F.col("count"))
+    return materialised(steps.groupBy(*among, name).count().select(name, rarity.alias(f"{name}_rarity")), "rarities")
+
+
 def _scored(lots: DataFrame, normal: DataFrame) -> DataFrame:
     mean, covariance = _moments(normal)
     variances, axes = np.linalg.eigh(covariance + _VARIANCE_FLOOR * np.identity(len(TRAITS)))

@@ -249,15 +249,19 @@ def test_planted_oddities_rank_first_with_their_reason(spark):
     def lot(lot_id: str, size: int) -> list[dict]:
         stages = enumerate(["PICKING", "CORTE", "FATURAMENTO"])
         start, length = at("08:00"), timedelta(minutes=size + 2)
-        return [row for n, stage in stages for row in visit(lot_id, stage, start + n * length, size, item_count=size)]
+        rows = [row for n, stage in stages for row in visit(lot_id, stage, start + n * length, size, item_count=size)]
+        return [row | {"operator_id": row["stage"]} for row in rows]
 
     shrunk, stalled = lot("SHRUNK", 40), lot("STALLED", 40)
     shrunk[-1]["item_count"] = 4
     stalled[-1]["event_ts"] += timedelta(days=9)
+    stand_in = lot("STAND-IN", 40)
+    stand_in[0]["operator_id"] = stand_in[1]["operator_id"] = "CORTE"
     normal = [row for number in range(100) for row in lot(str(number), 20 + number % 40)]
-    ranked = dicts(unusual_lots(frame(spark, normal + shrunk + stalled)))
+    ranked = dicts(unusual_lots(frame(spark, normal + shrunk + stalled + stand_in)))
 
-    assert [row["place"] for row in ranked] == list(range(1, 103))
-    reasons = {row["lot_id"]: row["main_reason"] for row in ranked[:2]}
+    assert [row["place"] for row in ranked] == list(range(1, 104))
+    reasons = {row["lot_id"]: row["main_reason"] for row in ranked[:3]}
+    assert reasons["STAND-IN"] == "rarest_posting"
     assert reasons["SHRUNK"] == "count_spread" and reasons["STALLED"] in ("longest_gap", "total_time")
-    assert ranked[1]["score"] > 5 * ranked[2]["score"]
+    assert ranked[2]["score"] > 5 * ranked[3]["score"]
