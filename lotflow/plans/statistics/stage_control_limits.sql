@@ -1,15 +1,19 @@
 -- Each pass keeps the visits within the previous pass's limits; it ends when their number stays the same.
+-- Both sides of the test are multiplied out, so that a visit right on a limit is compared exactly.
 WITH RECURSIVE $events, $visits,
+lengths AS (SELECT stage, visit_minutes::HUGEINT AS m FROM visits),
 passes AS (
-    SELECT stage, count(*) AS visit_count, count(*) AS kept_visits, avg(visit_minutes) AS mean_minutes,
-           stddev_pop(visit_minutes) AS stddev_minutes, min(visit_minutes) AS shortest, max(visit_minutes) AS longest
-    FROM visits GROUP BY stage
+    SELECT stage, count(*) AS visit_count, count(*) AS kept, sum(m) AS total, sum(m * m) AS squares,
+           min(m) AS shortest, max(m) AS longest
+    FROM lengths GROUP BY stage
     UNION ALL
-    SELECT p.stage, p.visit_count, count(*), avg(visit_minutes), stddev_pop(visit_minutes), min(visit_minutes), max(visit_minutes)
-    FROM passes p JOIN visits v ON v.stage = p.stage
-    WHERE visit_minutes BETWEEN shortest AND longest AND abs(visit_minutes - mean_minutes) <= 3 * stddev_minutes + 1e-9
-    GROUP BY p.stage, p.visit_count, p.kept_visits HAVING count(*) < p.kept_visits
+    SELECT p.stage, visit_count, count(*), sum(m), sum(m * m), min(m), max(m)
+    FROM passes p JOIN lengths l ON l.stage = p.stage
+    WHERE m BETWEEN shortest AND longest
+      AND (kept * m - total) * (kept * m - total) <= 9 * (kept * squares - total * total)
+    GROUP BY p.stage, visit_count, kept HAVING count(*) < kept
 )
-SELECT stage, visit_count AS visits, kept_visits, mean_minutes, stddev_minutes,
+SELECT stage, visit_count AS visits, kept AS kept_visits, total / kept AS mean_minutes,
+       sqrt(kept * squares - total * total) / kept AS stddev_minutes,
        greatest(mean_minutes - 3 * stddev_minutes, 0) AS lower_limit, mean_minutes + 3 * stddev_minutes AS upper_limit
-FROM passes QUALIFY row_number() OVER (PARTITION BY stage ORDER BY kept_visits) = 1
+FROM passes QUALIFY row_number() OVER (PARTITION BY stage ORDER BY kept) = 1

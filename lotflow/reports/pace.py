@@ -1,5 +1,7 @@
 """How long visits take: bottlenecks, standard times and changes of pace."""
 
+import math
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,7 +74,7 @@ def control_limits(events: DataFrame, deviations: int = 3) -> DataFrame:
             inside = (size * minutes - total) ** 2 <= deviations**2 * spread
             if inside.all():
                 stage, all_visits = counts["stage"][0], counts["count"].sum()
-                return pd.DataFrame([(stage, all_visits, size, total / size, spread**0.5 / size)])
+                return pd.DataFrame([(stage, all_visits, size, total / size, math.sqrt(spread) / size)])
             minutes, weights = minutes[inside], weights[inside]
 
     columns = "stage string, visits long, kept_visits long, mean_minutes double, stddev_minutes double"

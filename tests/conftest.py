@@ -13,6 +13,7 @@ from tests.support import setting, write_dataset
 @pytest.fixture(scope="session")
 def spark():
     # The session's zone has daylight saving and is not the plant's, so any reliance on it shows.
+    # The last two settings only shorten the thousands of tiny jobs.
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

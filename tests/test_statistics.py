@@ -17,6 +17,12 @@ from tests.by_hand import grouped
 from tests.support import assert_same_rows, at, dicts, event, frame, read_rows, tuples, write_dataset
 
 CUTOFF = datetime(2025, 4, 1)
+PREDICTIONS = [
+    plans.predict_visit_minutes,
+    plans.predict_cycle_minutes,
+    plans.predict_lot_rework,
+    plans.forecast_daily_throughput,
+]
 
 
 @pytest.fixture(scope="module")
@@ -205,15 +211,20 @@ def test_the_forecast_beats_the_recent_mean(spark, plant_dir, plant):
     assert error <= 0.8 * sum(abs(actual - recent_mean(stage)) for stage, _, actual, _ in result)
 
 
-@pytest.mark.parametrize(
-    "plan",
-    [
-        plans.predict_visit_minutes,
-        plans.predict_cycle_minutes,
-        plans.predict_lot_rework,
-        plans.forecast_daily_throughput,
-    ],
-)
+@pytest.mark.parametrize("plan", PREDICTIONS)
+def test_predictions_do_not_depend_on_how_the_work_turned_out(spark, data_root, tmp_path, plan):
+    data_dir = str(data_root / "sf0.01")
+    events = read_rows(data_dir, "stage_events")
+    for row in events:
+        if row["status"] == 1 and row["event_date"] > CUTOFF.date():
+            row |= {"event_ts": row["event_ts"] + timedelta(hours=3), "item_count": 500, "operator_id": "other"}
+    altered_dir = write_dataset(tmp_path, stage_events=events, route_steps=read_rows(data_dir, "route_steps"))
+
+    real, altered = ({row[:-2]: row[-2:] for row in tuples(plan(spark, folder))} for folder in (data_dir, altered_dir))
+    assert [altered[key][1] for key in real] == pytest.approx([predicted for _, predicted in real.values()])
+
+
+@pytest.mark.parametrize("plan", PREDICTIONS)
 @pytest.mark.parametrize("training_lots", [0, 1])
 def test_predictions_stay_finite_with_next_to_nothing_to_learn_from(spark, tmp_path, plan, training_lots):
     def lot(lot_id: str, day: str, **changes) -> list[dict]:
