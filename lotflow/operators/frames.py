@@ -36,7 +36,7 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that will be filtered on.
+    """Add a costly column that will be filtered or joined on.
 
     Spark pushes a filter down with its own copy of every expression it mentions, so a test on twelve
     parsed fields would parse each message twelve more times. Filters do not cross a generator.

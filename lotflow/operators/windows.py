@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotflow.operators.frames import stacked
+from lotflow.operators.frames import stacked, with_column_once
 from lotflow.settings import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
 
 MAX_SLICES = 65_536
@@ -246,7 +246,8 @@ def _split(rows: DataFrame, keys: Sequence[str], position: Column, cuts: pa.Tabl
     lookup = rows.sparkSession.createDataFrame(labelled, types)
     longest = max(len(points) for points in cuts[_CUTS])
     sliced = _with_slice(rows.join(F.broadcast(lookup), list(keys), "left"), position, longest)
-    return sliced.withColumn(_SLICE, F.zeroifnull(_GROUP) * (longest + 1) + F.col(_SLICE))
+    # The optimizer expands a join key back to its sources, which would triple with every bisection step.
+    return with_column_once(sliced, _SLICE, F.zeroifnull(_GROUP) * (longest + 1) + F.col(_SLICE))
 
 
 def _with_slice(rows: DataFrame, position: Column, longest: int) -> DataFrame:

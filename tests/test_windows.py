@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,16 @@ def test_no_window_holds_much_of_a_group_with_a_third_of_all_rows(spark, distinc
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 50_000
 
 
+def test_planning_stays_quick_with_as_many_slices_as_a_large_cluster_uses(spark, tiny_slices):
+    rows = spark.range(700_000).withColumn("key", F.floor(F.col("id") / 690_000))
+    with setting(spark, "spark.sql.shuffle.partitions", 4096):
+        counted = ordered_groups(rows, ["key"], ["id"]).before(earlier=tally(F.lit(True)))
+        chained = counted.through(running=total(F.col("earlier")))
+        began = time.monotonic()
+        assert physical_plan(chained.rows).count("_cuts") > 16
+    assert time.monotonic() - began < 30
+
+
 def test_small_groups_are_left_whole_and_shuffled_once(spark):
     rows = spark.range(200_000).withColumn("key", F.floor(F.col("id") / 20))
     groups = ordered_groups(rows, ["key"], ["id"])
