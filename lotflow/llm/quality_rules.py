@@ -16,7 +16,8 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotflow.llm.corpus import WORD, whole_text, with_fields, words_of
+from lotflow.llm.corpus import WORD, unused_name, whole_text, with_fields, words_of
+from lotflow.operators.frames import with_column_once
 
 # Letters and digits make one kind of token, and punctuation another.
 _TOKEN = r"[\p{L}\p{N}\p{M}]+|[^\p{L}\p{N}\p{M}\s]+"
@@ -92,7 +93,8 @@ def with_quality(docs: DataFrame, ratios: NgramRatios, thresholds: Thresholds =
 
 def without_low_quality(docs: DataFrame, ratios: NgramRatios, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The rows that `with_quality` marks as kept, repeats included, with their own columns only."""
-    return docs.where(_assessment(ratios, thresholds)["kept"])
+    kept = unused_name(docs)
+    return with_column_once(docs, kept, _assessment(ratios, thresholds)["kept"]).where(F.col(kept)).drop(kept)
 
 
 def _assessment(ratios: NgramRatios, thresholds: Thresholds) -> Column:

@@ -6,12 +6,17 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotflow.sources.dataset import table_path
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    """A table in so few Parquet row groups that most cores would idle is spread over them; no other is shuffled."""
+    docs, cores = spark.read.parquet(table_path(data_dir, "documents")), spark.sparkContext.defaultParallelism
+    if len(docs.inputFiles()) < cores / 2 and docs.select(F.spark_partition_id()).distinct().count() < cores / 2:
+        return docs.repartition(cores, "doc_id", "text")
+    return docs
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
