@@ -31,8 +31,10 @@ from lotflow.llm.corpus import whole_text, with_fields
 # Unicode's White_Space characters.
 _SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 _LEADING_SPACE = re.compile(f"[{_SPACE}]{{2,}}")
-# No token reaches from a word into the space after it, so these units are counted independently.
-_UNIT = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+# A word of Latin letters is one piece with the space before it, and needs no splitting.
+_PLAIN_WORD = re.compile(" ?+[A-Za-zÀ-ÖØ-öø-ÿ]++")
+# No token reaches from a word into the space or ASCII sign after it, so these units are counted independently.
+_UNIT = re.compile(rf"{_PLAIN_WORD.pattern}(?=[\x00-\x7F])|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 # The endings that are split off as one piece, but as two once they lose their last letter.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 
@@ -104,15 +106,20 @@ class PrefixCounter:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             pair = numbers.get(left), numbers.get(right)
             # A merge never happens if an earlier one always breaks into its two parts.
-            if None not in pair and self._stay_apart(pair):
+            if None not in pair and self._stay_apart(*pair):
                 numbers[left + right] = self._merged[pair] = len(self._parts)
                 self._parts.append(pair)
 
+        # The vocabulary spells printable bytes as themselves, and the others, in order, from U+0100 on.
+        stand_ins = (symbol for symbol in sorted(ByteLevel.alphabet()) if ord(symbol) > 255)
+        self._spelling = [chr(byte) if chr(byte) in numbers else next(stand_ins) for byte in range(256)]
+        # A pair of tokens is remembered under one number, which is far cheaper to look up than a tuple.
+        size = len(self._parts)
         self._tokens = ahocorasick.Automaton()
         for spelling, number in numbers.items():
-            self._tokens.add_word(spelling, (number, len(spelling)))
+            self._tokens.add_word(spelling, (number, len(spelling), number * size))
         self._tokens.make_automaton()
-        self._are_neighbours = _Memo(self._stay_apart)
+        self._are_neighbours = _Memo(lambda pair: self._stay_apart(pair % size, pair // size))
         self._steps_of = _Memo(self._unit_steps, lambda unit: len(unit) <= _LONGEST_MEMO_UNIT)
 
     def counts(self, text: str) -> np.ndarray:
@@ -129,6 +136,16 @@ class PrefixCounter:
 
     def _unit_steps(self, unit: str) -> bytes:
         """By how much each character of a unit changes the count, as 32-bit integers."""
+        if _PLAIN_WORD.fullmatch(unit):
+            counts = [0, *self._piece_counts(unit.encode().decode("latin-1").translate(self._spelling), 0)]
+        else:
+            counts = self._split_counts(unit)
+        if not unit.isascii():
+            counts = [count for count, byte in zip(counts, unit.encode() + b"\0") if byte & 0xC0 != 0x80]
+        return array("i", [*map(sub, counts[1:], counts)]).tobytes()
+
+    def _split_counts(self, unit: str) -> list[int]:
+        """The count before and after each byte of a unit that may be several pieces."""
         counts = [0]
         for piece, _ in self._splitter.pre_tokenize_str(unit):
             counts += self._piece_counts(piece, counts[-1])
@@ -138,30 +155,29 @@ class PrefixCounter:
             # A prefix that ends in white space keeps all of it as one piece.
             [(piece, _)] = self._splitter.pre_tokenize_str(space[0])
             counts[1 : len(piece) + 1] = self._piece_counts(piece, 0)
-        if not unit.isascii():
-            counts = [count for count, byte in zip(counts, unit.encode() + b"\0") if byte & 0xC0 != 0x80]
-        return array("i", map(sub, counts[1:], counts)).tobytes()
+        return counts
 
     def _piece_counts(self, piece: str, before: int) -> list[int]:
         """The count after each byte of a piece: the dynamic program."""
         last: list[int | None] = [None] * len(piece)
         counts = [before + 1] * len(piece)
         are_neighbours = self._are_neighbours
-        for end, (token, length) in self._tokens.iter(piece):
+        for end, candidate in self._tokens.iter(piece):
             if last[end] is None:
+                token, length, as_right = candidate
                 if length > end:
                     last[end] = token
-                elif are_neighbours[last[end - length], token]:
+                elif are_neighbours[last[end - length] + as_right]:
                     last[end], counts[end] = token, counts[end - length] + 1
         return counts
 
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE encodes two tokens' bytes as just these two.
 
         Undoes their merges, latest first, and looks for a merge across the seam that would have come
         sooner. Of two equal merges, the left one comes first.
         """
-        (left, right), deadline = pair, inf
+        deadline = inf
         while self._merged.get((left, right), inf) >= deadline:
             parts = self._parts[max(left, right)]
             if parts is None:
