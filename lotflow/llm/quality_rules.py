@@ -43,7 +43,7 @@ class NgramRatios:
     def mean_over(self, text: Column) -> Column:
         """The mean log ratio of a text's n-grams; 0 if it has none."""
         # The optimizer folds this into one constant array.
-        table = F.split(F.lit(",".join(map(str, self.scaled))), ",").cast("array<int>")
+        table = F.split(F.lit(",".join(map(str, self.scaled))), ",").cast("array<long>")
 
         def mean(tokens: Column) -> Column:
             def ratios(token: Column, index: Column) -> Column:
@@ -65,8 +65,10 @@ def fit_ngram_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 16_384,
     tokens = _tokens(whole_text()).alias("tokens")
     texts = raw.select(tokens, F.lit(False).alias("trusted")).union(trusted.select(tokens, F.lit(True)))
     ngrams = F.array(*_buckets(F.col("token"), F.get("tokens", F.col("index") + 1), buckets))
+    # An inner explode would make Spark filter out empty lists first, by tokenizing every text again.
     counts = (
-        texts.select("*", F.posexplode("tokens").alias("index", "token"))
+        texts.select("*", F.posexplode_outer("tokens").alias("index", "token"))
+        .dropna(subset="token")
         .select("trusted", F.explode(ngrams).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count_if(~F.col("trusted")).alias("raw"), F.count_if("trusted").alias("trusted"))
@@ -128,13 +130,13 @@ def _repeated_words(words: Column) -> Column:
     """
 
     def window(start: Column) -> list[Column]:
-        return [words[start + offset] for offset in range(_WINDOW_WORDS)]
+        return [words[start], *(words[start + offset] for offset in range(1, _WINDOW_WORDS))]
 
     def with_twin(values: Column, same: Callable[[Column, Column], Column]) -> Column:
         def twins(ordered: Column) -> Column:
-            return F.filter(
-                ordered, lambda own, at: same(own, F.get(ordered, at - 1)) | same(own, F.get(ordered, at + 1))
-            )
+            seconds = F.filter(_indices(F.size(ordered)), lambda at: same(ordered[at], F.get(ordered, at - 1)))
+            both = F.array_distinct(F.flatten(F.transform(seconds, lambda at: F.array(at - 1, at))))
+            return F.transform(both, lambda at: ordered[at])
 
         return _given(F.sort_array(values), twins)
 
@@ -142,7 +144,7 @@ def _repeated_words(words: Column) -> Column:
         start = key.bitwiseAND(2**32 - 1).cast("int")
         return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
-    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
+    starts = _indices(F.size(words) - _WINDOW_WORDS + 1)
     keys = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start))
     suspects = with_twin(keys, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
     repeats = with_twin(F.transform(suspects, spelled), lambda one, other: one["window"] == other["window"])
@@ -150,6 +152,10 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > _WINDOW_WORDS, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
 
 
+def _indices(count: Column) -> Column:
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+
 def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
