@@ -9,19 +9,24 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructType
 
 from lotflow.functions.arithmetic import any_of
 from lotflow.schemas import TEXT, schema
 from lotflow.wire import INTEGER_COLUMNS, KEYS, OPERATOR_KEY, OPERATOR_KEYS, OUTER_KEYS
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "failed"}
+# Unknown keys are ignored whatever they hold, so the parser's own limits must not reject a body.
+_STRICT |= dict.fromkeys(("maxNumLen", "maxNestingDepth", "maxStringLen"), str(2**31 - 1))
 
 # JSON's tokens. Every repetition is possessive, so matching takes linear time and no stack.
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _INTEGER = r"-?(?:0|[1-9]\d{0,9}+)"
 
+# In a marked body, every string and key starts with _MARK, and every null has become _MARKED_NULL.
+_MARK, _MARKED_NULL = ":", "null:"
+
 
 def _object_pattern(values: dict[str, str]) -> str:
     """An object with no other members than `values` describes, in any order."""
@@ -40,13 +45,13 @@ _ORDINARY = _object_pattern(
 
 def values_of(body: Column) -> Column:
     """A struct with the last value of each known key, as text whatever its JSON type."""
-    return F.from_json(body, _fields(TEXT), _STRICT)
+    return F.from_json(body, _fields(), _STRICT)
 
 
-def field(parsed: Column, column: str) -> Column:
+def field(parsed: Column, column: str, prefix: str = "") -> Column:
     """The member of `values_of` that belongs to an event column."""
     for key in KEYS[column].split("."):
-        parsed = parsed[key]
+        parsed = parsed[prefix + key]
     return parsed
 
 
@@ -57,18 +62,17 @@ def json_fault(body: Column, allow_quoted_integers: bool = False) -> Column:
     """
 
     def wrong_type(parsed: Column, column: str) -> Column:
-        value, kind = field(parsed["values"], column), _json_type(parsed, column)
         if column not in INTEGER_COLUMNS:
-            return value.isNotNull() & ~_is_string(parsed, column)
-        accepted = kind.eqNullSafe("BIGINT") | (kind.isNull() & value.isNull())
-        if allow_quoted_integers:
-            accepted |= kind.eqNullSafe("STRING") & value.rlike(r"\A-?[0-9]{1,9}\z")
-        return ~accepted
+            return field(parsed["values"], column).isNotNull() & ~_is_string(parsed, column)
+        quoted = rf"|{_MARK}-?[0-9]{{1,9}}" if allow_quoted_integers else ""
+        return field(parsed["marked"], column, _MARK).rlike(rf"\A(?:-?[0-9]+{quoted})\z").eqNullSafe(False)
 
     def fault(parsed: Column) -> Column:
-        operator = F.get(parsed["outline"]["items"], 1)[OPERATOR_KEY]
-        wrong_operator = operator.isNotNull() & (parsed["values"][OPERATOR_KEY].isNull() | ~operator.startswith("{"))
-        mistyped = wrong_operator | any_of(wrong_type(parsed, column) for column in KEYS)
+        operator = parsed["flat"][_MARK + OPERATOR_KEY]
+        wrong_operator = (operator != _MARKED_NULL) & ~operator.startswith("{")
+        # Reading known keys as text fails only on a structure too deep to copy.
+        unreadable = parsed["flat"]["failed"].isNotNull()
+        mistyped = wrong_operator | unreadable | any_of(wrong_type(parsed, column) for column in KEYS)
         return F.when(~_is_sealed(parsed), "malformed_json").when(mistyped, "bad_type")
 
     is_null = body.isNull() | body.rlike(rf"\A{_SPACE}null{_SPACE}\z")
@@ -80,6 +84,13 @@ def is_one_object(body: Column) -> Column:
     return F.when(_is_ordinary(body), True).otherwise(_inspect(body, _is_sealed))
 
 
+def keys_of(body: Column) -> Column:
+    """The keys of a body that is exactly one JSON object; those inside the operator as `Operador.key`."""
+    operator = F.from_json(body, schema(**{OPERATOR_KEY: TEXT}), _STRICT)[OPERATOR_KEY]
+    inner = F.transform(F.json_object_keys(operator), lambda key: F.concat(F.lit(f"{OPERATOR_KEY}."), key))
+    return F.when(is_one_object(body), F.concat(F.json_object_keys(body), F.coalesce(inner, F.array())))
+
+
 def string_of(body: Column, column: str) -> Column:
     """An event column's value, if the body is exactly one JSON object and holds a string there."""
     is_string = _inspect(body, lambda parsed: _is_sealed(parsed) & _is_string(parsed, column))
@@ -92,19 +103,23 @@ def _is_ordinary(body: Column) -> Column:
 
 
 def _inspect(body: Column, conclude: Callable[[Column], Column]) -> Column:
-    """Apply `conclude` to a struct of three readings of the body, each computed once.
+    """Apply `conclude` to a struct of four readings of the body, each computed once.
 
-    `variants` holds the same members as `values`, but with their JSON types. `outline` is the array
+    `marked` holds the same members as `values`, but from the marked body, where the text of a value shows
+    its JSON type. `flat` is like it, with the operator as text too. `outline` is the array
     `[seal, body, seal]`, in which only a single, complete JSON value leaves both seals in place. The
     seal is a hash of the body, so the body cannot bring its own.
     """
     seal = F.when(body.rlike(rf"\A{_SPACE}\{{"), F.xxhash64(body).cast("string"))
     end = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
     document = F.concat(F.lit('{"items":['), end, F.lit(","), body, F.lit(","), end, F.lit("]}"))
-    items = ArrayType(schema(seal=TEXT, **{OPERATOR_KEY: TEXT}))
+    items = ArrayType(schema(seal=TEXT))
+    marked = F.regexp_replace(body, r'"((?:[^"\\]++|\\.)*+)"?|(null)', f'"$2{_MARK}$1"')
+    flat = schema(**{_MARK + key: TEXT for key in (*OUTER_KEYS.values(), OPERATOR_KEY)}, failed=TEXT)
     readings = F.struct(
         values_of(body).alias("values"),
-        F.from_json(body, _fields(VariantType()), _STRICT).alias("variants"),
+        F.from_json(marked, _fields(_MARK), _STRICT).alias("marked"),
+        F.from_json(marked, flat, _STRICT).alias("flat"),
         F.from_json(document, schema(items=items, failed=TEXT), _STRICT).alias("outline"),
         seal.alias("seal"),
     )
@@ -118,17 +133,10 @@ def _is_sealed(parsed: Column) -> Column:
     return (in_place & outline["failed"].isNull()).eqNullSafe(True)
 
 
-def _json_type(parsed: Column, column: str) -> Column:
-    """Null for an absent key, VOID for a JSON null, BIGINT for an integer literal."""
-    return F.schema_of_variant(field(parsed["variants"], column))
-
-
 def _is_string(parsed: Column, column: str) -> Column:
-    # A variant cannot hold an object with a repeated key and keeps the earlier value, so compare.
-    same = field(parsed["variants"], column).try_cast("string") == field(parsed["values"], column)
-    return ((_json_type(parsed, column) == "STRING") & same).eqNullSafe(True)
+    return field(parsed["marked"], column, _MARK).startswith(_MARK).eqNullSafe(True)
 
 
-def _fields(kind: DataType) -> StructType:
-    operator = schema(**dict.fromkeys(OPERATOR_KEYS.values(), kind))
-    return schema(**dict.fromkeys(OUTER_KEYS.values(), kind), **{OPERATOR_KEY: operator})
+def _fields(prefix: str = "") -> StructType:
+    operator = schema(**{prefix + key: TEXT for key in OPERATOR_KEYS.values()})
+    return schema(**{prefix + key: TEXT for key in OUTER_KEYS.values()}, **{prefix + OPERATOR_KEY: operator})

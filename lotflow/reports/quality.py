@@ -7,15 +7,17 @@ from lotflow.functions.arithmetic import any_of
 from lotflow.functions.clock import calendar_of, second_number
 from lotflow.functions.events import is_finish, is_start, is_start_or_finish, position_of
 from lotflow.functions.text import normalised
-from lotflow.functions.wire_json import is_one_object
+from lotflow.functions.wire_json import keys_of
+from lotflow.operators.decoding import decode_messages
 from lotflow.operators.deduplication import ARRIVAL_ORDER
 from lotflow.operators.frames import stacked, with_column_once, with_normalised
 from lotflow.operators.increments import Increment
 from lotflow.operators.pairs import LOT_STAGE, stage_histories
 from lotflow.operators.percentiles import histogram, percentile, row_count
+from lotflow.operators.validation import is_valid
 from lotflow.operators.windows import greatest, least, ordered_groups, tally
 from lotflow.schemas import EVENT, FACTORY, FINISH, FIRST, FIRST_STAGE, LAST, LAST_STAGE, MIDDLE, RESTART, START
-from lotflow.wire import INTEGER_COLUMNS, OPERATOR_KEY, OUTER_KEYS
+from lotflow.wire import INTEGER_COLUMNS, KEYS, OPERATOR_KEY
 
 _KEYS = ("lot_id", "stage", "operator_id")
 
@@ -75,27 +77,30 @@ def repeated_ids(delivered: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def key_drift(messages: DataFrame) -> DataFrame:
-    """Per top-level key: the messages in which it is `ignored` as unknown, or `defaulted` to 0.
+    """Per key, also within the operator: the valid messages that have it `ignored` as unknown, or `defaulted` to 0.
 
     Neither rejects a message, so a sender that writes "status" for "Status" turns its finishes into
-    starts without anyone noticing. `resembles` is the known key that differs only in case.
+    starts without anyone noticing. Invalid messages with an unknown key are counted apart, and nothing is
+    defaulted in them. `resembles` is the known key that differs only in case.
     """
-    known = [*OUTER_KEYS.values(), OPERATOR_KEY]
-    sent, body = F.col("sent_keys"), F.col("body")
+    known = [*KEYS.values(), OPERATOR_KEY]
+    sent, accepted = F.col("sent_keys"), F.col("accepted")
     findings = F.create_map(
         F.lit("ignored"),
         F.array_except(sent, F.lit(known)),
         F.lit("defaulted"),
-        F.array_except(F.lit([OUTER_KEYS[name] for name in INTEGER_COLUMNS]), sent),
+        F.when(accepted, F.array_except(F.lit([KEYS[name] for name in INTEGER_COLUMNS]), sent)),
     )
     by_upper_case = F.map_from_arrays(F.lit([key.upper() for key in known]), F.lit(known))
+    judged = decode_messages(messages).select("received_at", "body", is_valid().alias("accepted"))
     return (
-        with_column_once(messages, "sent_keys", F.when(is_one_object(body), F.json_object_keys(body)))
-        .select("received_at", F.explode(findings).alias("finding", "keys"))
-        .select("received_at", "finding", F.explode("keys").alias("message_key"))
+        with_column_once(judged, "sent_keys", keys_of(F.col("body")))
+        .select("received_at", accepted, F.explode(findings).alias("finding", "keys"))
+        .select("received_at", accepted, "finding", F.explode("keys").alias("message_key"))
         .groupBy("message_key", "finding")
         .agg(
-            F.count("*").alias("messages"),
+            F.count_if(accepted).alias("accepted_messages"),
+            F.count_if(~accepted).alias("rejected_messages"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )

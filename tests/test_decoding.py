@@ -13,6 +13,10 @@ from tests import by_hand
 from tests.support import ABSENT, at, body, dicts, frame, message_frame, physical_plan, tuples
 
 
+def reasons(spark, bodies: list[str]) -> list[str | None]:
+    return [row[1] for row in tuples(decode_messages(message_frame(spark, bodies)), "message_id", "reject_reason")]
+
+
 def first(members: str, **changes) -> str:
     """A valid body with raw members put in front."""
     return "{" + members + "," + body(**changes)[1:]
@@ -202,3 +206,14 @@ def test_filtering_on_the_outcome_does_not_parse_again(spark, awkward_dir):
     messages = read_messages(spark, awkward_dir)
     parses = [physical_plan(rows).count("from_json") for rows in (decode_messages(messages), valid_events(messages))]
     assert parses[0] == parses[1]
+
+
+@pytest.mark.parametrize("value", ["9" * 20_000, "[" * 10_000 + "]" * 10_000], ids=["long number", "deep array"])
+def test_a_huge_value_is_ignored_under_an_unknown_key_and_mistyped_under_a_known_one(spark, value):
+    bodies = [first(f'"Nota":{value}'), last(f'"Nota":{value}'), last(f'"Status":{value}'), last(f'"Etapa":{value}')]
+    assert reasons(spark, bodies) == [None, None, "bad_type", "bad_type"]
+
+
+def test_the_last_operator_counts_whatever_it_looks_like(spark):
+    bodies = [last(f'"Operador":{value}') for value in ('"{x"', '"{}"', '"null:"', "[]", "null")]
+    assert reasons(spark, bodies) == ["bad_type"] * 4 + ["missing_field"]
