@@ -1,11 +1,9 @@
 """Operators' pace, allowing for the stages they work in."""
 
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotflow.models.equations import solve
 from lotflow.operators.frames import with_normalised
 from lotflow.operators.visits import visits
 from lotflow.sources.scratch import materialised
@@ -16,46 +14,25 @@ def operator_pace(events: DataFrame, penalty: float = 10.0) -> DataFrame:
 
     Fits log(1 + visit minutes) = stage level + operator effect by least squares, with `penalty`
     times the squared effects added, which pulls operators with few visits toward 1.
+
+    The best effects follow from the levels and the best levels from the effects, so the levels are the
+    fixed point of that round trip. It runs over one row per operator and stage that occur together.
     """
     per_stage = with_normalised(visits(events), "operator_id").groupBy("operator_id", "stage")
-    sums = per_stage.agg(F.count("*").alias("visits"), F.sum(F.log1p("visit_minutes")).alias("log_sum"))
-    cells = materialised(sums, "operator-stages")
-    levelled = cells.withColumn("level", F.lit(0.0)) if cells.isEmpty() else _with_stage_levels(cells, penalty)
-    effect = F.sum(F.col("log_sum") - F.col("visits") * F.col("level")) / (F.sum("visits") + penalty)
-    return levelled.groupBy("operator_id").agg(F.sum("visits").alias("visits"), F.exp(effect).alias("pace_factor"))
-
-
-def _with_stage_levels(cells: DataFrame, penalty: float) -> DataFrame:
-    """Add the best `level` of each stage, without one unknown per operator.
+    means = per_stage.agg(F.count("*").alias("visits"), F.avg(F.log1p("visit_minutes")).alias("observed"))
+    cells = materialised(means, "operator-stages")
+    observed, value = F.col("observed"), F.col("value")
 
-    Taking the fraction 1 - sqrt(penalty / (visits + penalty)) of an operator's means off both sides
-    removes the operator effects exactly (Fuller and Battese, 1973). An ordinary regression with one
-    coefficient per stage remains.
-    """
-    indexer = StringIndexer(inputCol="stage", outputCol="index").fit(cells)
-    stage_count = len(indexer.labels)
-    indexed = indexer.transform(cells).withColumn("index", F.col("index").cast("int"))
-
-    operator = Window.partitionBy("operator_id")
-    all_visits = F.sum("visits").over(operator)
-    centred = indexed.withColumns(
-        {
-            "pull": (1 - F.sqrt(penalty / (all_visits + penalty))) / all_visits,
-            "operator_log_sum": F.sum("log_sum").over(operator),
-            "mix": F.map_from_entries(F.collect_list(F.struct("index", "visits")).over(operator)),
-        }
-    )
+    def mean_per(key: str, rows: DataFrame, amount: Column, extra_visits: float = 0.0) -> DataFrame:
+        mean = F.sum(F.col("visits") * amount) / (F.sum("visits") + extra_visits)
+        return rows.groupBy(key).agg(mean.alias("value"))
 
-    def feature(index: Column) -> Column:
-        return (index == F.col("index")).cast("double") - F.col("pull") * F.coalesce(F.col("mix")[index], F.lit(0))
+    def effects_of(rows: DataFrame, amount: Column) -> DataFrame:
+        return cells.join(mean_per("operator_id", rows, amount, penalty), "operator_id")
 
-    rows = centred.select(
-        F.transform(F.sequence(F.lit(0), F.lit(stage_count - 1)), feature).alias("features"),
-        (F.col("log_sum") / F.col("visits") - F.col("pull") * F.col("operator_log_sum")).alias("label"),
-        "visits",
+    levels = solve(
+        materialised(mean_per("stage", effects_of(cells, observed), observed - value), "stage-levels"),
+        lambda levels: mean_per("stage", effects_of(cells.join(levels, "stage"), value), value),
     )
-    # The solver drops columns that do not vary. A row of zeros makes all vary and changes no sum.
-    zeros = cells.sparkSession.range(1).select(F.array_repeat(F.lit(0.0), stage_count), F.lit(0.0), F.lit(1))
-    training = rows.union(zeros).withColumn("features", array_to_vector(F.col("features")))
-    fit = LinearRegression(weightCol="visits", fitIntercept=False, tol=1e-12, maxIter=1000).fit(training)
-    return indexed.withColumn("level", F.lit(fit.coefficients.toArray())[F.col("index")])
+    operators = effects_of(cells.join(levels, "stage"), observed - value).groupBy("operator_id")
+    return operators.agg(F.sum("visits").alias("visits"), F.exp(F.max(value)).alias("pace_factor"))

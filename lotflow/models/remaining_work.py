@@ -1,56 +1,43 @@
 """The work that remains after each stage, from a Markov chain of how lots have moved."""
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotflow.functions.clock import minutes_between
 from lotflow.functions.events import closes_cycle, is_finish
+from lotflow.models.equations import solve
 from lotflow.operators.frames import with_normalised
 from lotflow.operators.pairs import LOT_STAGE
 from lotflow.operators.percentiles import histogram, percentile, row_count
-from lotflow.operators.windows import nearest, ordered_groups, with_lookup
+from lotflow.operators.windows import nearest, ordered_groups
 from lotflow.sources.scratch import materialised
 
 _FIGURES = ("expected_steps", "expected_minutes", "completion_chance")
-_TOLERANCE = 1e-12
 
 
-def remaining_work(events: DataFrame, max_dense_stages: int = 1_000) -> DataFrame:
+def remaining_work(events: DataFrame) -> DataFrame:
     """Per stage: the expected further steps and minutes, and the chance of reaching the last stage.
 
-    Each figure is what the next move brings plus the same figure at the stage moved to. Rework
-    makes these equations circular. Up to `max_dense_stages` they are solved as one small matrix, and
-    beyond that by iterating on the cluster.
+    Each figure is what the next move brings plus the same figure at the stage moved to. Rework makes
+    these equations circular, so they are solved together, over one row per pair of stages with a move.
     """
     moves = materialised(_moves(events), "stage-moves")
     chance = F.col("chance")
     one_step = moves.groupBy("stage").agg(
-        F.sum("finishes").alias("finishes"),
         F.sum(F.when(F.col("target").isNotNull(), chance).otherwise(0.0)).alias("expected_steps"),
         F.sum(chance * F.zeroifnull("cost")).alias("expected_minutes"),
         (F.sum("closings") / F.sum("finishes")).alias("completion_chance"),
     )
-    links = moves.where(F.col("target").isNotNull()).select("stage", "target", "chance")
-    solve = _solve_as_matrix if one_step.count() <= max_dense_stages else _solve_by_iteration
-    return solve(one_step, links)
 
+    def at_next_stage(figures: DataFrame) -> DataFrame:
+        ahead = moves.join(figures.withColumnRenamed("stage", "target"), "target")
+        return ahead.groupBy("stage", "figure").agg(F.sum(chance * F.col("value")).alias("value"))
 
-def open_lot_outlook(events: DataFrame) -> DataFrame:
-    """For each lot that has finished a stage but not the last: when it should stop, and its chance to complete.
-
-    The figures are those of `remaining_work` for the stage it finished most recently.
-    """
-    lots = (
-        with_normalised(events.where(is_finish()), *LOT_STAGE)
-        .groupBy("lot_id")
-        .agg(F.max(F.struct("event_ts", "event_id", "stage")).alias("last"), F.bool_or(closes_cycle()).alias("closed"))
-        .where(~F.col("closed"))
-        .select("lot_id", "last.stage", F.col("last.event_ts").alias("finished_at"))
-    )
-    outlook = with_lookup(lots, remaining_work(events).drop("finishes"), "stage", spread_by="lot_id")
-    end = F.timestamp_add("MINUTE", F.round("expected_minutes").cast("long"), "finished_at")
-    return outlook.select("lot_id", "stage", "finished_at", end.alias("expected_end"), "completion_chance")
+    solved = solve(one_step.unpivot("stage", list(_FIGURES), "figure", "value"), at_next_stage)
+    figures = solved.groupBy("stage").pivot("figure", list(_FIGURES)).sum("value")
+    stages = moves.groupBy("stage").agg(F.sum("finishes").alias("finishes")).join(figures, "stage")
+    # Rounding can leave a certain completion a hair above 1.
+    return stages.withColumn("completion_chance", F.least("completion_chance", F.lit(1.0)))
 
 
 def _moves(events: DataFrame) -> DataFrame:
@@ -67,30 +54,3 @@ def _moves(events: DataFrame) -> DataFrame:
         .agg(row_count().alias("finishes"), percentile(50).alias("cost"), F.sum("closings").alias("closings"))
         .withColumn("chance", F.col("finishes") / F.sum("finishes").over(Window.partitionBy("stage")))
     )
-
-
-def _solve_as_matrix(one_step: DataFrame, links: DataFrame) -> DataFrame:
-    """Every lot has a last finish, so every stage leads to a stop and the matrix is invertible."""
-    stages, edges = one_step.toArrow(), links.toArrow().to_pydict()
-    index = {stage: position for position, stage in enumerate(stages["stage"].to_pylist())}
-    system = np.identity(len(index))
-    for stage, target, chance in zip(edges["stage"], edges["target"], edges["chance"]):
-        system[index[stage], index[target]] -= chance
-    solved = stages.select(["stage", "finishes"])
-    for name in _FIGURES:
-        solved = solved.append_column(name, [np.linalg.solve(system, stages[name].to_numpy()).clip(min=0.0)])
-    figures = one_step.sparkSession.createDataFrame(solved, one_step.schema)
-    return figures.withColumn("completion_chance", F.least("completion_chance", F.lit(1.0)))
-
-
-def _solve_by_iteration(one_step: DataFrame, links: DataFrame) -> DataFrame:
-    """Look one move further ahead at a time, until no figure changes any more."""
-    gains = [f"gain_{name}" for name in _FIGURES]
-    figures = materialised(one_step.withColumns(dict(zip(gains, map(F.col, _FIGURES)))), "remaining-work")
-    while not figures.where(F.greatest(*gains) > _TOLERANCE).isEmpty():
-        ahead = links.join(figures.select(F.col("stage").alias("target"), *gains), "target")
-        further = ahead.groupBy("stage").agg(*(F.sum(F.col("chance") * F.col(gain)).alias(gain) for gain in gains))
-        advanced = figures.drop(*gains).join(further, "stage", "left").fillna(0.0, gains)
-        totals = {name: F.col(name) + F.col(gain) for name, gain in zip(_FIGURES, gains)}
-        figures = materialised(advanced.withColumns(totals), "remaining-work")
-    return figures.drop(*gains)

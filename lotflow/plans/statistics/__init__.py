@@ -9,7 +9,8 @@ from lotflow.models.anomalies import unusual_lots
 from lotflow.models.families import cluster_lots
 from lotflow.models.forecast import forecast_throughput
 from lotflow.models.operator_pace import operator_pace
-from lotflow.models.remaining_work import open_lot_outlook, remaining_work
+from lotflow.models.outlook import open_lot_outlook
+from lotflow.models.remaining_work import remaining_work
 from lotflow.reports import estimates, pace
 from lotflow.sources.dataset import read_events, read_route
 from lotflow.sources.scratch import materialised

@@ -3,16 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotflow.functions.clock import at_hour, hour_number, minute_number, minutes_between, month_start
-from lotflow.functions.events import finishes_first, is_finish, is_restart, is_start, is_start_or_finish
+from lotflow.functions.clock import at_hour, hour_number, minute_number, minutes, minutes_between, month_start
+from lotflow.functions.events import closes_cycle, finishes_first, is_finish, is_restart, is_start, is_start_or_finish
 from lotflow.operators.cycles import cycle_spans
 from lotflow.operators.frames import stacked, with_normalised
-from lotflow.operators.grids import route_hours
+from lotflow.operators.grids import route_array, route_hours
 from lotflow.operators.pairs import LOT_STAGE
 from lotflow.operators.percentiles import histogram, percentile, row_count
 from lotflow.operators.visits import visits
 from lotflow.operators.windows import nearest, ordered_groups
-from lotflow.schemas import FINISH
+from lotflow.schemas import ABANDONED_AFTER_MINUTES, FINISH
 
 
 def with_previous_scan(events: DataFrame, *columns: str) -> DataFrame:
@@ -62,17 +62,38 @@ def work_in_progress(events: DataFrame, route: DataFrame) -> DataFrame:
     )
 
 
-def stage_queues(events: DataFrame, route: DataFrame) -> DataFrame:
+def stage_queues(events: DataFrame, route: DataFrame, abandoned_after: int = ABANDONED_AFTER_MINUTES) -> DataFrame:
     """The lots and items waiting in front of every route stage at each full hour.
 
-    A lot waits from a finish until the start that directly follows it, in front of that start's stage.
+    A lot waits from a finish until the start that directly follows it, in front of that start's stage. If
+    nothing has followed yet, it waits in front of the next route step up to the latest arrival, unless the
+    finish closed its cycle. After `abandoned_after` minutes of that it is no longer counted.
     """
-    waits = handoffs(events).withColumns({"start_ts": F.col("previous.event_ts"), "finish_ts": F.col("event_ts")})
+    ended = handoffs(events).withColumns({"start_ts": F.col("previous.event_ts"), "finish_ts": F.col("event_ts")})
+    waits = stacked([ended, _open_waits(events, route, abandoned_after)])
     return open_at_each_hour(waits, route_hours(events, route)).select(
         "stage", "hour_ts", F.col("lots").alias("waiting_lots"), F.col("items").alias("waiting_items")
     )
 
 
+def _open_waits(events: DataFrame, route: DataFrame, abandoned_after: int) -> DataFrame:
+    goes_on = (is_finish() & ~closes_cycle()).alias("goes_on")
+    scan = F.struct(F.col("event_ts").alias("start_ts"), finishes_first(), "event_id", "stage", "item_count", goes_on)
+    stages = F.col("route.stage")
+    until = F.least(F.col("now") + F.expr("INTERVAL 1 MICROSECOND"), F.col("start_ts") + minutes(abandoned_after))
+    return (
+        with_normalised(events.where(is_start_or_finish()), *LOT_STAGE)
+        .groupBy("lot_id")
+        .agg(F.max(scan).alias("last"))
+        .where("last.goes_on")
+        .select("lot_id", "last.stage", "last.item_count", "last.start_ts")
+        .withColumns({"route": route_array(route), "now": events.agg(F.max("received_at")).scalar()})
+        .withColumn("stage", F.get(stages, F.nullifzero(F.array_position(stages, F.col("stage"))).cast("int")))
+        .withColumn("finish_ts", until)
+        .where(F.col("stage").isNotNull() & (F.col("start_ts") < F.col("finish_ts")))
+    )
+
+
 def open_at_each_hour(spans: DataFrame, grid: DataFrame) -> DataFrame:
     """For each stage and hour of `grid`: the `spans`, `lots` and `items` with `start_ts <= hour < finish_ts`.
 

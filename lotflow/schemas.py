@@ -27,6 +27,8 @@ FACTORY = 0
 PLANT_ZONE = "America/Sao_Paulo"
 FIRST_STAGE = "PICKING"
 LAST_STAGE = "FATURAMENTO"
+# A lot that has no end and shows no event for this long is taken to be abandoned.
+ABANDONED_AFTER_MINUTES = 7 * 24 * 60
 
 # The longest text each event column may hold, in code points and without trailing spaces.
 TEXT_LIMITS = {
@@ -107,6 +109,8 @@ LOT_PROGRESS = schema(_CYCLE_ENDS, _CALENDAR)
 THROUGHPUT = schema(_STAGE_HOUR, total_items=LONG)
 DURATION = schema(_STAGE_HOUR, avg_minutes=INT)
 HOUR_TOTALS = schema(_STAGE_HOUR, total_items=LONG, pairs=WIDE, pair_minutes=WIDE)
+# A cycle or hourly mean whose minutes outgrow the 32 bits of its own table; `subject` is the lot or stage.
+OVERFLOW = schema(schema(summary=TEXT, subject=TEXT), _CALENDAR, minutes=LONG, event_version=LONG)
 
 REFRESH_ENTRY = schema(
     event_version=LONG,

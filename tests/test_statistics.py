@@ -9,12 +9,14 @@ import numpy as np
 import pytest
 
 from lotflow.models.anomalies import unusual_lots
-from lotflow.models.remaining_work import open_lot_outlook, remaining_work
+from lotflow.models.operator_pace import operator_pace
+from lotflow.models.outlook import open_lot_outlook
+from lotflow.models.remaining_work import remaining_work
 from lotflow.plans import statistics as plans
 from lotflow.reports.pace import control_limits, pace_shifts
 from tests import by_hand
 from tests.by_hand import grouped
-from tests.support import assert_same_rows, at, dicts, event, frame, read_rows, tuples, write_dataset
+from tests.support import at, dicts, event, frame, read_rows, tuples, write_dataset
 
 CUTOFF = datetime(2025, 4, 1)
 PREDICTIONS = [
@@ -128,18 +130,28 @@ def test_remaining_work_satisfies_its_equations(spark, awkward_dir, awkward, tin
     assert result == {stage: pytest.approx(figures) for stage, figures in means.items()}
 
 
-def test_remaining_work_is_the_same_when_iterated_on_the_cluster(spark):
-    routes = [["PICKING", "CORTE", "FATURAMENTO"]] * 200 + [["PICKING", "CORTE", "CORTE"]]
+def test_remaining_work_over_many_stages_with_rework_loops(spark):
+    routes = [["PICKING", *[f"S{lot}"] * (1 + lot % 3), "FATURAMENTO"] for lot in range(1200)]
     rows = [event(str(lot), stage, 1, f"0{n}:00") for lot, route in enumerate(routes) for n, stage in enumerate(route)]
-    assert_same_rows(remaining_work(frame(spark, rows), max_dense_stages=0), remaining_work(frame(spark, rows)))
+    # A stage finished k times in a row is left with a chance of 1 in k, so after k steps on average.
+    steps = {f"S{lot}": 1 + lot % 3 for lot in range(1200)} | {"PICKING": 3, "FATURAMENTO": 0}
+    result = {row[0]: row[2:] for row in tuples(remaining_work(frame(spark, rows)))}
+    assert result == {stage: pytest.approx((count, 60 * count, 1), rel=1e-9) for stage, count in steps.items()}
 
 
-def test_an_open_lot_is_expected_to_go_the_way_of_the_others(spark):
-    routes = {lot: ["PICKING", "CORTE", "FATURAMENTO"] for lot in "ABC"} | {"open ": ["PICKING", "corte"]}
-    rows = [event(lot, stage, 1, f"0{n}:00") for lot, route in routes.items() for n, stage in enumerate(route)]
-    rows += [event("OPEN", "FATURAMENTO", 0, "01:30"), event("NEW", "PICKING", 0, "01:30")]
-    # Three of four lots went on from this stage, and took an hour.
-    assert tuples(open_lot_outlook(frame(spark, rows))) == [("OPEN", "CORTE", at("01:00"), at("01:45"), 0.75)]
+def test_open_lots_are_expected_to_go_the_way_of_the_settled_ones(spark):
+    def passage(lot: str) -> list[dict]:
+        return visit(lot, "PICKING", "01:00", 60) + visit(lot, "FATURAMENTO", "04:00", 30)
+
+    rows = [*passage("A"), *passage("B"), *passage("C"), *visit("LEFT", "PICKING", "2025-03-01 01:00", 60)]
+    rows += [event("NEW", "PICKING", 0, "12:00"), *visit("waiting ", "picking", "10:00", 60)]
+    rows += [*visit("SLOW", "PICKING", "08:55", 60), *visit("STUCK", "PICKING", "01:00", 60)]
+    outlook = tuples(open_lot_outlook(frame(spark, rows)), "lot_id", "abandoned", "expected_end", "completion_chance")
+    assert outlook[:2] == [("LEFT", True, None, 0), ("NEW", False, at("15:30"), 0.75)]
+    assert outlook[2] == ("SLOW", False, at("12:30"), 0.75)
+    # Only the abandoned lot has ever been idle for as long as this one.
+    assert outlook[3][0] == "STUCK" and outlook[3][2] >= at("12:00") and outlook[3][3] == 0
+    assert outlook[4:] == [("WAITING", False, at("13:30"), 0.75)]
 
 
 def assert_pace_is_the_least_squares_solution(spark, data_dir: str) -> None:
@@ -164,6 +176,17 @@ def test_operator_pace_with_a_single_stage(spark, tmp_path):
     assert_pace_is_the_least_squares_solution(spark, write_dataset(tmp_path, stage_events=rows))
 
 
+def test_operator_pace_with_many_stages_and_a_shared_login(spark):
+    rows = []
+    for stage in range(5000):
+        rows += visit("A", f"S{stage}", "08:00", 4 * (1 + stage % 9) - 1, operator_id="TERMINAL")
+        rows += visit("B", f"S{stage}", "08:00", 2 * (1 + stage % 9) - 1, operator_id=f"M{stage % 50}")
+    # The login takes twice as long everywhere, and the effects sum to 0.
+    effect = -math.log(2) / (51 + 10 / 50)
+    expected = [math.exp(effect)] * 50 + [math.exp(-50 * effect)]
+    assert [row[2] for row in tuples(operator_pace(frame(spark, rows)))] == pytest.approx(expected, rel=1e-9)
+
+
 def test_visit_predictions_beat_the_stage_median(spark, plant_dir, plant):
     visits = by_hand.visits(plant)
     training = [row for row in visits if row["finish_ts"] < CUTOFF]
