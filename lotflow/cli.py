@@ -52,9 +52,9 @@ def _consume(spark: SparkSession, options: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
-    """Follow a folder of message files, keeping a live display's table current."""
-    messages = open_messages(spark, options.source, options.format, options.zone, stream=True)
-    start_display(options.display, messages, options.folder, options.zone, options.interval).awaitTermination()
+    """Follow the events that a warehouse receives, keeping a live display's table current."""
+    warehouse = _existing_warehouse(spark, options)
+    start_display(options.display, warehouse, options.folder, options.interval).awaitTermination()
 
 
 def _show(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -118,7 +118,7 @@ def _monthly(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run Spark SQL over events, rejects, cycles, throughput, durations and refresh_log."""
+    """Run Spark SQL over events, rejects, cycles, throughput, durations, overflows and refresh_log."""
     _existing_warehouse(spark, options).register_views()
     return spark.sql(options.statement)
 
@@ -175,7 +175,7 @@ _RESULT = ("--output", "--rows")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "publish": (_publish, ["source", "target", *_STAGES, "--zone"]),
     "consume": (_consume, ["warehouse", "source", "--format", "--zone", "--interval", "--monitor"]),
-    "watch": (_watch, ["display", "folder", "source", "--format", "--zone", "--interval"]),
+    "watch": (_watch, ["display", "folder", "warehouse", "--interval"]),
     "show": (_show, ["display", "folder", *_RESULT]),
     "ingest": (_ingest, ["warehouse", "source", "--format", "--zone", "--load-id"]),
     "load": (_load, ["warehouse", "source", *_STAGES, "--zone", "--load-id"]),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotflow.functions.clock import wall_clock
 from lotflow.operators.decoding import decode_messages, valid_events
 from lotflow.operators.deduplication import new_events
-from lotflow.operators.frames import on_all_cores
+from lotflow.operators.frames import cached, on_all_cores
 from lotflow.operators.increments import Increment
 from lotflow.operators.validation import is_valid, validate_typed_events
 from lotflow.schemas import EVENT, FIRST_STAGE, LAST_STAGE, MESSAGE, PLANT_ZONE, STORED_EVENT
@@ -91,9 +91,8 @@ def _numbered(warehouse: Warehouse, messages: DataFrame, step: Step) -> DataFram
 
 
 def _store_new(warehouse: Warehouse, candidates: Increment, step: Step) -> None:
-    with candidates.holding(candidates.rows) as rows:
-        if candidates.is_small:
-            # Fills the cache before the key filter and the write both start to compute it.
-            rows.count()
+    with cached(candidates.rows) as rows:
+        # Fills the cache before the lookup of stored ids and the write both start to compute it.
+        rows.count()
         stored = candidates.narrow(warehouse.events.read().select("event_id"), "event_id")
         warehouse.events.append(new_events(rows, stored), step)

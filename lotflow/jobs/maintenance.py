@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lotflow.jobs.refresh import Refresh
-from lotflow.operators.hourly import hourly_duration_in_month, hourly_throughput, in_month
+from lotflow.operators.hourly import hourly_means_in_month, hourly_throughput, in_32_bits, in_month
 from lotflow.operators.merges import replacements
 from lotflow.sources.tables import Table
 from lotflow.sources.warehouse import Warehouse
@@ -18,7 +18,7 @@ def backfill_month(warehouse: Warehouse, year: int, month: int, events: DataFram
     events = warehouse.events.read() if events is None else events
     rebuilt = [
         (warehouse.throughput, hourly_throughput(events.where(in_month(year, month)))),
-        (warehouse.durations, hourly_duration_in_month(events, year, month)),
+        (warehouse.durations, in_32_bits(hourly_means_in_month(events, year, month))),
     ]
     for table, fresh in rebuilt:
         table.upsert(replacements(table.read().where(in_month(year, month)), fresh))

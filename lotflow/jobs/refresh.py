@@ -10,11 +10,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotflow.functions.clock import minutes_between
 from lotflow.jobs.concurrency import side_by_side
 from lotflow.operators.cycles import completed, is_complete, without_cycle
 from lotflow.operators.frames import cached, in_few_files, stacked
-from lotflow.operators.hourly import mean_pair_minutes
+from lotflow.operators.hourly import in_32_bits, mean_pair_minutes
 from lotflow.operators.increments import Increment, accumulated, added_hour_totals, advanced_lots, earlier_scans
+from lotflow.operators.listings import AMOUNTS
 from lotflow.operators.merges import upserts
 from lotflow.schemas import CHANGE, CHANGED, CONFIRMED, HOUR_KEY, INSERTED, REMOVED
 from lotflow.sources.tables import KeyedTable, Step, Table
@@ -37,6 +39,7 @@ def refresh_summaries(warehouse: Warehouse, each_second: bool = False) -> DataFr
     side_by_side(warehouse.spark, lambda: refresh.cycles(each_second), refresh.hour_totals)
     refresh.throughput()
     refresh.durations()
+    refresh.record_overflows()
     refresh.write_log()
     report = refresh.report()
     if log.isEnabledFor(logging.INFO):
@@ -67,7 +70,7 @@ class Refresh:
         if not totals.has(self.step):
             new = Increment.of(self._events_new_to(totals))
             history = self.warehouse.events.read(_current_to(totals))
-            with new.holding(earlier_scans(history, new)) as earlier:
+            with cached(earlier_scans(history, new)) as earlier:
                 totals.upsert(accumulated(totals.read(), added_hour_totals(earlier, new.rows), HOUR_KEY), self.step)
 
     def throughput(self) -> None:
@@ -82,22 +85,26 @@ class Refresh:
         table = self.warehouse.durations
         if not table.has(self.step):
             fresh = self._hours_new_to(table).where(F.col("pairs") > 0).withColumn("avg_minutes", mean_pair_minutes())
-            merge_hourly(table, fresh, "avg_minutes", self.step)
+            merge_hourly(table, in_32_bits(fresh), "avg_minutes", self.step)
+
+    def record_overflows(self) -> None:
+        """Keep the exact minutes of the cycles and means that a mistyped year made too large for their tables."""
+        cycles, refresh_log = self.warehouse.cycles, self.warehouse.refresh_log
+        lots = cycles.written_by(*_steps_new_to(refresh_log, cycles)).withColumnRenamed("lot_id", "subject")
+        lots = lots.withColumns({"summary": F.lit("cycles"), "minutes": minutes_between("cycle_start", "cycle_end")})
+        hours = self._hours_new_to(refresh_log).withColumnRenamed("stage", "subject")
+        hours = hours.withColumns({"summary": F.lit("durations"), "minutes": mean_pair_minutes()})
+        too_large = stacked([lots, hours]).where(~F.col("minutes").between(-(2**31), 2**31 - 1))
+        if count := too_large.count():
+            log.warning("%d figures are too large for their tables; see the table overflows", count)
+            self.warehouse.overflows.append(too_large.withColumn("event_version", F.lit(self.step.number)), self.step)
 
     def write_log(self) -> None:
         """Log what was done, counted from the written files so that a retry reports the same."""
         refresh_log = self.warehouse.refresh_log
-        # One row without a state gives even an empty table its entry.
-        placeholder = self.warehouse.spark.range(1, numPartitions=1)
-        rows = []
-        for summary in ("cycles", "throughput", "durations"):
-            table = self.warehouse.tables()[summary]
-            written = table.written_by(*_steps_new_to(refresh_log, table))
-            change = CHANGE if isinstance(table, KeyedTable) else f"'{INSERTED}'"
-            for frame, state in [(written, change), (table.read(), "'total'"), (placeholder, "NULL")]:
-                rows.append(frame.selectExpr(f"'{summary}' AS summary", f"{state} AS state"))
-        states = (INSERTED, CHANGED, CONFIRMED, "total")
-        counts = [F.count_if(F.col("state") == state).alias(f"{state}_rows") for state in states]
+        rows = [self._row_counts(summary).withColumn("summary", F.lit(summary)) for summary in AMOUNTS]
+        names = [f"{state}_rows" for state in (INSERTED, CHANGED, CONFIRMED, "total")]
+        counts = [F.zeroifnull(F.sum(name)).alias(name) for name in names]
 
         arrivals = self._events_new_to(refresh_log).agg(
             F.struct(
@@ -115,6 +122,19 @@ class Refresh:
     def report(self) -> DataFrame:
         return self.warehouse.refresh_log.written_by(self.step)
 
+    def _row_counts(self, summary: str) -> DataFrame:
+        """Rows that add up to a summary's log entry. The table is counted only if another job has written to it."""
+        table, refresh_log = self.warehouse.tables()[summary], self.warehouse.refresh_log
+        steps, logged = _steps_new_to(refresh_log, table), Step(_JOB, _current_to(refresh_log))
+        change = CHANGE if isinstance(table, KeyedTable) else f"'{INSERTED}'"
+        flags = (f"bigint({change} = '{state}') AS {state}_rows" for state in (INSERTED, CHANGED, CONFIRMED))
+        written = table.written_by(*steps).selectExpr(*flags)
+        if table.version_before(logged) + 1 + len(steps) == table.version():
+            entries = refresh_log.read().where(F.col("event_version") == logged.number)
+            earlier = entries.where(F.col("summary") == summary).select("total_rows")
+            return stacked([written.withColumn("total_rows", F.col("inserted_rows")), earlier])
+        return stacked([written, table.read().agg(F.count("*").alias("total_rows"))])
+
     def _events_new_to(self, follower: Table) -> DataFrame:
         return self.warehouse.events.appended(after=_current_to(follower), through=self.step.number)
 
@@ -146,7 +166,7 @@ def advance_cycles(warehouse: Warehouse, events: Increment, step: Step, each_sec
     cycles, open_lots = warehouse.cycles, warehouse.open_lots
     finished = of_these_lots(cycles.read(cycles.version_before(step)).select("lot_id"))
     with (
-        events.holding(open_lots.read(narrow=of_these_lots)) as earlier,
+        cached(open_lots.read(narrow=of_these_lots)) as earlier,
         cached(without_cycle(advanced_lots(earlier, events.rows, each_second), finished)) as lots,
     ):
         cycles.append(in_few_files(completed(lots)), step)

@@ -44,7 +44,7 @@ def is_complete() -> Column:
 
 def completed(progress: DataFrame) -> DataFrame:
     """The rows of the cycle table for the lots that have both ends."""
-    # A mistyped year can give more minutes than the column holds; that must not stop a refresh.
+    # A mistyped year can give more minutes than the column holds; a refresh records them in `overflows`.
     length = minutes_between("cycle_start", "cycle_end").try_cast("int")
     return progress.where(is_complete()).withColumn("cycle_minutes", length).select(*CYCLE.names)
 

@@ -21,26 +21,33 @@ def hourly_throughput(events: DataFrame) -> DataFrame:
     return finishes.groupBy(*HOUR_KEY).agg(F.sum("item_count").alias("total_items"))
 
 
-def hourly_duration(events: DataFrame) -> DataFrame:
-    """Mean minutes of the start-finish pairs per stage and start hour, not weighted by items."""
+def hourly_means(events: DataFrame) -> DataFrame:
+    """Mean minutes of the start-finish pairs per stage and start hour, not weighted by items, in 64 bits."""
     return pair_totals(scans(events)).select(*HOUR_KEY, mean_pair_minutes().alias("avg_minutes"))
 
 
+def hourly_duration(events: DataFrame) -> DataFrame:
+    """`hourly_means` as the duration table holds them."""
+    return in_32_bits(hourly_means(events))
+
+
 def mean_pair_minutes() -> Column:
-    """The truncated mean of a row with `pairs` and `pair_minutes`.
+    """The truncated mean of a row with `pairs` and `pair_minutes`; null without pairs."""
+    return quotient(F.col("pair_minutes"), F.nullifzero("pairs"))
+
 
-    It is null without pairs, and where a mistyped year makes it too large for its column.
-    """
-    return quotient(F.col("pair_minutes"), F.nullifzero("pairs")).try_cast("int")
+def in_32_bits(means: DataFrame) -> DataFrame:
+    """Narrow `avg_minutes` for output. Over 4,000 years it is null, and a refresh records it in `overflows`."""
+    return means.withColumn("avg_minutes", F.col("avg_minutes").try_cast("int"))
 
 
 def in_month(year: int, month: int) -> Column:
     return (F.col("event_year") == year) & (F.col("event_month") == month)
 
 
-def hourly_duration_in_month(events: DataFrame, year: int, month: int) -> DataFrame:
-    """One month of `hourly_duration`. Other months' starts are skipped; their finishes still count."""
-    return hourly_duration(events.where(is_finish() | in_month(year, month)))
+def hourly_means_in_month(events: DataFrame, year: int, month: int) -> DataFrame:
+    """One month of `hourly_means`. Other months' starts are skipped; their finishes still count."""
+    return hourly_means(events.where(is_finish() | in_month(year, month)))
 
 
 def of_stage(rows: DataFrame, stage: str) -> DataFrame:
@@ -50,14 +57,14 @@ def of_stage(rows: DataFrame, stage: str) -> DataFrame:
 def monthly_duration(durations: DataFrame, stage: str, year: int, month: int) -> DataFrame:
     """One row: the unweighted, truncated mean of a stage's hourly means; null for an idle month."""
     hours = of_stage(durations, stage).where(in_month(year, month))
-    mean = hours.agg(whole_mean("avg_minutes").cast("int").alias("avg_minutes"))
+    mean = in_32_bits(hours.agg(whole_mean("avg_minutes").alias("avg_minutes")))
     return mean.select(F.lit(stage).alias("stage"), "avg_minutes")
 
 
 def monthly_durations(durations: DataFrame) -> DataFrame:
     """`monthly_duration` for every stage and month that has hourly means, with their number."""
-    return (
+    return in_32_bits(
         with_normalised(durations, "stage")
         .groupBy("stage", "event_year", "event_month")
-        .agg(F.count("*").alias("active_hours"), whole_mean("avg_minutes").cast("int").alias("avg_minutes"))
+        .agg(F.count("avg_minutes").alias("active_hours"), whole_mean("avg_minutes").alias("avg_minutes"))
     )

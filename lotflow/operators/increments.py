@@ -5,8 +5,6 @@ Events can be late by any amount, so nothing here expires or uses a watermark.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,64 +13,48 @@ from pyspark.sql import functions as F
 from lotflow.functions.clock import hour_number, hour_start
 from lotflow.functions.text import normalised
 from lotflow.operators.cycles import cycle_evidence, lot_progress, with_seen_in_time
-from lotflow.operators.frames import cached, stacked
+from lotflow.operators.frames import stacked
 from lotflow.operators.hourly import hourly_throughput
 from lotflow.operators.pairs import LOT_STAGE, pair_totals, scans
 from lotflow.schemas import CALENDAR, HOUR_KEY, LOT_PROGRESS
-from lotflow.settings import KEY_FILTER_WORDS
+from lotflow.settings import MAX_BROADCAST_KEYS
 
 _SCAN_COLUMNS = (*LOT_STAGE, "status", *CALENDAR, "event_ts", "event_id", "weight", "extra_minutes")
 
-# The key filter sets four bits of one 64-bit word per key. With eight keys to a word, about 3% of
-# unrelated rows pass it; with fewer keys than words, next to none.
-_KEYS_PER_WORD = 8
-_KEY_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
-
 
 @dataclass(frozen=True)
 class Increment:
-    """New rows, and a way to pick the history they relate to while it is scanned.
+    """New rows, at most `size` of them, and the joins that pick the history they relate to.
 
-    Their keys go into a Bloom filter, whose broadcast has a fixed greatest size. An increment that
-    would saturate the filter is not `is_small`: it takes all history, which costs the one shuffle
-    that a join would have cost too.
+    History is joined on a hash of its keys. While the new rows have few enough distinct keys, those are
+    broadcast and history is filtered as it is scanned; otherwise the same join shuffles.
     """
 
     rows: DataFrame
-    is_small: bool
+    size: int
 
     @classmethod
     def of(cls, rows: DataFrame, at_most: int | None = None) -> Increment:
         """`at_most` saves the count if a bound on the number of rows is known."""
-        size = rows.count() if at_most is None else at_most
-        return cls(rows, size < KEY_FILTER_WORDS.value(rows.sparkSession) * _KEYS_PER_WORD)
+        return cls(rows, rows.count() if at_most is None else at_most)
 
     def narrow(self, history: DataFrame, *keys: str) -> DataFrame:
         """The rows of `history` that share their normalised `keys` with a new row.
 
-        Other keys may pass as well, each with all its rows.
+        A key with the same hash passes as well, with all its rows.
         """
-        if not self.is_small:
-            return history
-        return self.flag(history, "_related", *map(normalised, keys)).where("_related").drop("_related")
+        hashed = F.xxhash64(*map(normalised, keys))
+        return history.join(self._distinct(hashed), hashed == F.col("_key"), "left_semi")
 
     def flag(self, history: DataFrame, name: str, *values: Column) -> DataFrame:
         """Add a column that is false only if no new row has the same `values`."""
-        words = KEY_FILTER_WORDS.value(history.sparkSession)
-        probe = {"_word": F.expr(f"pmod(_hash, {words})"), "_bits": F.expr(_KEY_BITS)}
-        new, old = (rows.withColumn("_hash", F.xxhash64(*values)).withColumns(probe) for rows in (self.rows, history))
-        bloom = new.groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-        found = F.expr("(_set & _bits) <=> _bits")
-        return old.join(F.broadcast(bloom), "_word", "left").withColumn(name, found).drop("_hash", "_set", *probe)
-
-    @contextmanager
-    def holding(self, narrowed: DataFrame) -> Iterator[DataFrame]:
-        """Cache a frame whose size follows the increment's, unless the increment is large."""
-        if self.is_small:
-            with cached(narrowed):
-                yield narrowed
-        else:
-            yield narrowed
+        hashed = F.xxhash64(*values)
+        matched = history.join(self._distinct(hashed), hashed == F.col("_key"), "left")
+        return matched.withColumn(name, F.col("_key").isNotNull()).drop("_key")
+
+    def _distinct(self, hashed: Column) -> DataFrame:
+        keys, most = self.rows.select(hashed.alias("_key")).distinct(), MAX_BROADCAST_KEYS.value(self.rows.sparkSession)
+        return F.broadcast(keys) if self.size <= most or keys.count() <= most else keys
 
 
 def advanced_lots(open_lots: DataFrame, events: DataFrame, each_second: bool) -> DataFrame:
@@ -94,8 +76,6 @@ def earlier_scans(history: DataFrame, increment: Increment) -> DataFrame:
     every new one, so they fold into one weighted row before the shuffle. That keeps the catch-all
     lot, which every increment touches, from dragging its whole past along.
     """
-    if not increment.is_small:
-        return scans(history).select(*_SCAN_COLUMNS)
     related = increment.narrow(history, *LOT_STAGE)
     time = F.when(F.col("in_active_hour"), F.col("event_ts")).otherwise(hour_start(F.col("event_ts")))
     return (

@@ -21,7 +21,7 @@ def upserts(stored: DataFrame, fresh: DataFrame, amount: str) -> DataFrame:
     )
     change = (
         F.when(F.col("stored_stage").isNull(), INSERTED)
-        .when(F.col("stored_amount") == F.col(amount), CONFIRMED)
+        .when(F.col("stored_amount").eqNullSafe(F.col(amount)), CONFIRMED)
         .otherwise(CHANGED)
     )
     return fresh.join(known, list(HOUR_KEY), "left").select(

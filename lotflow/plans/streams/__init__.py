@@ -28,10 +28,11 @@ def consume_and_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a consumer failure over the existing tables; returns every table's rows per day."""
     warehouse = warehouse_with(spark, data_dir, *INPUTS)
-    runs = [start_consumer, fail_and_restart, start_consumer]
+    deliveries = [rows for rows in deliveries_by_time(read_messages(spark, data_dir)) if not rows.isEmpty()]
     with Inbox(spark, MESSAGE) as inbox:
-        for delivery, start in zip(deliveries_by_time(read_messages(spark, data_dir), len(runs)), runs):
+        for number, delivery in enumerate(deliveries):
             inbox.deliver(delivery)
+            start = fail_and_restart if number == len(deliveries) // 2 else start_consumer
             start(inbox.stream(), warehouse).awaitTermination()
         # One more start finds no new message and writes nothing.
         start_consumer(inbox.stream(), warehouse).awaitTermination()

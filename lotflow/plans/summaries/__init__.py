@@ -38,7 +38,7 @@ def monthly_stage_duration(
     spark: SparkSession, data_dir: str, stage: str = "CHECKOUT", year: int = 2025, month: int = 4
 ) -> DataFrame:
     """One stage's mean duration in one month, taken from its hourly means."""
-    hours = hourly.hourly_duration_in_month(hourly.of_stage(read_events(spark, data_dir), stage), year, month)
+    hours = hourly.hourly_means_in_month(hourly.of_stage(read_events(spark, data_dir), stage), year, month)
     return hourly.monthly_duration(hours, stage, year, month)
 
 

@@ -40,7 +40,7 @@ def monthly_duration_grid(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("active_hours"),
             F.sum("pairs").cast("long").alias("pairs"),
-            whole_mean(mean_pair_minutes()).cast("int").alias("avg_minutes"),
+            whole_mean(mean_pair_minutes()).try_cast("int").alias("avg_minutes"),
             (F.sum("pair_minutes").cast("double") / F.sum("pairs").cast("double")).alias("weighted_minutes"),
         )
     )
@@ -101,7 +101,7 @@ def hourly_stage_board(events: DataFrame, route: DataFrame) -> DataFrame:
         "event_date",
         "event_hour",
         "total_items",
-        mean_pair_minutes().alias("avg_minutes"),
+        mean_pair_minutes().try_cast("int").alias("avg_minutes"),
         F.sum("total_items").over(today).alias("items_today"),
     )
 

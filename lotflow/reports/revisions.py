@@ -8,7 +8,7 @@ from lotflow.functions.clock import minutes, minutes_between
 from lotflow.functions.events import closes_cycle, is_finish, opens_cycle
 from lotflow.operators.cycles import cycle_evidence, with_seen_in_time
 from lotflow.operators.frames import with_normalised
-from lotflow.operators.hourly import hourly_duration, hourly_throughput
+from lotflow.operators.hourly import hourly_means, hourly_throughput
 from lotflow.operators.listings import hourly_listing
 from lotflow.operators.pairs import pair_totals, scans
 from lotflow.schemas import HOUR_KEY
@@ -39,13 +39,14 @@ def reconcile_hourly(events: DataFrame, throughput: DataFrame, durations: DataFr
     """Hours in which the stored tables and the events disagree: `differs`, `missing` or `unsupported`."""
     key = ["summary", *HOUR_KEY]
     stored = with_normalised(hourly_listing(throughput, durations), "stage").toDF(*key, "stored_value")
-    fresh = hourly_listing(hourly_throughput(events), hourly_duration(events)).toDF(*key, "fresh_value")
+    fresh = hourly_listing(hourly_throughput(events), hourly_means(events)).toDF(*key, "fresh_value")
     verdict = (
-        F.when(F.col("stored_value").isNull(), "missing")
+        F.when(F.col("is_stored").isNull(), "missing")
         .when(F.col("fresh_value").isNull(), "unsupported")
-        .when(F.col("stored_value") != F.col("fresh_value"), "differs")
+        .when(~F.col("stored_value").eqNullSafe(F.col("fresh_value")), "differs")
     )
-    return stored.join(fresh, key, "full").withColumn("verdict", verdict).where(F.col("verdict").isNotNull())
+    both = stored.withColumn("is_stored", F.lit(True)).join(fresh, key, "full")
+    return both.withColumn("verdict", verdict).where(F.col("verdict").isNotNull()).drop("is_stored")
 
 
 def frozen_cycle_drift(events: DataFrame) -> DataFrame:

@@ -19,9 +19,8 @@ MIN_SLICE_ROWS = Setting("spark.lotflow.minSliceRows", 25_000)
 # A narrow lookup table is broadcast only up to this many rows.
 MAX_BROADCAST_ROWS = Setting("spark.lotflow.maxBroadcastRows", 1_000_000)
 
-# The most 64-bit words in the broadcast filter of an increment's keys. It serves increments of up
-# to eight rows per word.
-KEY_FILTER_WORDS = Setting("spark.lotflow.keyFilterWords", 4_000_000)
+# The distinct keys of an increment, as 64-bit hashes, are broadcast only up to this many.
+MAX_BROADCAST_KEYS = Setting("spark.lotflow.maxBroadcastKeys", 4_000_000)
 
 # A keyed table is compacted once a read would have to merge more writes than this.
 MAX_UNMERGED_WRITES = Setting("spark.lotflow.maxUnmergedWrites", 30)

@@ -92,6 +92,10 @@ class Table:
             return self._scan(self._live(through))
         return self._scan([c for c in self._commits() if c.covers is None and after < c.version <= through])
 
+    def follow(self) -> DataFrame:
+        """A stream of the unpartitioned writes. One that died just before its marker shows up beside its retry."""
+        return self.spark.readStream.schema(self.columns).parquet(f"{self.path}/*-{_FLAT}")
+
     def written_by(self, *steps: Step) -> DataFrame:
         """The rows that these steps wrote."""
         return self._scan([commit for commit in self._commits() if commit.step in steps])

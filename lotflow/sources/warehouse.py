@@ -24,6 +24,7 @@ class Warehouse:
         self.throughput = KeyedTable(spark, f"{root}/throughput", schemas.THROUGHPUT, HOUR_KEY)
         self.durations = KeyedTable(spark, f"{root}/durations", schemas.DURATION, HOUR_KEY)
         self.refresh_log = Table(spark, f"{root}/refresh_log", schemas.REFRESH_ENTRY)
+        self.overflows = Table(spark, f"{root}/overflows", schemas.OVERFLOW)
         self.message_health = KeyedTable(spark, f"{root}/message_health", schemas.MESSAGE_HEALTH, schemas.HEALTH_KEY)
 
         # Messages that came without numbers, under the numbers that ingest gave them.

@@ -51,7 +51,7 @@ class OverdueStarts:
         now = batch.agg(F.max("received_at")).scalar()
 
         with (
-            new.holding(stacked([new.rows, *self._remembered(new, step)])) as scans,
+            cached(stacked([new.rows, *self._remembered(new, step)])) as scans,
             cached(_with_answers(scans, now)) as starts,
         ):
             known_as, answered, overdue = F.col("known_as"), F.col("cleared_at").isNotNull(), F.col("overdue")

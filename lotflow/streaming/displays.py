@@ -1,12 +1,10 @@
-"""The boards and alerts, fed straight from the message stream, beside the consumer and without it."""
+"""The boards and alerts, fed from the stored events, so that they agree with the summaries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lotflow.functions.text import normalised
-from lotflow.operators.decoding import valid_events
-from lotflow.schemas import PLANT_ZONE
 from lotflow.sources.tables import KeyedTable
+from lotflow.sources.warehouse import Warehouse
 from lotflow.streaming import boards
 from lotflow.streaming.alerts import OverdueStarts
 from lotflow.streaming.batches import state_on_disk
@@ -14,10 +12,9 @@ from lotflow.streaming.batches import state_on_disk
 DISPLAYS = ("lots", "output", "overdue")
 
 
-def event_stream(messages: DataFrame, zone: str = PLANT_ZONE) -> DataFrame:
-    """The valid events of a message stream, each id once. Of repeats within one batch any may be kept."""
-    events = valid_events(messages, zone).withColumn("_id", normalised("event_id"))
-    return events.dropDuplicates(["_id"]).drop("_id")
+def event_stream(warehouse: Warehouse) -> DataFrame:
+    """The events that ingest stores, each once. An id recurs only where a failed write was repeated."""
+    return warehouse.events.follow().dropDuplicates(["event_id"])
 
 
 def display_table(spark: SparkSession, display: str, path: str) -> KeyedTable:
@@ -26,11 +23,9 @@ def display_table(spark: SparkSession, display: str, path: str) -> KeyedTable:
     return {"lots": boards.lot_status_table, "output": boards.sliding_throughput_table}[display](spark, path)
 
 
-def start_display(
-    display: str, messages: DataFrame, path: str, zone: str = PLANT_ZONE, interval: str | None = None
-) -> StreamingQuery:
+def start_display(display: str, warehouse: Warehouse, path: str, interval: str | None = None) -> StreamingQuery:
     """Keep the table of one of `DISPLAYS` current under `path`."""
-    spark, events = messages.sparkSession, event_stream(messages, zone)
+    spark, events = warehouse.spark, event_stream(warehouse)
     with state_on_disk(spark):
         if display == "overdue":
             return OverdueStarts(spark, path).watch(events, interval)

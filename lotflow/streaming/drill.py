@@ -20,7 +20,7 @@ class _UnavailableTable(KeyedTable):
 def fail_and_restart(messages: DataFrame, warehouse: Warehouse, zone: str = PLANT_ZONE) -> StreamingQuery:
     """Let the next batch fail at its last summary, after its events are stored; return the restart.
 
-    The warehouse's summaries must be current when the drill begins.
+    The warehouse's summaries must be current when the drill begins, and a message must be waiting.
     """
     failing, durations = Warehouse(warehouse.spark, warehouse.root), warehouse.durations
     failing.durations = _UnavailableTable(durations.spark, durations.path, durations.columns, durations.key)
@@ -29,4 +29,5 @@ def fail_and_restart(messages: DataFrame, warehouse: Warehouse, zone: str = PLAN
     except StreamingQueryException as error:
         if _OUTAGE not in str(error):
             raise
-    return start_consumer(messages, warehouse, zone)
+        return start_consumer(messages, warehouse, zone)
+    raise RuntimeError("the drill found no batch to interrupt")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lotflow.jobs.refresh import Refresh, advance_cycles, refresh_summaries
-from lotflow.operators.frames import with_normalised
-from lotflow.operators.hourly import hourly_throughput, monthly_durations
+from lotflow.operators.hourly import hourly_throughput, mean_pair_minutes, monthly_durations
 from lotflow.operators.increments import Increment
 from lotflow.schemas import INT, LONG, TEXT, schema
 from lotflow.sources.tables import KeyedTable, Step
@@ -61,8 +60,10 @@ def keep_monthly_durations(
     def refresh_months(step: Step) -> None:
         refresh = Refresh(warehouse)
         refresh.durations()
-        revised = with_normalised(warehouse.durations.written_by(refresh.step), "stage")
-        monthly.upsert(monthly_durations(warehouse.durations.read()).join(revised, _MONTH_KEY, "left_semi"), step)
+        revised = warehouse.hour_totals.written_by(refresh.step).select(*_MONTH_KEY).distinct()
+        totals = warehouse.hour_totals.read(narrow=lambda rows: rows.join(revised, _MONTH_KEY, "left_semi"))
+        means = totals.withColumn("avg_minutes", mean_pair_minutes()).dropna(subset="avg_minutes")
+        monthly.upsert(monthly_durations(means), step)
 
     return _store_then(refresh_months, events, warehouse, interval)
 

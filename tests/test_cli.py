@@ -49,11 +49,12 @@ def test_migrating_and_running_plans(spark, lotflow, tmp_path):
     ("display", "measure", "expected"),
     [("lots", "sum(events)", 21), ("output", "sum(finishes)", 8 * 12), ("overdue", "count(*)", 4)],
 )
-def test_displays_follow_the_messages(spark, lotflow, tmp_path, display, measure, expected):
-    sent = [*FIRST_DELIVERY, *FIRST_DELIVERY, event("A", "CORTE", 2, "2025-04-05")]
+def test_displays_follow_the_stored_events(spark, lotflow, tmp_path, display, measure, expected):
+    sent = [*FIRST_DELIVERY, *(row | {"status": 2} for row in FIRST_DELIVERY), event("A", "CORTE", 2, "2025-04-05")]
     messages = [row | {"message_id": number, "body": body_of(row)} for number, row in enumerate(sent)]
     frame(spark, messages, MESSAGE).write.parquet(str(tmp_path / "queue"))
-    lotflow("watch", display, tmp_path / "display", tmp_path / "queue")
+    lotflow("ingest", tmp_path / "plant", tmp_path / "queue")
+    lotflow("watch", display, tmp_path / "display", tmp_path / "plant")
     lotflow("show", display, tmp_path / "display", "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).selectExpr(measure).first()[0] == expected
 

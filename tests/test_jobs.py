@@ -14,7 +14,7 @@ from lotflow.operators.deduplication import new_events
 from lotflow.operators.hourly import hourly_throughput
 from lotflow.schemas import CYCLE, OUTBOUND_EVENT, STORED_EVENT
 from lotflow.schemas import THROUGHPUT as THROUGHPUT_COLUMNS
-from lotflow.settings import KEY_FILTER_WORDS, MAX_UNMERGED_WRITES
+from lotflow.settings import MAX_BROADCAST_KEYS, MAX_UNMERGED_WRITES
 from lotflow.sources.tables import Step
 from tests.support import at, body, body_of, event, frame, message_frame, physical_plan, setting, tuples
 from tests.worked_example import CYCLES, FIRST_DELIVERY, SECOND_DELIVERY, THROUGHPUT, assert_final_summaries
@@ -82,10 +82,10 @@ def test_replaying_the_quarantine_recovers_once_and_keeps_the_rest(spark, wareho
     assert tuples(warehouse.rejects.read(), "body") == [(text,) for text in left]
 
 
-@pytest.mark.parametrize("words", [KEY_FILTER_WORDS.default, 0], ids=["filtered history", "all history"])
-def test_late_events_revise_hours_but_not_cycles(spark, warehouse, words):
+@pytest.mark.parametrize("most_keys", [MAX_BROADCAST_KEYS.default, 0], ids=["few keys", "many keys"])
+def test_late_events_revise_hours_but_not_cycles(spark, warehouse, most_keys):
     repeat = FIRST_DELIVERY[1] | {"item_count": 99}
-    with setting(spark, KEY_FILTER_WORDS.key, words):
+    with setting(spark, MAX_BROADCAST_KEYS.key, most_keys):
         for delivery in (FIRST_DELIVERY, [*SECOND_DELIVERY, repeat]):
             ingest_messages(warehouse, message_frame(spark, [body_of(row) for row in delivery]))
             report = refresh_summaries(warehouse)
@@ -119,6 +119,21 @@ def test_a_span_too_long_for_its_column_does_not_block_the_refresh(warehouse):
     assert tuples(warehouse.cycles.read(), "cycle_start", "cycle_end", "cycle_minutes") == [(at(first), at(last), None)]
     assert tuples(warehouse.durations.read(), "event_year", "avg_minutes") == [(1753, None)]
     assert tuples(warehouse.throughput.read(), "event_year", "total_items") == [(9999, 10)]
+    exact = int((at(last) - at(first)).total_seconds()) // 60
+    recorded = tuples(warehouse.overflows.read(), "summary", "subject", "minutes")
+    assert recorded == [("cycles", "A", exact), ("durations", "PICKING", exact)]
+
+    deliver(warehouse, [event("A", "PICKING", 0, first)])
+    assert ("durations", 0, 1) in tuples(refresh_summaries(warehouse), "summary", "changed_rows", "confirmed_rows")
+
+
+def test_the_log_recounts_a_table_that_another_job_has_written(spark, warehouse):
+    deliver(warehouse, FIRST_DELIVERY)
+    refresh_summaries(warehouse)
+    imported = frame(spark, [event("", "GONE", 1, "08:00", total_items=1)], THROUGHPUT_COLUMNS)
+    warehouse.import_summaries(throughput=imported)
+    deliver(warehouse, SECOND_DELIVERY)
+    assert tuples(refresh_summaries(warehouse), "total_rows") == [(3,), (5,), (9,)]
 
 
 def test_compaction_between_refreshes_counts_nothing_twice(spark, warehouse):

@@ -1,5 +1,6 @@
 """Every plan against the plain SQL beside it."""
 
+import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -14,9 +15,11 @@ WITH_SQL = [name for name, plan in PLANS.items() if plain_sql(plan)]
 
 
 @pytest.fixture(scope="module")
-def folders(data_root, awkward_dir, tmp_path_factory) -> dict[str, str]:
-    empty = write_dataset(tmp_path_factory.mktemp("empty"))
-    return {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty}
+def folders(request, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    found = {"awkward": awkward_dir, "empty": write_dataset(tmp_path_factory.mktemp("empty"))}
+    if "TEST_DATA_DIR" in os.environ:
+        found["sample"] = str(request.getfixturevalue("data_root") / "sf0.01")
+    return found
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +27,8 @@ def outcome(request, spark, folders):
     """Runs the selected tests' plans a few at a time; on small data each leaves most cores idle."""
 
     def run(plant: str, name: str):
+        if plant not in folders:
+            pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
         session = spark.newSession()
         if plant == "awkward":
             # Makes even a few hundred rows take the path meant for oversized groups.
