@@ -11,10 +11,11 @@ from lotflow.jobs import ingest, maintenance
 from lotflow.jobs.migrate import migrate
 from lotflow.jobs.publish import publish_events
 from lotflow.jobs.refresh import refresh_summaries
+from lotflow.jobs.restate import correct_and_restate
 from lotflow.operators.hourly import monthly_duration
 from lotflow.operators.listings import timeline
 from lotflow.plans import all_plans
-from lotflow.schemas import FIRST_STAGE, LAST_STAGE, OUTBOUND_EVENT, PLANT_ZONE
+from lotflow.schemas import FIRST_STAGE, LAST_STAGE, OUTBOUND_EVENT, PLANT_ZONE, ROUTE_STEP
 from lotflow.sources.files import names_in
 from lotflow.sources.messages import FORMATS, open_messages
 from lotflow.sources.tables import Step, Table
@@ -101,6 +102,11 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     maintenance.backfill_month(_existing_warehouse(spark, options), options.year, options.month)
 
 
+def _correct(spark: SparkSession, options: Namespace) -> None:
+    """Mend stage names, positions and double scans in the events, and rebuild the summaries from them."""
+    correct_and_restate(_existing_warehouse(spark, options), spark.read.schema(ROUTE_STEP).parquet(options.route))
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Merge the small files of the tables that only grow, and list the paths they supersede."""
     print(*maintenance.compact_warehouse(_existing_warehouse(spark, options)), sep="\n")
@@ -156,6 +162,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder of input tables, each at NAME.parquet"},
     "display": {"choices": DISPLAYS, "help": "latest status per lot, trailing-hour output, or overdue starts"},
     "folder": {"help": "folder of the display's table"},
+    "route": {"help": "Parquet table of the planned route"},
     "statement": {},
     "stage": {},
     "year": {"type": int},
@@ -183,6 +190,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "refresh": (_refresh, ["warehouse", *_RESULT]),
     "replay": (_replay, ["warehouse", "--zone"]),
     "backfill": (_backfill, ["warehouse", "year", "month"]),
+    "correct": (_correct, ["warehouse", "route"]),
     "compact": (_compact, ["warehouse"]),
     "timeline": (_timeline, ["warehouse", *_RESULT]),
     "monthly": (_monthly, ["warehouse", "stage", "year", "month", *_RESULT]),

@@ -23,7 +23,8 @@ def open_lot_outlook(events: DataFrame, abandoned_after: int = ABANDONED_AFTER_M
     The end is the precedents' usual pause, but not before now, plus their usual time from there on.
     """
     time, now = F.col("event_ts"), F.col("now")
-    lots = ordered_groups(with_normalised(events, *LOT_STAGE), ["lot_id"], [time, finishes_first(), "event_id"])
+    order = [time, finishes_first(), "event_id"]
+    lots = ordered_groups(with_normalised(events, *LOT_STAGE), ["lot_id"], order, chained=True)
     history = (
         lots.overall(closed_at=least(F.when(closes_cycle(), time)), last_ts=greatest(time))
         .after(next_ts=least(time))

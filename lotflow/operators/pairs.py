@@ -19,9 +19,9 @@ from lotflow.schemas import HOUR_KEY, WIDE
 LOT_STAGE = ("lot_id", "stage")
 
 
-def stage_histories(events: DataFrame) -> OrderedGroups:
+def stage_histories(events: DataFrame, chained: bool = False) -> OrderedGroups:
     """Normalised events per lot and stage, in an order where only later finishes follow a start."""
-    return ordered_groups(events, LOT_STAGE, ["event_ts", finishes_first()], spread_ties_by="event_id")
+    return ordered_groups(events, LOT_STAGE, ["event_ts", finishes_first()], spread_ties_by="event_id", chained=chained)
 
 
 def scans(events: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def visits_with_restarts(events: DataFrame) -> DataFrame:
     relevant = with_normalised(events.where(is_start_or_finish() | is_restart()), *LOT_STAGE)
     # Of all later finishes, the next one has the most restarts still ahead of it.
     matched = (
-        stage_histories(relevant)
+        stage_histories(relevant, chained=True)
         .after(restarts_ahead=tally(is_restart()))
         .after(finish_ts=_next_finish(), restarts_beyond=greatest(F.when(is_finish(), F.col("restarts_ahead"))))
     )

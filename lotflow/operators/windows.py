@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from lotflow.operators.frames import stacked, with_column_once
 from lotflow.settings import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
+from lotflow.sources.scratch import materialised
 
 MAX_SLICES = 65_536
 _SLICES_PER_PARTITION = 16
@@ -77,6 +78,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[Column]
     is_split: bool
+    chained: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -112,7 +114,7 @@ class OrderedGroups:
         inherited = {name: f"_inherited_{name}" for name in folds}
         if self.is_split:
             across = self._across_slices(folds, whole_group, backwards).withColumnsRenamed(inherited)
-            rows = rows.join(F.broadcast(across), _SLICE, "left")
+            rows = rows.join(F.broadcast(materialised(across, "carries") if self.chained else across), _SLICE, "left")
         else:
             rows = rows.withColumns({name: F.lit(None) for name in inherited.values()})
 
@@ -145,7 +147,11 @@ class OrderedGroups:
 
 
 def ordered_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], spread_ties_by: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    spread_ties_by: str | None = None,
+    chained: bool = False,
 ) -> OrderedGroups:
     """Prepare `rows` for window aggregates per `keys`, ascending by `order`.
 
@@ -153,7 +159,8 @@ def ordered_groups(
     that tells tied rows apart; it is read only when one tie is too large for a slice.
 
     This counts and samples `rows` right away, and split groups are read once more, so cache an
-    input that is costly to compute.
+    input that is costly to compute. Set `chained` if several calls will follow: what the slices inherit
+    is then stored, so that each call adds one pass instead of doubling them.
     """
     columns = [F.col(column) if isinstance(column, str) else column for column in order]
     row_count = rows.count()
@@ -166,7 +173,7 @@ def ordered_groups(
             if not any(cuts["repeats"].to_pylist()):
                 break
         if cuts.num_rows:
-            return OrderedGroups(_split(rows, keys, position, cuts), keys, columns, is_split=True)
+            return OrderedGroups(_split(rows, keys, position, cuts), keys, columns, is_split=True, chained=chained)
     whole = rows.withColumns({_GROUP: F.lit(None).cast("long"), _SLICE: F.lit(0)})
     return OrderedGroups(whole, keys, columns, is_split=False)
 

@@ -112,6 +112,11 @@ def operator_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.work_sessions(read_events(spark, data_dir))
 
 
+def lot_labour_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operators' minutes to charge to each lot, shared among the lots an operator has open at once."""
+    return workforce.labour_minutes(read_events(spark, data_dir))
+
+
 def operator_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names each operator id has reported under, to trace renamings and shared logins."""
     return workforce.name_history(read_events(spark, data_dir))

@@ -4,7 +4,8 @@ last_scans AS (
     SELECT * FROM scans QUALIFY row_number() OVER (PARTITION BY lot_id ORDER BY event_ts DESC, status, event_id DESC) = 1
 ),
 waits AS (
-    SELECT lot_id, stage, item_count, previous_ts, event_ts FROM scans WHERE status = 0 AND previous_status = 1
+    SELECT lot_id, stage, previous_count AS item_count, previous_ts, event_ts
+    FROM scans WHERE status = 0 AND previous_status = 1
     UNION ALL
     SELECT lot_id, next_stage, item_count, event_ts,
            least((SELECT max(received_at) FROM events) + INTERVAL 1 MICROSECOND, event_ts + INTERVAL 7 DAY)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotflow.jobs import maintenance, refresh
 from lotflow.jobs.migrate import INPUTS
+from lotflow.jobs.restate import correct_and_restate
 from lotflow.operators import cycles, hourly
 from lotflow.operators.frames import with_normalised
 from lotflow.operators.listings import hourly_listing, summary_listing, timeline
@@ -14,7 +15,7 @@ from lotflow.operators.pairs import pairs_per_start
 from lotflow.plans.workspace import empty_warehouse, warehouse_with
 from lotflow.reports.storage import events_per_date
 from lotflow.schemas import DATE, HOUR_KEY, RECEIVED_EVENT, schema
-from lotflow.sources.dataset import read_events, read_table
+from lotflow.sources.dataset import read_events, read_route, read_table
 from lotflow.sources.scratch import scratch_folder
 from lotflow.sources.tables import Step, Table
 
@@ -116,6 +117,13 @@ def backfill_month(spark: SparkSession, data_dir: str, year: int = 2025, month:
     return with_normalised(hourly_listing(warehouse.throughput.read(), warehouse.durations.read()), "stage")
 
 
+def correct_events_and_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend stage names, positions and double scans, and restate the summaries; returns the figures that changed."""
+    warehouse = warehouse_with(spark, data_dir, "events")
+    correct_and_restate(warehouse, read_route(spark, data_dir))
+    return warehouse.restatements.read()
+
+
 def compact_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events by day of arrival, compact them by event date, and describe each date."""
     table = Table(spark, scratch_folder(spark, "events"), schema(RECEIVED_EVENT, arrival_date=DATE))

@@ -40,8 +40,8 @@ def item_count_changes(events: DataFrame) -> DataFrame:
 
 
 def handoffs(events: DataFrame) -> DataFrame:
-    """Starts that directly follow a finish of their lot, with that finish's stage and time in `previous`."""
-    scanned = with_previous_scan(events, "stage", "status", "event_ts")
+    """Starts that directly follow a finish of their lot, with that finish's stage, time and items in `previous`."""
+    scanned = with_previous_scan(events, "stage", "status", "event_ts", "item_count")
     return scanned.where(is_start() & (F.col("previous.status") == FINISH))
 
 
@@ -67,9 +67,11 @@ def stage_queues(events: DataFrame, route: DataFrame, abandoned_after: int = ABA
 
     A lot waits from a finish until the start that directly follows it, in front of that start's stage. If
     nothing has followed yet, it waits in front of the next route step up to the latest arrival, unless the
-    finish closed its cycle. After `abandoned_after` minutes of that it is no longer counted.
+    finish closed its cycle. After `abandoned_after` minutes of that it is no longer counted. The items are
+    those of the finish.
     """
-    ended = handoffs(events).withColumns({"start_ts": F.col("previous.event_ts"), "finish_ts": F.col("event_ts")})
+    span = F.col("previous.event_ts").alias("start_ts"), F.col("event_ts").alias("finish_ts")
+    ended = handoffs(events).select(*LOT_STAGE, "previous.item_count", *span)
     waits = stacked([ended, _open_waits(events, route, abandoned_after)])
     return open_at_each_hour(waits, route_hours(events, route)).select(
         "stage", "hour_ts", F.col("lots").alias("waiting_lots"), F.col("items").alias("waiting_items")

@@ -82,7 +82,7 @@ def production_runs(events: DataFrame) -> DataFrame:
     """Split each lot id into runs: a first-stage start after a last-stage finish begins a new one."""
     was_closing = F.when(opens_cycle() | closes_cycle(), closes_cycle())
     runs = (
-        ordered_groups(with_normalised(events, "lot_id"), ["lot_id"], ["event_ts", "event_id"])
+        ordered_groups(with_normalised(events, "lot_id"), ["lot_id"], ["event_ts", "event_id"], chained=True)
         .before(after_closing=nearest(was_closing))
         .through(reopenings=tally(opens_cycle() & F.col("after_closing")))
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotflow.functions.clock import minutes
+from lotflow.functions.clock import minute_number, minutes
 from lotflow.functions.events import is_finish
 from lotflow.operators.frames import with_normalised
 from lotflow.operators.visits import visits
-from lotflow.operators.windows import greatest, ordered_groups
+from lotflow.operators.windows import greatest, ordered_groups, total
 from lotflow.sources.scratch import materialised
 
 
@@ -39,7 +39,7 @@ def work_sessions(events: DataFrame, break_minutes: int = 120) -> DataFrame:
     after_break = previous.isNull() | (time > previous + minutes(break_minutes))
     scanned = with_normalised(events, "operator_id", "lot_id")
     return (
-        ordered_groups(scanned, ["operator_id"], [time], spread_ties_by="event_id")
+        ordered_groups(scanned, ["operator_id"], [time], spread_ties_by="event_id", chained=True)
         .before(previous_ts=greatest(time))
         .through(session_start=greatest(F.when(after_break, time)))
         .rows.groupBy("operator_id", "session_start")
@@ -52,6 +52,36 @@ def work_sessions(events: DataFrame, break_minutes: int = 120) -> DataFrame:
     )
 
 
+def labour_minutes(events: DataFrame) -> DataFrame:
+    """Per lot: its operators, the minutes in which they had a visit of it open, and its share of those minutes.
+
+    Each operator has a clock that runs at one over their number of open lots. A lot is charged the clock's
+    advance while it is open, so the work follows the number of visits and not their length.
+    """
+    minute, step = F.col("minute"), F.col("step")
+    ends = F.stack(F.lit(2), minute_number("start_ts"), F.lit(1), minute_number("finish_ts"), F.lit(-1))
+    visit_ends = with_normalised(visits(events), "operator_id").select("*", ends.alias("minute", "step"))
+    steps = materialised(visit_ends.groupBy("operator_id", "lot_id", minute).agg(F.sum(step).alias("step")), "steps")
+
+    # From here on, a step says whether the lot as a whole opens or closes.
+    open_visits = F.col("open_visits")
+    per_lot = ordered_groups(steps, ["operator_id", "lot_id"], [minute]).through(open_visits=total(step)).rows
+    per_lot = per_lot.withColumn("step", (open_visits > 0).cast("int") - (open_visits > step).cast("int"))
+    # Decimals keep the difference of two large clock readings exact.
+    advance = F.try_divide((minute - F.col("previous")).cast("decimal(12,0)"), "open_lots").cast("decimal(26,14)")
+    return (
+        ordered_groups(materialised(per_lot, "steps"), ["operator_id"], [minute, "lot_id"], chained=True)
+        .before(open_lots=total(step), previous=greatest(minute))
+        .through(clock=total(advance))
+        .rows.groupBy("lot_id")
+        .agg(
+            F.count_distinct("operator_id").alias("operators"),
+            F.sum(-step * minute).alias("attended_minutes"),
+            F.sum(-step * F.col("clock").cast("decimal(26,14)")).cast("double").alias("labour_minutes"),
+        )
+    )
+
+
 def name_history(events: DataFrame) -> DataFrame:
     """The names under which each operator id has reported, with the current one marked.
 

@@ -4,6 +4,7 @@ Times are TIMESTAMP_NTZ throughout: wall-clock time at the plant, whatever the s
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DecimalType,
@@ -80,6 +81,7 @@ EVENT = schema(
 RECEIVED_EVENT = schema(EVENT, received_at=TIME)
 # `message_id` names the delivery an event came from; it is null for imported and typed events.
 STORED_EVENT = schema(RECEIVED_EVENT, message_id=LONG)
+CORRECTED_EVENT = schema(STORED_EVENT, reasons=ArrayType(TEXT))
 
 OUTBOUND_EVENT = schema(
     event_id=TEXT,
@@ -109,8 +111,10 @@ LOT_PROGRESS = schema(_CYCLE_ENDS, _CALENDAR)
 THROUGHPUT = schema(_STAGE_HOUR, total_items=LONG)
 DURATION = schema(_STAGE_HOUR, avg_minutes=INT)
 HOUR_TOTALS = schema(_STAGE_HOUR, total_items=LONG, pairs=WIDE, pair_minutes=WIDE)
+
 # A cycle or hourly mean whose minutes outgrow the 32 bits of its own table; `subject` is the lot or stage.
 OVERFLOW = schema(schema(summary=TEXT, subject=TEXT), _CALENDAR, minutes=LONG, event_version=LONG)
+RESTATEMENT = schema(schema(summary=TEXT, subject=TEXT), _CALENDAR, old_amount=LONG, new_amount=LONG)
 
 REFRESH_ENTRY = schema(
     event_version=LONG,

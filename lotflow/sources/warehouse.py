@@ -25,6 +25,8 @@ class Warehouse:
         self.durations = KeyedTable(spark, f"{root}/durations", schemas.DURATION, HOUR_KEY)
         self.refresh_log = Table(spark, f"{root}/refresh_log", schemas.REFRESH_ENTRY)
         self.overflows = Table(spark, f"{root}/overflows", schemas.OVERFLOW)
+        self.corrections = Table(spark, f"{root}/corrections", schemas.CORRECTED_EVENT)
+        self.restatements = Table(spark, f"{root}/restatements", schemas.RESTATEMENT)
         self.message_health = KeyedTable(spark, f"{root}/message_health", schemas.MESSAGE_HEALTH, schemas.HEALTH_KEY)
 
         # Messages that came without numbers, under the numbers that ingest gave them.

@@ -9,10 +9,11 @@ import pytest
 from lotflow.jobs.ingest import ingest_messages, load_typed_events, replay_quarantine
 from lotflow.jobs.maintenance import backfill_month, compact_events, compact_warehouse
 from lotflow.jobs.refresh import Refresh, append_cycles, merge_hourly, refresh_summaries
+from lotflow.jobs.restate import correct_and_restate
 from lotflow.operators.cycles import lot_cycles
 from lotflow.operators.deduplication import new_events
 from lotflow.operators.hourly import hourly_throughput
-from lotflow.schemas import CYCLE, OUTBOUND_EVENT, STORED_EVENT
+from lotflow.schemas import CYCLE, OUTBOUND_EVENT, ROUTE_STEP, STORED_EVENT
 from lotflow.schemas import THROUGHPUT as THROUGHPUT_COLUMNS
 from lotflow.settings import MAX_BROADCAST_KEYS, MAX_UNMERGED_WRITES
 from lotflow.sources.tables import Step
@@ -175,6 +176,28 @@ def test_merging_twice_changes_nothing_and_keeps_stored_spellings(spark, warehou
         assert tuples(warehouse.cycles.read(), "lot_id") == [(CYCLES[1][0],), (CYCLES[2][0],), ("a ",), ("a ",)]
 
 
+def test_an_interrupted_correction_is_finished_once_and_refreshes_go_on_from_it(spark, warehouse, monkeypatch):
+    route = frame(spark, [{"stage": stage} for stage in ("PICKING", "FATURAMENTO", "AVÓ", "AVÔ")], ROUTE_STEP)
+    rows = [event("A", " pícking", 0, "07:00"), event("A", "PICKING", 0, "08:00"), event("A", "AVO", 2, "08:00")]
+    deliver(warehouse, [*rows, event("A", "FATURAMENTO", 1, "09:00"), event("a", "FATURAMENTO", 1, "09:00")])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse.throughput, "rewrite", unavailable)
+        correct_and_restate(warehouse, route)
+    correct_and_restate(warehouse, route)
+    versions = [table.version() for table in warehouse.tables().values()]
+    correct_and_restate(warehouse, route)
+
+    assert [table.version() for table in warehouse.tables().values()] == versions
+    originals = [("A", " pícking", ["stage_name", "stage_position"]), ("a", "FATURAMENTO", ["double_scan"])]
+    assert tuples(warehouse.corrections.read(), "lot_id", "stage", "reasons") == originals
+    restated = tuples(warehouse.restatements.read(), "summary", "old_amount", "new_amount")
+    assert restated == [("cycles", 60, 120), ("throughput", 20, 10)]
+    deliver(warehouse, [event("A", "PICKING", 1, "08:30"), event("B", "FATURAMENTO", 1, "09:30", item_count=1)])
+    refresh_summaries(warehouse)
+    assert tuples(warehouse.durations.read(), "event_hour", "avg_minutes") == [(7, 90), (8, 30)]
+    assert tuples(warehouse.throughput.read(), "event_hour", "total_items") == [(8, 10), (9, 11)]
+
+
 def test_a_backfill_writes_only_its_month(spark, warehouse):
     stale = [event("", "GONE", 1, time, total_items=1) for time in ("08:00", "2025-01-01 08:00")]
     warehouse.import_summaries(throughput=frame(spark, stale, THROUGHPUT_COLUMNS))

@@ -62,5 +62,11 @@ def test_plan_copes_without_data(outcome, plant, name):
     assert outcome(plant, name)[0].num_rows == always.get(name, 0)
 
 
+@pytest.mark.parametrize("plan", ["stage_visits", "split_reused_lots", "operator_work_sessions"])
+def test_chained_windows_over_split_groups_plan_one_scan(spark, awkward_dir, tiny_slices, plan):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(PLANS[plan](spark, awkward_dir)))
+    assert sorted("_slice" in columns for columns in scans) == [False, True, True]
+
+
 def test_every_plan_describes_itself():
     assert all(plan.__doc__ for plan in PLANS.values())
