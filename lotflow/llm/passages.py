@@ -32,7 +32,7 @@ from lotflow.sources.scratch import materialised
 _WORD = re.compile(WORD)
 _OUTLINE = """
     paragraphs array<struct<start: int, end: int, node: long, buckets: array<long>>>,
-    excerpt_starts array<int>, excerpt_digests array<long>
+    excerpt_starts array<int>, excerpt_lengths array<int>, excerpt_digests array<long>
 """
 _CUT = "text string, spans array<struct<start: int, end: int>>, words long"
 
@@ -66,7 +66,7 @@ class PassageRules:
         self.jaccard = Jaccard(shingle_words, threshold)
         self.bands = Bands(threshold, recall, permutations)
 
-    def outline(self, text: str) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+    def outline(self, text: str) -> tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray]:
         """A text's banded paragraphs and chosen excerpts. Offsets count words."""
         lines = [line.split() for line in text.lower().encode().split(self.separator)]
         hashes = word_hashes([word for line in lines for word in line])
@@ -76,9 +76,17 @@ class PassageRules:
             for start, end in pairwise(accumulate(map(len, lines), initial=0))
             if end - start >= self.min_words
         ]
+        return paragraphs, *self._excerpts(hashes)
+
+    def _excerpts(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, lengths and digests. Equal excerpts that overlap, as in a stuttering text, become one."""
         excerpts = ngram_hashes(hashes, self.excerpt_words)
-        starts = np.unique(winnowed(excerpts, self.min_words - self.excerpt_words + 1))
-        return paragraphs, starts.astype(np.int32), excerpts[starts].view(np.int64)
+        starts = np.unique(winnowed(excerpts, self.min_words - self.excerpt_words + 1)).astype(np.int32)
+        digests = excerpts[starts].view(np.int64)
+        is_first = np.ones(len(starts), bool)
+        is_first[1:] = (digests[1:] != digests[:-1]) | (np.diff(starts) > self.excerpt_words)
+        ends = starts[np.roll(is_first, -1)] + self.excerpt_words
+        return starts[is_first], ends - starts[is_first], digests[is_first]
 
 
 def without_repeated_passages(docs: DataFrame, rules: PassageRules | None = None) -> DataFrame:
@@ -92,7 +100,7 @@ def without_repeated_passages(docs: DataFrame, rules: PassageRules | None = None
     texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
     outlines = texts.select("row", per_row(rules.outline, _OUTLINE)("text").alias("outline")).select("row", "outline.*")
     outlines = materialised(outlines, "outlines")
-    repeats = _later_paragraphs(texts, outlines, rules).unionByName(_later_excerpts(outlines, rules))
+    repeats = _later_paragraphs(texts, outlines, rules).unionByName(_later_excerpts(outlines))
     spans = materialised(_merged(repeats), "repeats")
 
     name = unused_name(docs)
@@ -121,11 +129,11 @@ def _paragraph_words(texts: DataFrame, members: DataFrame, nodes: DataFrame) ->
     return found.dropDuplicates(["node"])
 
 
-def _later_excerpts(outlines: DataFrame, rules: PassageRules) -> DataFrame:
-    chosen = F.arrays_zip("excerpt_starts", "excerpt_digests")
-    excerpts = outlines.select("row", F.inline(chosen).alias("start", "digest"))
+def _later_excerpts(outlines: DataFrame) -> DataFrame:
+    chosen = F.arrays_zip("excerpt_starts", "excerpt_lengths", "excerpt_digests")
+    excerpts = outlines.select("row", F.inline(chosen).alias("start", "length", "digest"))
     owned = ordered_groups(excerpts, ["digest"], ["row"]).overall(first=least(F.col("row"))).rows
-    end = F.col("start") + rules.excerpt_words
+    end = F.col("start") + F.col("length")
     return owned.where(F.col("row") != F.col("first")).select("row", "start", end.alias("end"))
 
 

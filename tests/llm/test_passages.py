@@ -39,6 +39,11 @@ def test_paragraph_classes_equal_brute_force_in_crowded_buckets(spark, tiny_slic
     assert 20 < left.count("") < 140
 
 
+def test_a_stuttering_text_has_one_excerpt():
+    _, starts, lengths, _ = PassageRules().outline("again " * 5000)
+    assert (starts.tolist(), lengths.tolist()) == ([0], [4990])
+
+
 def test_repeats_go_and_everything_else_stays(spark):
     paragraph, passage, stock_line = prose("paragraph", 120), prose("passage", 50), prose("stock", 39)
     texts = [
