@@ -8,7 +8,7 @@ import pytest
 
 from lotflow.plans import all_plans, plain_sql
 from lotflow.settings import MIN_SLICE_ROWS
-from tests.support import assert_same_rows, physical_plan, run_sql, write_dataset
+from tests.support import assert_same_rows, physical_plan, run_sql, setting, write_dataset
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if plain_sql(plan)]
@@ -64,7 +64,9 @@ def test_plan_copes_without_data(outcome, plant, name):
 
 @pytest.mark.parametrize("plan", ["stage_visits", "split_reused_lots", "operator_work_sessions"])
 def test_chained_windows_over_split_groups_plan_one_scan(spark, awkward_dir, tiny_slices, plan):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(PLANS[plan](spark, awkward_dir)))
+    # With many partitions, a group counts as oversized sooner.
+    with setting(spark, "spark.sql.shuffle.partitions", 64):
+        scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(PLANS[plan](spark, awkward_dir)))
     assert sorted("_slice" in columns for columns in scans) == [False, True, True]
 
 
