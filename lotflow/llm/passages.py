@@ -121,7 +121,7 @@ def _later_paragraphs(texts: DataFrame, outlines: DataFrame, rules: PassageRules
 
 def _paragraph_words(texts: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
     """Read the words of some paragraphs again, each from one of its documents."""
-    places = members.join(nodes, "node").groupBy("node").agg(F.min("member").alias("first"))
+    places = members.groupBy("node").agg(F.min("member").alias("first")).join(nodes, "node")
     places = materialised(places.select("node", "first.*"), "places")
     wanted = places.groupBy("row").agg(F.collect_list(F.struct("node", "start", "end")).alias("places"))
     read = per_row(_words_at, "array<struct<node: long, words: binary, size: int>>")("text", "places")
