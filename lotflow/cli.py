@@ -3,11 +3,13 @@
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.jobs import ingest, maintenance
+from lotflow.jobs.archive import archive_lots
 from lotflow.jobs.migrate import migrate
 from lotflow.jobs.publish import publish_events
 from lotflow.jobs.refresh import refresh_summaries
@@ -54,8 +56,11 @@ def _consume(spark: SparkSession, options: Namespace) -> None:
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Follow the events that a warehouse receives, keeping a live display's table current."""
+    if options.display == "work" and not options.route:
+        raise SystemExit("lotflow: the work display needs --route")
     warehouse = _existing_warehouse(spark, options)
-    start_display(options.display, warehouse, options.folder, options.interval).awaitTermination()
+    route = spark.read.schema(ROUTE_STEP).parquet(options.route) if options.route else None
+    start_display(options.display, warehouse, options.folder, options.interval, route).awaitTermination()
 
 
 def _show(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -112,9 +117,14 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     print(*maintenance.compact_warehouse(_existing_warehouse(spark, options)), sep="\n")
 
 
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Move the lots that were completed and last heard of before a cutoff out of the live event table."""
+    archive_lots(_existing_warehouse(spark, options), options.cutoff)
+
+
 def _timeline(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the events in order of lot, time and stage."""
-    return timeline(_existing_warehouse(spark, options).events.read())
+    return timeline(_existing_warehouse(spark, options).all_events())
 
 
 def _monthly(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -124,7 +134,7 @@ def _monthly(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run Spark SQL over events, rejects, cycles, throughput, durations, overflows and refresh_log."""
+    """Run Spark SQL over events, archive, all_events, rejects, the three summaries, overflows and refresh_log."""
     _existing_warehouse(spark, options).register_views()
     return spark.sql(options.statement)
 
@@ -160,9 +170,10 @@ _ARGUMENTS = {
     "source": {"help": "file or folder to read"},
     "target": {"help": "folder to add the message files to"},
     "data_dir": {"help": "folder of input tables, each at NAME.parquet"},
-    "display": {"choices": DISPLAYS, "help": "latest status per lot, trailing-hour output, or overdue starts"},
+    "display": {"choices": DISPLAYS, "help": "latest status per lot, trailing-hour output, overdue starts, open work"},
     "folder": {"help": "folder of the display's table"},
     "route": {"help": "Parquet table of the planned route"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "a date or time at the plant, such as 2025-03-01"},
     "statement": {},
     "stage": {},
     "year": {"type": int},
@@ -170,6 +181,7 @@ _ARGUMENTS = {
     "--format": {"choices": FORMATS, "help": "layout of the message files (default: by their names)"},
     "--zone": {"type": _zone, "default": PLANT_ZONE, "help": "the plant's time zone (default: %(default)s)"},
     "--interval": {"help": "keep running and refresh this often, e.g. '1 minute'; otherwise catch up and end"},
+    "--route": {"help": "Parquet table of the planned route, for the work display"},
     "--monitor": {"action": "store_true", "help": "also count outcomes per hour in message_health"},
     "--first-stage": {"default": FIRST_STAGE, "help": "the stage that opens a cycle (default: %(default)s)"},
     "--last-stage": {"default": LAST_STAGE, "help": "the stage that closes a cycle (default: %(default)s)"},
@@ -182,7 +194,7 @@ _RESULT = ("--output", "--rows")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "publish": (_publish, ["source", "target", *_STAGES, "--zone"]),
     "consume": (_consume, ["warehouse", "source", "--format", "--zone", "--interval", "--monitor"]),
-    "watch": (_watch, ["display", "folder", "warehouse", "--interval"]),
+    "watch": (_watch, ["display", "folder", "warehouse", "--interval", "--route"]),
     "show": (_show, ["display", "folder", *_RESULT]),
     "ingest": (_ingest, ["warehouse", "source", "--format", "--zone", "--load-id"]),
     "load": (_load, ["warehouse", "source", *_STAGES, "--zone", "--load-id"]),
@@ -192,6 +204,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "backfill": (_backfill, ["warehouse", "year", "month"]),
     "correct": (_correct, ["warehouse", "route"]),
     "compact": (_compact, ["warehouse"]),
+    "archive": (_archive, ["warehouse", "cutoff"]),
     "timeline": (_timeline, ["warehouse", *_RESULT]),
     "monthly": (_monthly, ["warehouse", "stage", "year", "month", *_RESULT]),
     "sql": (_sql, ["warehouse", "statement", *_RESULT]),

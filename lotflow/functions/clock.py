@@ -40,6 +40,16 @@ def hour_number(time: Column | str) -> Column:
     return _units_since_1970(time, "hour", 24)
 
 
+def next_full_hour(time: str) -> Column:
+    """The number of the first full hour at or after a time."""
+    return hour_number(F.col(time) - F.expr("INTERVAL 1 MICROSECOND")) + 1
+
+
+def time_of_hour(number: Column) -> Column:
+    """The inverse of `hour_number`."""
+    return F.timestamp_add("HOUR", number, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Minute boundaries crossed, not time elapsed: 08:10:59 to 08:11:00 is 1."""
     return minute_number(end) - minute_number(start)

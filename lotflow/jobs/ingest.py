@@ -1,11 +1,13 @@
 """Storing events: every input row ends up in the event table or in quarantine."""
 
+from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.functions.clock import wall_clock
+from lotflow.jobs.restore import restore_lots
 from lotflow.operators.decoding import decode_messages, valid_events
 from lotflow.operators.deduplication import new_events
 from lotflow.operators.frames import cached, on_all_cores
@@ -91,8 +93,16 @@ def _numbered(warehouse: Warehouse, messages: DataFrame, step: Step) -> DataFram
 
 
 def _store_new(warehouse: Warehouse, candidates: Increment, step: Step) -> None:
-    with cached(candidates.rows) as rows:
+    """Append the candidates whose ids are neither live nor archived, once their lots are whole in the live table."""
+
+    def with_these_ids(stored: DataFrame) -> DataFrame:
+        return candidates.narrow(stored, "event_id")
+
+    with cached(candidates.rows) as rows, ExitStack() as caches:
         # Fills the cache before the lookup of stored ids and the write both start to compute it.
         rows.count()
-        stored = candidates.narrow(warehouse.events.read().select("event_id"), "event_id")
-        warehouse.events.append(new_events(rows, stored), step)
+        new = new_events(rows, with_these_ids(warehouse.events.read().select("event_id")))
+        if warehouse.archive.version():
+            new = caches.enter_context(cached(new_events(new, warehouse.archive.read(narrow=with_these_ids))))
+            restore_lots(warehouse, Increment.of(new))
+        warehouse.events.append(new, step)

@@ -13,9 +13,9 @@ def backfill_month(warehouse: Warehouse, year: int, month: int, events: DataFram
     """Replace one month of both hourly tables with figures recomputed from the events.
 
     Unlike a refresh, this also removes the month's rows that no event supports. Other months are
-    not written. `events` defaults to the warehouse's own.
+    not written. `events` defaults to the warehouse's own, archived ones included.
     """
-    events = warehouse.events.read() if events is None else events
+    events = warehouse.all_events() if events is None else events
     rebuilt = [
         (warehouse.throughput, hourly_throughput(events.where(in_month(year, month)))),
         (warehouse.durations, in_32_bits(hourly_means_in_month(events, year, month))),
@@ -33,7 +33,7 @@ def compact_events(events: Table) -> None:
 
 
 def compact_warehouse(warehouse: Warehouse) -> list[str]:
-    """Compact the tables that grow by appends; keyed tables do so by themselves.
+    """Compact the archive and the tables that grow by appends; the other keyed tables do so by themselves.
 
     Returns the paths that no job needs any more, for a retention policy to remove once running
     readers have ended. While a refresh is outstanding it may need any of them, and none is returned.
@@ -42,5 +42,7 @@ def compact_warehouse(warehouse: Warehouse) -> list[str]:
     compact_events(warehouse.events)
     for table in (warehouse.rejects, warehouse.typed_rejects, warehouse.cycles, warehouse.refresh_log):
         table.compact()
+    if warehouse.archive.version():
+        warehouse.archive.compact()
     tables = warehouse.tables().values() if is_current else []
     return [path for table in tables for path in table.superseded_paths()]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lotflow.functions.clock import minutes_between
 from lotflow.jobs.concurrency import side_by_side
+from lotflow.jobs.restore import restores
 from lotflow.operators.cycles import completed, is_complete, without_cycle
 from lotflow.operators.frames import cached, in_few_files, stacked
 from lotflow.operators.hourly import in_32_bits, mean_pair_minutes
@@ -69,8 +70,7 @@ class Refresh:
         totals = self.warehouse.hour_totals
         if not totals.has(self.step):
             new = Increment.of(self._events_new_to(totals))
-            history = self.warehouse.events.read(_current_to(totals))
-            with cached(earlier_scans(history, new)) as earlier:
+            with cached(earlier_scans(self._events_known_to(totals), new)) as earlier:
                 totals.upsert(accumulated(totals.read(), added_hour_totals(earlier, new.rows), HOUR_KEY), self.step)
 
     def throughput(self) -> None:
@@ -136,7 +136,13 @@ class Refresh:
         return stacked([written, table.read().agg(F.count("*").alias("total_rows"))])
 
     def _events_new_to(self, follower: Table) -> DataFrame:
-        return self.warehouse.events.appended(after=_current_to(follower), through=self.step.number)
+        events, taken_in = self.warehouse.events, _current_to(follower)
+        return events.appended(after=taken_in, through=self.step.number, but=restores(events, taken_in))
+
+    def _events_known_to(self, follower: Table) -> DataFrame:
+        """The live events that `follower` has taken in, which include all that came back from the archive."""
+        events, taken_in = self.warehouse.events, _current_to(follower)
+        return stacked([events.read(taken_in), *map(events.written_by, restores(events, taken_in))])
 
     def _hours_new_to(self, follower: Table) -> DataFrame:
         """The current totals of the hours that changed since `follower` was last refreshed."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.jobs.refresh import refresh_summaries
+from lotflow.jobs.restore import restore_lots
 from lotflow.operators.corrections import corrected, with_corrections
 from lotflow.operators.cycles import completed, cycle_evidence, is_complete, lot_progress
 from lotflow.operators.frames import with_normalised
@@ -22,7 +23,10 @@ def correct_and_restate(warehouse: Warehouse, route: DataFrame) -> None:
     Frozen cycles change, and rows that no event supports go, imported ones included. The original events
     are kept in `corrections` and the changed figures in `restatements`. The events are replaced last, so a
     run that fails before that finds the same work again; a run that finds none writes nothing.
+
+    Archived lots are corrected too, and are moved back to the live table for that.
     """
+    restore_lots(warehouse)
     refresh_summaries(warehouse)
     version = warehouse.events.version()
     step = Step("correction", version)

@@ -6,6 +6,8 @@ separate maxima over all the lot's events: a lot running over New Year gets the
 12. Take the true time of completion from `cycle_end`.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +66,13 @@ def cycle_spans(events: DataFrame, *extra: Column) -> DataFrame:
     return spans.withColumn("cycle_minutes", minutes_between("cycle_start", "cycle_end"))
 
 
+def closed_lots(events: DataFrame, cutoff: datetime) -> DataFrame:
+    """The completed lots whose events all happened and arrived strictly before `cutoff`, in plant time."""
+    last_heard_of = F.max(F.greatest("event_ts", "received_at")).alias("last_heard_of")
+    is_old = F.col("last_heard_of") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    return lot_progress(cycle_evidence(events), last_heard_of).where(is_complete() & is_old).select("lot_id")
+
+
 def with_seen_in_time(evidence: DataFrame) -> DataFrame:
     """Add `seen_in_time`: whether a row had arrived when its lot's cycle was written.
 

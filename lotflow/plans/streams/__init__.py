@@ -9,12 +9,13 @@ from lotflow.operators.listings import summary_listing
 from lotflow.plans.workspace import empty_warehouse, warehouse_with
 from lotflow.reports.storage import rows_per_day
 from lotflow.schemas import MESSAGE, RECEIVED_EVENT
-from lotflow.sources.dataset import read_events, read_messages
+from lotflow.sources.dataset import read_events, read_messages, read_route
 from lotflow.sources.scratch import scratch_folder
 from lotflow.streaming import boards, summaries
 from lotflow.streaming.alerts import OverdueStarts
 from lotflow.streaming.consumer import start_consumer
 from lotflow.streaming.drill import fail_and_restart
+from lotflow.streaming.open_work import OpenWork
 from lotflow.streaming.replay import Inbox, deliveries_by_month, deliveries_by_time, replay
 
 
@@ -115,3 +116,10 @@ def stream_overdue_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     overdue = OverdueStarts(spark, scratch_folder(spark, "overdue"))
     replay(read_events(spark, data_dir), overdue.watch)
     return overdue.alerts.read()
+
+
+def stream_hourly_work_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open and the unfinished work of every route stage at each full hour, revised by late scans."""
+    work, route = OpenWork(spark, scratch_folder(spark, "open-work")), read_route(spark, data_dir)
+    replay(read_events(spark, data_dir), lambda events: work.watch(events, route))
+    return work.board.read()

@@ -1,21 +1,24 @@
 """The three summaries: computing, merging, maintaining and reading them."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.jobs import maintenance, refresh
+from lotflow.jobs.archive import archive_lots
+from lotflow.jobs.ingest import ingest_messages
 from lotflow.jobs.migrate import INPUTS
 from lotflow.jobs.restate import correct_and_restate
+from lotflow.jobs.restore import restores
 from lotflow.operators import cycles, hourly
 from lotflow.operators.frames import with_normalised
 from lotflow.operators.listings import hourly_listing, summary_listing, timeline
 from lotflow.operators.pairs import pairs_per_start
 from lotflow.plans.workspace import empty_warehouse, warehouse_with
-from lotflow.reports.storage import events_per_date
+from lotflow.reports.storage import events_per_date, lot_locations
 from lotflow.schemas import DATE, HOUR_KEY, RECEIVED_EVENT, schema
-from lotflow.sources.dataset import read_events, read_route, read_table
+from lotflow.sources.dataset import read_events, read_messages, read_route, read_table
 from lotflow.sources.scratch import scratch_folder
 from lotflow.sources.tables import Step, Table
 
@@ -132,3 +135,12 @@ def compact_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table.append(arrivals.hint("rebalance", *layout), partition_by=layout)
     maintenance.compact_events(table)
     return events_per_date(table.read())
+
+
+def archive_closed_lots(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 1)) -> DataFrame:
+    """Archive the lots closed before `cutoff`, then load the message backlog; returns where each lot lies."""
+    warehouse = warehouse_with(spark, data_dir, "events")
+    archive_lots(warehouse, cutoff)
+    ingest_messages(warehouse, read_messages(spark, data_dir))
+    archive = warehouse.archive
+    return lot_locations(warehouse.events.read(), archive.read(), archive.written_by(*restores(archive)))

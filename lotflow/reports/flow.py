@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotflow.functions.clock import at_hour, hour_number, minute_number, minutes, minutes_between, month_start
+from lotflow.functions.clock import (
+    at_hour,
+    hour_number,
+    minute_number,
+    minutes,
+    minutes_between,
+    month_start,
+    next_full_hour,
+)
 from lotflow.functions.events import closes_cycle, finishes_first, is_finish, is_restart, is_start, is_start_or_finish
 from lotflow.operators.cycles import cycle_spans
 from lotflow.operators.frames import stacked, with_normalised
@@ -104,9 +112,8 @@ def open_at_each_hour(spans: DataFrame, grid: DataFrame) -> DataFrame:
     """
 
     def step(time: str, sign: int) -> Column:
-        next_full_hour = hour_number(F.col(time) - F.expr("INTERVAL 1 MICROSECOND")) + 1
         items = F.col("item_count").cast("long") * sign
-        return F.struct(next_full_hour.alias("hour"), F.lit(sign).alias("spans"), items.alias("items"))
+        return F.struct(next_full_hour(time).alias("hour"), F.lit(sign).alias("spans"), items.alias("items"))
 
     def netted(rows: DataFrame, keys: list[str], amounts: list[str]) -> DataFrame:
         return rows.groupBy(*keys, "hour").agg(*(F.sum(name).alias(name) for name in amounts))

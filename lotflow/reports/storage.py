@@ -34,3 +34,19 @@ def rows_per_day(warehouse: Warehouse) -> DataFrame:
     dated["rejects"] = warehouse.rejects.read().select(F.col("received_at").cast("date").alias("row_date"))
     rows = stacked(frame.withColumn("table_name", F.lit(name)) for name, frame in dated.items())
     return rows.groupBy("table_name", "row_date").agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
+
+
+def lot_locations(live: DataFrame, archived: DataFrame, restored: DataFrame) -> DataFrame:
+    """Each lot's events and where they lie. A live lot that occurs in `restored` has been in the archive."""
+
+    def per_lot(events: DataFrame, state: str) -> DataFrame:
+        return events.groupBy(normalised("lot_id").alias("lot_id"), F.lit(state).alias("lot_state")).agg(
+            F.count("*").alias("events"),
+            F.sum("item_count").alias("item_sum"),
+            F.max("received_at").alias("last_received_at"),
+        )
+
+    returned = per_lot(restored, "restored").select("lot_id", F.col("lot_state").alias("moved"))
+    lots = per_lot(live, "live").join(returned, "lot_id", "left")
+    lots = lots.withColumn("lot_state", F.coalesce("moved", "lot_state")).drop("moved")
+    return lots.unionByName(per_lot(archived, "archived"))

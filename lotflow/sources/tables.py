@@ -86,11 +86,12 @@ class Table:
         """The rows now, or as they were at `version`."""
         return self._scan(self._live(version))
 
-    def appended(self, after: int, through: int) -> DataFrame:
-        """The rows added between two versions."""
+    def appended(self, after: int, through: int, but: Sequence[Step] = ()) -> DataFrame:
+        """The rows added between two versions, `but` for those of some steps. After version 0, all rows."""
         if after == 0:
             return self._scan(self._live(through))
-        return self._scan([c for c in self._commits() if c.covers is None and after < c.version <= through])
+        appends = (commit for commit in self._commits() if commit.covers is None and commit.step not in but)
+        return self._scan([commit for commit in appends if after < commit.version <= through])
 
     def follow(self) -> DataFrame:
         """A stream of the unpartitioned writes. One that died just before its marker shows up beside its retry."""

@@ -18,6 +18,7 @@ class Warehouse:
         self.root = root = root.rstrip("/")
 
         self.events = Table(spark, f"{root}/events", schemas.STORED_EVENT)
+        self.archive = KeyedTable(spark, f"{root}/archive", schemas.STORED_EVENT, ["event_id"])
         self.rejects = Table(spark, f"{root}/rejects", schemas.REJECTED_MESSAGE)
         self.typed_rejects = Table(spark, f"{root}/typed_rejects", schemas.REJECTED_EVENT)
         self.cycles = Table(spark, f"{root}/cycles", schemas.CYCLE)
@@ -38,6 +39,11 @@ class Warehouse:
     def tables(self) -> dict[str, Table]:
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 
+    def all_events(self) -> DataFrame:
+        """The live and the archived events, each once even while a move between the two is unfinished."""
+        live = self.events.read()
+        return live.unionByName(self.archive.read().join(live.select("event_id"), "event_id", "left_anti"))
+
     def adopt_events(self, path: str) -> None:
         """Start from an existing Parquet event table, which is read in place and never changed."""
         self.events.adopt(path, _IMPORT)
@@ -52,6 +58,7 @@ class Warehouse:
         self.events.append(events.withColumn("message_id", F.lit(None)), step)
 
     def register_views(self) -> None:
-        """Make every table, as it is now, available to `spark.sql` under its attribute's name."""
+        """Make every table and `all_events`, as they are now, available to `spark.sql` under their names."""
+        self.all_events().createOrReplaceTempView("all_events")
         for name, table in self.tables().items():
             table.read().createOrReplaceTempView(name)

@@ -8,8 +8,9 @@ from lotflow.sources.warehouse import Warehouse
 from lotflow.streaming import boards
 from lotflow.streaming.alerts import OverdueStarts
 from lotflow.streaming.batches import state_on_disk
+from lotflow.streaming.open_work import OpenWork
 
-DISPLAYS = ("lots", "output", "overdue")
+DISPLAYS = ("lots", "output", "overdue", "work")
 
 
 def event_stream(warehouse: Warehouse) -> DataFrame:
@@ -20,14 +21,20 @@ def event_stream(warehouse: Warehouse) -> DataFrame:
 def display_table(spark: SparkSession, display: str, path: str) -> KeyedTable:
     if display == "overdue":
         return OverdueStarts(spark, path).alerts
+    if display == "work":
+        return OpenWork(spark, path).board
     return {"lots": boards.lot_status_table, "output": boards.sliding_throughput_table}[display](spark, path)
 
 
-def start_display(display: str, warehouse: Warehouse, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the table of one of `DISPLAYS` current under `path`."""
+def start_display(
+    display: str, warehouse: Warehouse, path: str, interval: str | None = None, route: DataFrame | None = None
+) -> StreamingQuery:
+    """Keep the table of one of `DISPLAYS` current under `path`. Only "work" needs the planned `route`."""
     spark, events = warehouse.spark, event_stream(warehouse)
     with state_on_disk(spark):
         if display == "overdue":
             return OverdueStarts(spark, path).watch(events, interval)
+        if display == "work":
+            return OpenWork(spark, path).watch(events, route, interval)
         keep = {"lots": boards.keep_lot_status, "output": boards.keep_sliding_throughput}[display]
         return keep(events, display_table(spark, display, path), interval)
