@@ -1,5 +1,6 @@
 """Storing events: every input row ends up in the event table or in quarantine."""
 
+from collections.abc import Callable
 from contextlib import ExitStack
 from uuid import uuid4
 
@@ -10,13 +11,16 @@ from lotflow.functions.clock import wall_clock
 from lotflow.jobs.restore import restore_lots
 from lotflow.operators.decoding import decode_messages, valid_events
 from lotflow.operators.deduplication import new_events
-from lotflow.operators.frames import cached, on_all_cores
+from lotflow.operators.frames import cached, on_all_cores, stacked
 from lotflow.operators.increments import Increment
 from lotflow.operators.validation import is_valid, validate_typed_events
 from lotflow.schemas import EVENT, FIRST_STAGE, LAST_STAGE, MESSAGE, PLANT_ZONE, STORED_EVENT
 from lotflow.sources.tables import Step
 from lotflow.sources.warehouse import Warehouse
 
+# Takes candidate events and returns the `event_id`s among theirs that are stored already.
+IdLookup = Callable[[Increment], DataFrame]
+
 
 def ingest_messages(
     warehouse: Warehouse, messages: DataFrame, zone: str = PLANT_ZONE, step: Step | None = None
@@ -28,18 +32,33 @@ def ingest_messages(
     Returns the step, with which `Table.written_by` finds the rows of this load.
     """
     step = step or Step(f"load-{uuid4().hex}")
-    if warehouse.rejects.has(step):
-        return step
+    if not warehouse.rejects.has(step):
+        quarantine_rest(warehouse, store_messages(warehouse, messages, zone, step), zone, step)
+    return step
+
+
+def store_messages(
+    warehouse: Warehouse, messages: DataFrame, zone: str, step: Step, lookup: IdLookup | None = None
+) -> DataFrame:
+    """Append the valid messages with new ids, and return all messages, numbered, for `quarantine_rest`.
+
+    Without a `lookup`, the ids of all stored events are scanned, which suits a one-off load.
+    """
     messages = _numbered(warehouse, messages, step)
-    size = messages.count()
-    candidates = valid_events(on_all_cores(messages, "message_id", size), zone)
-    _store_new(warehouse, Increment.of(candidates, at_most=size), step)
+    if not warehouse.events.has(step):
+        size = messages.count()
+        candidates = valid_events(on_all_cores(messages, "message_id", size), zone)
+        _store_new(warehouse, Increment.of(candidates, at_most=size), step, lookup)
+    return messages
+
 
+def quarantine_rest(warehouse: Warehouse, messages: DataFrame, zone: str, step: Step) -> None:
+    """Append the messages that `step` did not store to `rejects`, each with its reason."""
+    if warehouse.rejects.has(step):
+        return
     # Only what was left out is decoded a second time, so the bodies never need to be cached.
     left_out = messages.join(warehouse.events.written_by(step), "message_id", "left_anti")
-    rejects = decode_messages(left_out, zone).fillna("duplicate_id", ["reject_reason"])
-    warehouse.rejects.append(rejects, step)
-    return step
+    warehouse.rejects.append(decode_messages(left_out, zone).fillna("duplicate_id", ["reject_reason"]), step)
 
 
 def load_typed_events(
@@ -92,17 +111,20 @@ def _numbered(warehouse: Warehouse, messages: DataFrame, step: Step) -> DataFram
     return warehouse.landed.written_by(step)
 
 
-def _store_new(warehouse: Warehouse, candidates: Increment, step: Step) -> None:
+def _store_new(warehouse: Warehouse, candidates: Increment, step: Step, lookup: IdLookup | None = None) -> None:
     """Append the candidates whose ids are neither live nor archived, once their lots are whole in the live table."""
-
-    def with_these_ids(stored: DataFrame) -> DataFrame:
-        return candidates.narrow(stored, "event_id")
-
     with cached(candidates.rows) as rows, ExitStack() as caches:
         # Fills the cache before the lookup of stored ids and the write both start to compute it.
         rows.count()
-        new = new_events(rows, with_these_ids(warehouse.events.read().select("event_id")))
+        new = new_events(rows, lookup(candidates) if lookup else _scan_for_ids(warehouse, candidates))
         if warehouse.archive.version():
-            new = caches.enter_context(cached(new_events(new, warehouse.archive.read(narrow=with_these_ids))))
-            restore_lots(warehouse, Increment.of(new))
+            restore_lots(warehouse, Increment.of(caches.enter_context(cached(new))))
         warehouse.events.append(new, step)
+
+
+def _scan_for_ids(warehouse: Warehouse, candidates: Increment) -> DataFrame:
+    def with_these_ids(stored: DataFrame) -> DataFrame:
+        return candidates.narrow(stored, "event_id")
+
+    stored = [with_these_ids(warehouse.events.read()), warehouse.archive.read(narrow=with_these_ids)]
+    return stacked(stored).select("event_id")

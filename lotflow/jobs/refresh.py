@@ -34,15 +34,19 @@ def refresh_summaries(warehouse: Warehouse, each_second: bool = False) -> DataFr
     Returns this refresh's three rows of the refresh log, or the last one's if nothing is new. See
     `advanced_lots` for `each_second`.
     """
-    refresh = Refresh(warehouse)
-    if refresh.is_done():
-        return refresh.report()
-    side_by_side(warehouse.spark, lambda: refresh.cycles(each_second), refresh.hour_totals)
-    refresh.throughput()
-    refresh.durations()
-    refresh.record_overflows()
-    refresh.write_log()
-    report = refresh.report()
+
+    def hourly_tables() -> None:
+        refresh.throughput()
+        refresh.durations()
+
+    with warehouse.listed_once():
+        refresh = Refresh(warehouse)
+        if refresh.is_done():
+            return refresh.report()
+        side_by_side(warehouse.spark, lambda: refresh.cycles(each_second), refresh.hour_totals)
+        side_by_side(warehouse.spark, hourly_tables, refresh.record_overflows)
+        refresh.write_log()
+        report = refresh.report()
     if log.isEnabledFor(logging.INFO):
         for entry in report.collect():
             log.info("%s: %d rows inserted, %d changed", entry.summary, entry.inserted_rows, entry.changed_rows)

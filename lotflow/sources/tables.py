@@ -8,7 +8,8 @@ run beside it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -67,13 +68,27 @@ class Table:
         self.path = path
         self.columns = columns
         self._file_columns = columns
+        self._listed: list[_Commit] | None = None
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """For the table's one writer: remember the commits for a block, instead of listing them at every call."""
+        outer, self._listed = self._listed, self._commits()
+        try:
+            yield
+        finally:
+            self._listed = outer
 
     def version(self) -> int:
         return max((commit.version for commit in self._commits()), default=0)
 
-    def steps(self) -> list[Step]:
-        """The named steps taken so far, oldest first."""
-        return [commit.step for commit in self._commits() if commit.step.job]
+    def steps(self, after: int = 0) -> list[Step]:
+        """The named steps taken since version `after`, oldest first."""
+        return [commit.step for commit in self._commits() if commit.step.job and commit.version > after]
+
+    def uncompacted_steps(self) -> list[Step]:
+        """The steps whose own files are still part of the table, so that no retention policy has removed them."""
+        return [commit.step for commit in self._live(None) if commit.step.job]
 
     def has(self, step: Step | None) -> bool:
         return step is not None and any(job == step.job and number >= step.number for job, number in self.steps())
@@ -151,6 +166,9 @@ class Table:
         return conformed(rows, self._file_columns)
 
     def _commits(self) -> list[_Commit]:
+        return self._list_commits() if self._listed is None else self._listed
+
+    def _list_commits(self) -> list[_Commit]:
         return [_Commit.parse(marker) for marker in sorted(names_in(self.spark, f"{self.path}/_commits"))]
 
     def _live(self, version: int | None) -> list[_Commit]:
@@ -179,9 +197,11 @@ class Table:
         return f"{self.path}/{commit.folder}"
 
     def _publish(self, commit: _Commit) -> None:
-        if commit.covers is None and any(other.holds_up_to >= commit.version for other in self._commits()):
+        if commit.covers is None and any(other.holds_up_to >= commit.version for other in self._list_commits()):
             raise RuntimeError(f"another job wrote to {self.path} meanwhile; this write was not published")
         create_marker(self.spark, f"{self.path}/_commits/{commit.marker}")
+        if self._listed is not None:
+            self._listed.append(commit)
 
 
 class KeyedTable(Table):

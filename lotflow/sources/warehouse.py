@@ -1,5 +1,8 @@
 """The tables that ingest and refresh maintain, together in one folder."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,14 @@ class Warehouse:
     def tables(self) -> dict[str, Table]:
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """`Table.listed_once` for all tables, around one batch of the writing job."""
+        with ExitStack() as listings:
+            for table in self.tables().values():
+                listings.enter_context(table.listed_once())
+            yield
+
     def all_events(self) -> DataFrame:
         """The live and the archived events, each once even while a move between the two is unfinished."""
         live = self.events.read()

@@ -19,21 +19,25 @@ def for_each_batch(
     progress_dir: str,
     interval: str | None,
     output_mode: str = "append",
+    kind: str = "",
 ) -> StreamingQuery:
-    """Call `handle` with every batch and a step that is the same when the batch is replayed."""
+    """Call `handle` with every batch and a step that is the same when the batch is replayed.
+
+    `kind` lets `is_stream_step` tell this stream's steps from those of others.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         # Batch ids start over with a new checkpoint; the query's id keeps them from looking done.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, Step(f"{_STREAM_JOB}{query_id}", batch_id))
+        handle(batch, Step(f"{_STREAM_JOB}{kind}{query_id}", batch_id))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode).trigger(**trigger)
     return writer.option("checkpointLocation", progress_dir).start()
 
 
-def is_stream_step(step: Step) -> bool:
-    return step.job.startswith(_STREAM_JOB)
+def is_stream_step(step: Step, kind: str = "") -> bool:
+    return step.job.startswith(_STREAM_JOB + kind)
 
 
 @contextmanager

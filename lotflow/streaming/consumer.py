@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lotflow.jobs.concurrency import side_by_side
 from lotflow.jobs.health import record_health
-from lotflow.jobs.ingest import ingest_messages
+from lotflow.jobs.ingest import quarantine_rest, store_messages
 from lotflow.jobs.refresh import refresh_summaries
 from lotflow.schemas import PLANT_ZONE
 from lotflow.sources.tables import Step
 from lotflow.sources.warehouse import Warehouse
-from lotflow.streaming.batches import for_each_batch, is_stream_step
+from lotflow.streaming.batches import for_each_batch, is_stream_step, state_on_disk
+from lotflow.streaming.seen_ids import CONSUMER, SeenIds
 
 
 def start_consumer(
@@ -25,6 +27,7 @@ def start_consumer(
 
     Cycles come out as if a refresh had run at the end of every second of `received_at`, so the
     interval decides only how fresh the tables are. What each refresh wrote is in `refresh_log`.
+    Repeated ids are recognised in the stream's state, without reading stored events; see `SeenIds`.
 
     Turn `refresh` off to refresh on a schedule of your own. `monitor` also keeps `message_health`.
     """
@@ -34,11 +37,25 @@ def start_consumer(
     if refresh and steps and not is_stream_step(steps[-1]):
         refresh_summaries(warehouse)
 
-    def consume(batch: DataFrame, step: Step) -> None:
-        ingest_messages(warehouse, batch, zone, step)
+    progress_dir = f"{warehouse.root}/_progress/messages"
+    seen = SeenIds(warehouse, progress_dir)
+    seen.seed()
+
+    def account_for(numbered: DataFrame, step: Step) -> None:
+        quarantine_rest(warehouse, numbered, zone, step)
         if monitor:
             record_health(warehouse, step)
+
+    def summarise() -> None:
         if refresh:
             refresh_summaries(warehouse, each_second=True)
 
-    return for_each_batch(messages, consume, f"{warehouse.root}/_progress/messages", interval)
+    def consume(batch: DataFrame, step: Step) -> None:
+        with seen.opened(batch) as (arrived, stored_ids), warehouse.listed_once():
+            # A batch may hold nothing but seeds.
+            if not arrived.isEmpty():
+                numbered = store_messages(warehouse, arrived, zone, step, stored_ids)
+                side_by_side(warehouse.spark, lambda: account_for(numbered, step), summarise)
+
+    with state_on_disk(messages.sparkSession):
+        return for_each_batch(seen.beside(messages, zone), consume, progress_dir, interval, "update", CONSUMER)

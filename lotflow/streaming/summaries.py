@@ -72,7 +72,8 @@ def _store_then(
     refresh: Callable[[Step], object], events: DataFrame, warehouse: Warehouse, interval: str | None
 ) -> StreamingQuery:
     def handle(batch: DataFrame, step: Step) -> None:
-        warehouse.add_events(batch, step)
-        refresh(step)
+        with warehouse.listed_once():
+            warehouse.add_events(batch, step)
+            refresh(step)
 
     return for_each_batch(events, handle, f"{warehouse.root}/_progress/events", interval)

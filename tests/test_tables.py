@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotflow.schemas import CHANGE, LONG, REMOVED, TEXT, schema
 from lotflow.settings import MAX_UNMERGED_WRITES
+from lotflow.sources.files import names_in
 from lotflow.sources.scratch import materialised
 from lotflow.sources.tables import KeyedTable, Step, Table
 from tests.support import frame, setting, tuples
@@ -146,3 +147,13 @@ def test_working_files_go_to_the_shared_checkpoint_folder(spark, rows, tmp_path)
         context.setCheckpointDir(str(tmp_path))
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     assert all(shared.removeprefix("file:") in file for file in materialised(rows(a=1), "test").inputFiles())
+
+
+def test_a_writer_lists_the_commits_once_and_again_only_to_publish(table, rows, monkeypatch):
+    listings = []
+    monkeypatch.setattr("lotflow.sources.tables.names_in", lambda *where: listings.append(where) or names_in(*where))
+    with table.listed_once():
+        for _ in range(2):
+            table.append(rows(a=1), Step("load"))
+        assert (table.version(), tuples(table.read()), len(listings)) == (1, [("a", 1)], 2)
+    assert (table.version(), len(listings)) == (1, 3)
