@@ -8,26 +8,30 @@ blocks, so they share a cell in at least one of the grids that are one unit wide
 blocks. Points of a cell are tested against the bound and then verified on their fingerprints. No
 link is missed. At d = 2, an unrelated pair shares a cell with a chance of about 2 in a billion.
 
-Copies are folded into one fingerprint before the join, and crowded cells are salted.
+Copies are folded into one fingerprint before the join. Crowded cells are counted in slices and joined
+with a salt, which spreads their comparisons over many tasks.
 """
 
 from functools import partial
 from itertools import combinations, repeat
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lotflow.llm.batches import per_row
 from lotflow.llm.components import with_leader
 from lotflow.llm.corpus import broadcast_if_small, join_by_row, row_key, unused_name, whole_text
+from lotflow.operators.windows import ordered_groups, total
 from lotflow.sources.scratch import materialised
 
 _SEED = 42
 _SEGMENTS = 32
 _LOW_BITS = 0x5555555555555555
 _BLOCKS = 8
+# The low bits of a cell's name number its grid, of at most 70.
+_GRID_BITS = 7
 # A crowded cell is divided so that a task compares about this many of its points with the others.
 _POINTS_PER_SALT = 256
 
@@ -68,30 +72,25 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def close_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
-    """The pairs of different values, in a table of one long column, that differ in at most `max_bits`.
-
-    A pair is given once for each grid in which it shares a cell.
-    """
+    """The pairs of different values, in a table of one long column, that differ in at most `max_bits`, each once."""
     if not 0 <= max_bits < _BLOCKS:
         raise ValueError(f"max_bits must be between 0 and {_BLOCKS - 1}")
-    point = segment_counts(F.col("one"))
-    cells = F.array(*(F.xxhash64(F.lit(grid), point.bitwiseAND(grid)) for grid in _grids(max_bits)))
-    occupied = (
-        fingerprints.toDF("one")
-        .distinct()
-        .select("one", F.explode(cells).alias("cell"))
-        .withColumn("crowd", F.count("*").over(Window.partitionBy("cell")))
-    )
-    shared = materialised(occupied.where(F.col("crowd") > 1), "cells")
+    grids = _grids(max_bits)
+    shared = _shared_cells(materialised(fingerprints.toDF("one").distinct(), "points"), grids)
 
+    one, other, point = F.col("one"), F.col("other"), segment_counts(F.col("one"))
     salts = F.ceil(F.col("crowd") / _POINTS_PER_SALT)
-    ones = shared.select("cell", "one", F.pmod(F.xxhash64("one"), salts).alias("salt"))
+    ones = shared.select("cell", one, point.alias("here"), F.pmod(F.xxhash64(one), salts).alias("salt"))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    others = shared.select("cell", F.col("one").alias("other"), every_salt.alias("salt"))
-    one, other = F.col("one"), F.col("other")
-    in_range = (one < other) & (manhattan_distance(segment_counts(one), segment_counts(other)) <= max_bits)
+    others = shared.select("cell", one.alias("other"), point.alias("there"), every_salt.alias("salt"))
+
+    here, there = F.col("here"), F.col("there")
+    in_range = (one < other) & (manhattan_distance(here, there) <= max_bits)
     verified = F.bit_count(one.bitwiseXOR(other)) <= max_bits
-    return ones.join(others, ["cell", "salt"]).where(in_range).where(verified).select("one", "other")
+    # A close pair shares a cell in most grids, and only the first of them reports it.
+    shared_grids = (F.when(here.bitwiseXOR(there).bitwiseAND(mask) == 0, grid) for grid, mask in enumerate(grids))
+    is_first = F.coalesce(*shared_grids) == F.col("cell").bitwiseAND(2**_GRID_BITS - 1)
+    return ones.join(others, ["cell", "salt"]).where(in_range & verified & is_first).select(one, other)
 
 
 def segment_counts(fingerprints: Column) -> Column:
@@ -112,6 +111,15 @@ def _grids(max_bits: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _shared_cells(fingerprints: DataFrame, grids: list[int]) -> DataFrame:
+    """Each fingerprint `one` with every `cell` in which it is not alone, and that cell's `crowd`."""
+    point = segment_counts(F.col("one"))
+    cells = (F.shiftleft(F.xxhash64(point.bitwiseAND(mask)), _GRID_BITS) + grid for grid, mask in enumerate(grids))
+    entries = fingerprints.select("one", F.explode(F.array(*cells)).alias("cell"))
+    counted = ordered_groups(entries, ["cell"], ["one"]).overall(crowd=total(F.lit(1))).rows
+    return materialised(counted.where(F.col("crowd") > 1), "cells")
+
+
 def _with_group_leader(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     node = per_row(partial(fingerprint, shingle_words=shingle_words), "long")(whole_text().cast("binary"))
     members = materialised(docs.select(row_key().alias("member"), node.alias("node")), "fingerprints")

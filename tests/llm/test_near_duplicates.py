@@ -1,5 +1,5 @@
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,7 @@ def test_the_embedding_counts_bits_per_segment(spark):
 
 
 @pytest.mark.parametrize("max_bits", [0, 2, 3])
-def test_the_range_join_finds_every_close_pair_and_no_other(spark, monkeypatch, max_bits):
+def test_the_range_join_finds_every_close_pair_once_and_no_other(spark, monkeypatch, max_bits):
     monkeypatch.setattr(simhash, "_POINTS_PER_SALT", 4)
     draw = random.Random(3)
     centres = [0, 2**64 - 1, 0x5555555555555555, draw.getrandbits(64)]
@@ -51,7 +51,15 @@ def test_the_range_join_finds_every_close_pair_and_no_other(spark, monkeypatch,
     close = [(one, other) for one, other in combinations(values, 2) if (one ^ other).bit_count() <= max_bits]
     expected = {tuple(sorted(signed(pair))) for pair in close}
     frame = spark.createDataFrame(pa.table({"value": signed(values) * 2}))
-    assert set(tuples(simhash.close_fingerprints(frame, max_bits))) == expected
+    assert tuples(simhash.close_fingerprints(frame, max_bits)) == sorted(expected)
+
+
+def test_a_cell_that_holds_most_fingerprints_is_split_and_loses_no_pair(spark, tiny_slices):
+    # Segments of 01 and 10 have the same bit count, so all these fingerprints are one point.
+    crowd = [sum(segment << 2 * at for at, segment in enumerate(chosen)) for chosen in product((1, 2), repeat=9)]
+    expected = [pair for pair in combinations(sorted(crowd), 2) if (pair[0] ^ pair[1]).bit_count() <= 2]
+    with setting(spark, "spark.sql.shuffle.partitions", 64):
+        assert tuples(simhash.close_fingerprints(spark.createDataFrame(pa.table({"value": crowd})), 2)) == expected
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [0, 1_000_000])
