@@ -56,3 +56,4 @@ class TemporaryFolder:
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -5,6 +5,7 @@ a batch exactly if its count is more than the batch alone explains. So a batch l
 reads no stored event, however long the history is.
 
 Ids that other jobs have stored enter the count as seeds, which are written when the consumer starts.
+Until they are certain to be counted, batches are also checked against those ids directly.
 """
 
 from collections.abc import Iterator
@@ -38,15 +39,9 @@ class SeenIds:
         self._seeds = Table(warehouse.spark, f"{progress_dir}/seeds", schema(event_id=TEXT))
 
     def seed(self) -> None:
-        """Write the ids that other jobs have stored since the last start; all ids if those were compacted since."""
-        events, seeded = self._warehouse.events, self._seeds.steps()
-        since = set(events.steps(after=seeded[-1].number)) - set(restores(events)) if seeded else set()
-        loads = {step for step in since if not is_stream_step(step, CONSUMER)}
-        step = Step("seed", events.version())
-        if not seeded or not loads <= set(events.uncompacted_steps()):
-            self._seeds.append(self._warehouse.all_events(), step)
-        elif loads:
-            self._seeds.append(events.written_by(*loads), step)
+        """Write the ids that other jobs have stored since the last start."""
+        for events in self._unseeded():
+            self._seeds.append(events, Step("seed", self._warehouse.events.version()))
 
     def beside(self, messages: DataFrame, zone: str) -> DataFrame:
         """The stream of messages, plus a row for each id that a batch repeats. Run it in update mode."""
@@ -73,7 +68,17 @@ class SeenIds:
     def _stored(self, repeats: DataFrame, candidates: Increment) -> DataFrame:
         in_batch = _sightings(candidates.rows).toDF("event_id", "in_batch")
         counted = repeats.join(in_batch, "event_id").where(F.col("sightings") > F.col("in_batch")).select("event_id")
-        return counted.union(candidates.narrow(self._recent_seeds(), "event_id"))
+        uncounted = stacked([self._recent_seeds(), *self._unseeded()]).select("event_id")
+        return counted.union(candidates.narrow(uncounted, "event_id"))
+
+    def _unseeded(self) -> list[DataFrame]:
+        """What other jobs have stored since the last seed, if anything; all events if that was compacted since."""
+        events, seeded = self._warehouse.events, self._seeds.steps()
+        since = set(events.steps(after=seeded[-1].number)) - set(restores(events)) if seeded else set()
+        loads = {step for step in since if not is_stream_step(step, CONSUMER)}
+        if not seeded or not loads <= set(events.uncompacted_steps()):
+            return [self._warehouse.all_events()]
+        return [events.written_by(*loads)] if loads else []
 
     def _recent_seeds(self) -> DataFrame:
         """The seeds since the consumer's last write. A replayed batch was planned without them."""

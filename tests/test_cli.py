@@ -1,7 +1,7 @@
 import pytest
 
 from lotflow.cli import main
-from lotflow.schemas import MESSAGE, OUTBOUND_EVENT
+from lotflow.schemas import MESSAGE, OUTBOUND_EVENT, ROUTE_STEP
 from tests.support import body_of, event, frame, tuples, write_dataset
 from tests.worked_example import FIRST_DELIVERY, SECOND_DELIVERY, THROUGHPUT
 
@@ -39,6 +39,8 @@ def test_migrating_and_running_plans(spark, lotflow, tmp_path):
     lotflow("migrate", plant, data_dir)
     lotflow("backfill", plant, 2025, 4)
     assert "|CHECKOUT|21 " in lotflow("monthly", plant, "CHECKOUT", 2025, 4)
+    lotflow("archive", plant, "2026-01-01")
+    assert "|3 " in lotflow("sql", plant, "SELECT count(DISTINCT upper(rtrim(lot_id))) FROM archive")
     assert FIRST_DELIVERY[0]["event_id"] in lotflow("timeline", plant, "--rows", 1)
 
     lotflow("run", "hourly_throughput", data_dir, "--output", tmp_path / "result")
@@ -47,14 +49,20 @@ def test_migrating_and_running_plans(spark, lotflow, tmp_path):
 
 @pytest.mark.parametrize(
     ("display", "measure", "expected"),
-    [("lots", "sum(events)", 21), ("output", "sum(finishes)", 8 * 12), ("overdue", "count(*)", 4)],
+    [
+        ("lots", "sum(events)", 21),
+        ("output", "sum(finishes)", 8 * 12),
+        ("overdue", "count(*)", 4),
+        ("work", "count_if(date(hour_ts) = '2025-04-05')", 24),
+    ],
 )
 def test_displays_follow_the_stored_events(spark, lotflow, tmp_path, display, measure, expected):
     sent = [*FIRST_DELIVERY, *(row | {"status": 2} for row in FIRST_DELIVERY), event("A", "CORTE", 2, "2025-04-05")]
     messages = [row | {"message_id": number, "body": body_of(row)} for number, row in enumerate(sent)]
     frame(spark, messages, MESSAGE).write.parquet(str(tmp_path / "queue"))
     lotflow("ingest", tmp_path / "plant", tmp_path / "queue")
-    lotflow("watch", display, tmp_path / "display", tmp_path / "plant")
+    frame(spark, [{"stage": "CORTE", "step_no": 1}], ROUTE_STEP).write.parquet(str(tmp_path / "route"))
+    lotflow("watch", display, tmp_path / "display", tmp_path / "plant", "--route", tmp_path / "route")
     lotflow("show", display, tmp_path / "display", "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).selectExpr(measure).first()[0] == expected
 

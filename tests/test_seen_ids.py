@@ -61,3 +61,16 @@ def test_ids_stored_between_a_failed_batch_and_its_replay_are_refused(spark, war
     assert warehouse.events.version() == version
     consume("e", "B", "f")
     assert tuples(warehouse.events.appended(after=version, through=version + 1), "event_id") == [("f",)]
+
+
+def test_ids_stored_between_two_batches_of_a_running_consumer_are_refused(spark, warehouse):
+    with Inbox(spark, MESSAGE) as inbox:
+        query = start_consumer(inbox.stream(), warehouse, interval="1 second", refresh=False)
+        try:
+            query.processAllAvailable()
+            load(warehouse, "A")
+            inbox.deliver(message_frame(spark, [body(id="a"), body(id="b")]).coalesce(1))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(warehouse.events.read(), "event_id") == [("A",), ("b",)]
