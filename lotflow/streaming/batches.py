@@ -11,6 +11,8 @@ from lotflow.sources.tables import KeyedTable, Step
 _STREAM_JOB = "stream-"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A batch then saves only its own changes, and snapshots are made in the background.
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def for_each_batch(
@@ -43,14 +45,15 @@ def is_stream_step(step: Step, kind: str = "") -> bool:
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries started in this block keep their state in RocksDB, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    defaults = {_STATE_STORE: _ROCKSDB, _CHANGELOG: "true"}
+    unset = [key for key in defaults if not spark.conf.get(key, None)]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def keep_aggregate(aggregate: DataFrame, table: KeyedTable, interval: str | None) -> StreamingQuery:
