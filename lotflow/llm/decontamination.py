@@ -9,7 +9,9 @@ the same way, so a document that holds a window is certain to hold its fingerpri
 3. Those windows are joined with the benchmark's on their words, so no hash collision counts.
 
 The first join happens in the scanning task if the benchmark is counted to be small enough, and by a
-shuffle otherwise. Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z folded.
+shuffle otherwise. Shuffles are salted where a fingerprint or window occurs in very many documents.
+
+Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z folded.
 """
 
 import string
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from lotflow.llm.batches import per_row
 from lotflow.llm.corpus import broadcast_if_small, join_by_row, row_key, whole_text
 from lotflow.llm.hashing import ngram_hashes, winnowed, word_hashes
+from lotflow.llm.salting import CrowdedKeys
 from lotflow.settings import Setting
 from lotflow.sources.scratch import materialised
 
@@ -46,7 +49,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     `item_ids` (of the items with such a window, sorted). Null and wordless texts have no windows and no
     hits. A repeated `item_id` is listed once; an item without one is found but not listed.
     """
-    scanned, matches = _matches(docs, benchmark, _Winnower(window_words, gram_words))
+    scanned, matches = _matches(docs, benchmark, _Winnower(window_words, gram_words), "inner")
     hits = matches.groupBy("row").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("positions")))).alias("hit_words"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -59,7 +62,7 @@ def without_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 5
 ) -> DataFrame:
     """Drop the rows that hold any window of the benchmark. All others stay, repeats included."""
-    _, matches = _matches(docs, benchmark, _Winnower(window_words, gram_words))
+    _, matches = _matches(docs, benchmark, _Winnower(window_words, gram_words), "left_semi")
     contaminated = materialised(matches.select("row").distinct(), "contaminated")
     return join_by_row(docs, broadcast_if_small(contaminated), "left_anti")
 
@@ -106,15 +109,16 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_FOLDED).split()
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, winnower: _Winnower) -> tuple[DataFrame, DataFrame]:
-    """The scanned documents, and a row for each document, window that it holds, and item of that window."""
+def _matches(docs: DataFrame, benchmark: DataFrame, winnower: _Winnower, how: str) -> tuple[DataFrame, DataFrame]:
+    """The scanned documents, and a row for each window that one holds; in an inner join, for each of its items."""
     text = whole_text().cast("binary")
     items = benchmark.select("item_id", per_row(winnower.item, _ITEM)(text).alias("item")).select("item_id", "item.*")
     items = materialised(items, "benchmark")
     scanned = _scanned(docs.select(row_key().alias("row"), text.alias("text")), items, winnower)
     scanned = materialised(scanned.select("row", "scan.*"), "candidates")
     windows = items.select("item_id", F.explode("windows").alias("window"))
-    return scanned, scanned.select("row", F.inline("candidates")).join(windows, "window")
+    candidates = scanned.select("row", F.inline("candidates"))
+    return scanned, CrowdedKeys.of(candidates, "window").join(candidates, windows, spread_by="row", how=how)
 
 
 def _scanned(texts: DataFrame, items: DataFrame, winnower: _Winnower) -> DataFrame:
@@ -126,7 +130,8 @@ def _scanned(texts: DataFrame, items: DataFrame, winnower: _Winnower) -> DataFra
         return texts.withColumn("scan", per_row(partial(winnower.scan, known=known, lengths=lengths), _SCAN)("text"))
 
     own = per_row(partial(winnower.fingerprints, lengths=lengths), "array<long>")("text")
-    hits = texts.select("row", F.explode(own).alias("fingerprint")).join(materialised(wanted, "wanted"), "fingerprint")
+    chosen = materialised(texts.select("row", F.explode(own).alias("fingerprint")), "fingerprints")
+    hits = CrowdedKeys.of(chosen, "fingerprint").join(chosen, materialised(wanted, "wanted"), spread_by="row")
     with_hits = texts.join(hits.groupBy("row").agg(F.collect_set("fingerprint").alias("hits")), "row", "left")
     scan = per_row(partial(winnower.scan, lengths=lengths), _SCAN)
     return with_hits.withColumn("scan", scan("text", F.sort_array(F.coalesce("hits", F.array()))))

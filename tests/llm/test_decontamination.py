@@ -39,6 +39,14 @@ def test_overlap_equals_brute_force(spark, max_broadcast):
     assert all(row["item_ids"] == [9, 10] for row in rows[:21])
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1_000_000])
+def test_a_window_in_most_documents_is_found_in_each(spark, max_broadcast):
+    docs = corpus(spark, [f"{number} {part(0, 10 if number % 4 else 9)}" for number in range(1200)])
+    with setting(spark, MAX_BROADCAST_FINGERPRINTS.key, max_broadcast):
+        overlap = benchmark_overlap(docs, table(spark, "benchmark", [(0, ITEM), (1, ITEM)]))
+    assert column(overlap, "item_ids") == [[0, 1] if number % 4 else [] for number in range(1200)]
+
+
 def test_rows_go_by_their_own_text_even_if_ids_repeat(spark):
     rows = [(1, ITEM), (1, part(0, 9)), (None, ITEM), (None, None), (2, "clean"), (2, "clean")]
     docs = table(spark, "documents", [document(*row) for row in rows])
