@@ -49,14 +49,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Keep exactly one row of each of the `near_duplicate_groups`: its first, and that once if it is repeated."""
-    first_rows = _with_group_leader(docs, shingle_words, max_bits).where(F.col("member") == F.col("leader"))
-    leaders = materialised(first_rows.groupBy(F.col("member").alias("row")).count(), "kept")
-    kept = join_by_row(docs, broadcast_if_small(leaders.select("row")), "left_semi")
-    if leaders.where(F.col("count") > 1).isEmpty():
+    """Keep exactly one row of each of the `near_duplicate_groups`: its first, and that once if it is repeated.
+
+    Only rows that have a copy are looked up, so the lookup grows with the duplicates and not with the corpus.
+    """
+    is_first = (F.col("member") == F.col("leader")).alias("is_first")
+    rows = _with_group_leader(docs, shingle_words, max_bits).groupBy(F.col("member").alias("row"), is_first).count()
+    surplus = materialised(rows.where(~F.col("is_first") | (F.col("count") > 1)), "surplus")
+    kept = join_by_row(docs, broadcast_if_small(surplus.select("row")), "left_anti")
+    repeated = surplus.where("is_first").select("row")
+    if repeated.isEmpty():
         return kept
     key = unused_name(docs)
-    return kept.withColumn(key, row_key()).dropDuplicates([key]).drop(key)
+    repeats = join_by_row(docs, broadcast_if_small(repeated), "left_semi")
+    return kept.union(repeats.withColumn(key, row_key()).dropDuplicates([key]).drop(key))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
