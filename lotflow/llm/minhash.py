@@ -2,7 +2,8 @@
 
 A bucket can hold a large share of all texts, so its pairs are never formed as rows:
 
-1. Each text is compared with one pivot of its bucket. That connects most groups of near copies.
+1. Each text is compared with one pivot of its bucket. That connects most groups of near copies. The
+   pivot of a large group is copied to many tasks.
 2. A bucket whose other texts still lie in several components is cut into blocks. A task takes two
    blocks, compares only texts that are not connected yet, and returns just the links that connect
    them. Blocks of the bucket's largest component never meet each other.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from lotflow.llm.batches import per_row
 from lotflow.llm.components import connected_components
 from lotflow.llm.hashing import MULTIPLIER
+from lotflow.llm.salting import CrowdedKeys
 from lotflow.operators.windows import greatest, least, ordered_groups, with_lookup
 from lotflow.settings import Setting
 from lotflow.sources.scratch import materialised
@@ -119,8 +121,9 @@ def _with_their_pivots(entries: DataFrame, texts: DataFrame) -> DataFrame:
     def side(key: str) -> DataFrame:
         return texts.select("node", F.struct(F.col("node").alias("component"), "words")).toDF(key, f"of_{key}")
 
-    pairs = entries.select("node", "pivot").distinct().join(side("node"), "node").join(side("pivot"), "pivot")
-    return pairs.select(F.array("of_pivot", "of_node").alias("texts"))
+    pairs = materialised(entries.select("node", "pivot").distinct(), "pivot-pairs")
+    with_texts = CrowdedKeys.of(pairs, "pivot").join(pairs.join(side("node"), "node"), side("pivot"), spread_by="node")
+    return with_texts.select(F.array("of_pivot", "of_node").alias("texts"))
 
 
 def _unsettled_block_pairs(entries: DataFrame, texts: DataFrame) -> DataFrame:

@@ -39,6 +39,12 @@ def test_paragraph_classes_equal_brute_force_in_crowded_buckets(spark, tiny_slic
     assert 20 < left.count("") < 140
 
 
+def test_one_paragraph_stays_of_a_group_too_large_for_one_task(spark):
+    texts = [f"{prose('common', 99)} {number}" for number in range(900)]
+    rules = PassageRules(min_words=100, excerpt_words=100)
+    assert column(without_repeated_passages(corpus(spark, texts), rules), "text") == [texts[0]] + [""] * 899
+
+
 def test_a_stuttering_text_has_one_excerpt():
     _, starts, lengths, _ = PassageRules().outline("again " * 5000)
     assert (starts.tolist(), lengths.tolist()) == ([0], [4990])
