@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from lotflow.sources.scratch import materialised
 MAX_SLICES = 65_536
 _SLICES_PER_PARTITION = 16
 _SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_TASK = 131_072
 
 # `_group` is null in rows of groups that are not split. `_slice` is unique across split groups.
 _GROUP, _SLICE, _CUTS = "_group", "_slice", "_cuts"
@@ -232,20 +234,30 @@ def _cuts_per_group(
     rows: DataFrame, keys: Sequence[str], position: Column, row_count: int, slice_count: int
 ) -> DataFrame:
     """The sorted cut points of each group that would fill more than half a shuffle partition."""
-    fraction = min(1.0, slice_count * _SAMPLES_PER_SLICE / row_count)
+    points = rows.select(*keys, position.alias("point"))
     fewest_slices = max(1, slice_count // (2 * _shuffle_partitions(rows))) if keys else 0
     cuts = F.filter(F.sort_array("points"), lambda point, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
     return (
-        rows.select(*keys, position.alias("point"))
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
+        _sample_in_ranges(points, row_count, slice_count * _SAMPLES_PER_SLICE)
+        .groupBy("_range", *keys)
         .agg(F.collect_list("point").alias("points"))
-        .where(F.size("points") >= fewest_slices * _SAMPLES_PER_SLICE)
-        .select(*keys, cuts.alias(_CUTS))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.flatten(F.collect_list(cuts))).alias(_CUTS))
+        .where(F.size(_CUTS) >= fewest_slices)
         .withColumn("repeats", F.size(F.array_distinct(_CUTS)) < F.size(_CUTS))
     )
 
 
+def _sample_in_ranges(rows: DataFrame, row_count: int, size: int) -> DataFrame:
+    """About `size` of the rows, each with the `_range` of their order that it lies in. A task can hold any range."""
+    sample = rows.sample(min(1.0, size / row_count), seed=0)
+    ranges = ceil(min(size, row_count) / _SAMPLES_PER_TASK)
+    if ranges > 1:
+        # Spark reads its input once more to choose the ranges. The number lets it divide equal rows.
+        sample = materialised(sample.withColumn("_number", F.monotonically_increasing_id()), "sample")
+    return sample.repartitionByRange(ranges, *sample.columns).withColumn("_range", F.spark_partition_id())
+
+
 def _split(rows: DataFrame, keys: Sequence[str], position: Column, cuts: pa.Table) -> DataFrame:
     """Label the rows of the groups that have `cuts` with their group and slice."""
     labelled = cuts.select([*keys, _CUTS]).append_column(_GROUP, [np.arange(1, cuts.num_rows + 1)])

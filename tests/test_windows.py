@@ -67,6 +67,15 @@ def test_no_window_holds_much_of_a_group_with_a_third_of_all_rows(spark, distinc
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 50_000
 
 
+@pytest.mark.parametrize("distinct_times", [1, 1_000_000])
+def test_a_sample_too_large_for_one_task_still_cuts_evenly(spark, tiny_slices, monkeypatch, distinct_times):
+    monkeypatch.setattr("lotflow.operators.windows._SAMPLES_PER_TASK", 500)
+    rows = spark.range(50_000).withColumns({"key": F.lit(0), "time": F.pmod(F.xxhash64("id"), F.lit(distinct_times))})
+    sliced = ordered_groups(rows, ["key"], ["time"], spread_ties_by="id").sliced
+    total_rows, largest = sliced.groupBy("_slice").count().agg(F.sum("count"), F.max("count")).first()
+    assert total_rows == 50_000 and largest < 1_500
+
+
 def test_planning_stays_quick_with_as_many_slices_as_a_large_cluster_uses(spark, tiny_slices):
     rows = spark.range(700_000).withColumn("key", F.floor(F.col("id") / 690_000))
     with setting(spark, "spark.sql.shuffle.partitions", 4096):
