@@ -3,11 +3,13 @@
 Every write is named after the version of the event table that it brings its table up to. Each
 table therefore knows on its own what it has yet to take in, and a refresh that stopped between two
 writes is finished by simply running again.
+
+Of the hourly tables, a refresh reads only the months that it revises.
 """
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.functions.clock import minutes_between
@@ -15,7 +17,7 @@ from lotflow.jobs.concurrency import side_by_side
 from lotflow.jobs.restore import restores
 from lotflow.operators.cycles import completed, is_complete, without_cycle
 from lotflow.operators.frames import cached, in_few_files, stacked
-from lotflow.operators.hourly import in_32_bits, mean_pair_minutes
+from lotflow.operators.hourly import in_32_bits, in_months_of, mean_pair_minutes
 from lotflow.operators.increments import Increment, accumulated, added_hour_totals, advanced_lots, earlier_scans
 from lotflow.operators.listings import AMOUNTS
 from lotflow.operators.merges import upserts
@@ -59,6 +61,7 @@ class Refresh:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.step = Step(_JOB, warehouse.events.version())
+        self._own_months: Column | None = None
 
     def cycles(self, each_second: bool = False) -> None:
         open_lots = self.warehouse.open_lots
@@ -75,21 +78,23 @@ class Refresh:
         if not totals.has(self.step):
             new = Increment.of(self._events_new_to(totals))
             with cached(earlier_scans(self._events_known_to(totals), new)) as earlier:
-                totals.upsert(accumulated(totals.read(), added_hour_totals(earlier, new.rows), HOUR_KEY), self.step)
+                self._own_months = in_months_of(earlier, new.rows)
+                stored = totals.read().where(self._own_months)
+                totals.upsert(accumulated(stored, added_hour_totals(earlier, new.rows), HOUR_KEY), self.step)
 
     def throughput(self) -> None:
         """Write the hours that the new events affect, and no others."""
         table = self.warehouse.throughput
         if not table.has(self.step):
             fresh = self._hours_new_to(table).where(F.col("total_items").isNotNull())
-            merge_hourly(table, fresh, "total_items", self.step)
+            table.upsert(upserts(self._months_new_to(table), fresh, "total_items"), self.step)
 
     def durations(self) -> None:
         """Write the hours that the new events affect, which for a late finish are those of old starts."""
         table = self.warehouse.durations
         if not table.has(self.step):
             fresh = self._hours_new_to(table).where(F.col("pairs") > 0).withColumn("avg_minutes", mean_pair_minutes())
-            merge_hourly(table, in_32_bits(fresh), "avg_minutes", self.step)
+            table.upsert(upserts(self._months_new_to(table), in_32_bits(fresh), "avg_minutes"), self.step)
 
     def record_overflows(self) -> None:
         """Keep the exact minutes of the cycles and means that a mistyped year made too large for their tables."""
@@ -156,10 +161,17 @@ class Refresh:
         revised = totals.written_by(*steps)
         return revised if len(steps) == 1 else totals.read().join(revised, list(HOUR_KEY), "left_semi")
 
+    def _months_new_to(self, follower: KeyedTable) -> DataFrame:
+        """The rows of `follower` in the months that hold its `_hours_new_to`."""
+        totals = self.warehouse.hour_totals
+        steps = _steps_new_to(follower, totals)
+        are_known = steps == [self.step] and self._own_months is not None
+        return follower.read().where(self._own_months if are_known else in_months_of(totals.written_by(*steps)))
+
 
-def merge_hourly(table: KeyedTable, fresh: DataFrame, amount: str, step: Step | None = None) -> None:
+def merge_hourly(table: KeyedTable, fresh: DataFrame, amount: str) -> None:
     """Upsert fresh hourly figures: matched values are replaced, new hours added, the rest kept."""
-    table.upsert(upserts(table.read(), fresh, amount), step)
+    table.upsert(upserts(table.read(), fresh, amount))
 
 
 def append_cycles(table: Table, cycles: DataFrame) -> None:

@@ -4,15 +4,18 @@ Rows are placed by the calendar columns stored with each event. These were taken
 was rounded, so deriving them again from `event_ts` would move events at 59:59.999 to the next hour.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.functions.arithmetic import quotient, whole_mean
 from lotflow.functions.events import is_finish
 from lotflow.functions.text import normalised
-from lotflow.operators.frames import with_normalised
+from lotflow.operators.frames import stacked, with_normalised
 from lotflow.operators.pairs import pair_totals, scans
-from lotflow.schemas import HOUR_KEY
+from lotflow.schemas import HOUR_KEY, MONTH
 
 
 def hourly_throughput(events: DataFrame) -> DataFrame:
@@ -45,6 +48,13 @@ def in_month(year: int, month: int) -> Column:
     return (F.col("event_year") == year) & (F.col("event_month") == month)
 
 
+def in_months_of(*frames: DataFrame) -> Column:
+    """True in the months that occur in `frames`, as a filter that reaches the scan. Collects at most 12 rows."""
+    months = stacked(rows.select(*MONTH) for rows in frames).groupBy("event_month").agg(F.collect_set("event_year"))
+    terms = ((F.col("event_month") == month) & F.col("event_year").isin(years) for month, years in months.collect())
+    return reduce(or_, terms, F.lit(False))
+
+
 def hourly_means_in_month(events: DataFrame, year: int, month: int) -> DataFrame:
     """One month of `hourly_means`. Other months' starts are skipped; their finishes still count."""
     return hourly_means(events.where(is_finish() | in_month(year, month)))

@@ -46,7 +46,8 @@ TEXT_LIMITS = {
 CHANGE = "change"
 INSERTED, CHANGED, CONFIRMED, REMOVED = "inserted", "changed", "confirmed", "removed"
 
-CALENDAR = ("event_year", "event_month", "event_date", "event_hour")
+MONTH = ("event_year", "event_month")
+CALENDAR = (*MONTH, "event_date", "event_hour")
 HOUR_KEY = ("stage", *CALENDAR)
 
 TEXT, INT, LONG, DATE, TIME = StringType(), IntegerType(), LongType(), DateType(), TimestampNTZType()

@@ -205,11 +205,17 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table in which the last write of a key wins, so an upsert writes only the rows it touches."""
+    """A table in which the last write of a key wins, so an upsert writes only the rows it touches.
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType, key: Sequence[str]):
+    When it compacts itself, it lays its rows out by the key columns in `partition_by`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: StructType, key: Sequence[str], partition_by: Sequence[str] = ()
+    ):
         super().__init__(spark, path, columns)
         self.key = key
+        self._partition_by = partition_by
         self._file_columns = schema(columns, **{CHANGE: TEXT, "_version": LONG})
 
     def read(self, version: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -227,7 +233,7 @@ class KeyedTable(Table):
         """Write one row per key. A row whose `change` column says "removed" deletes its key."""
         self.append(rows, step)
         if len(self._live(None)) > MAX_UNMERGED_WRITES.value(self.spark):
-            self.rewrite(self.read(), covers=self.version())
+            self.rewrite(self.read(), covers=self.version(), partition_by=self._partition_by)
 
     def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
         change = F.col(CHANGE) if CHANGE in rows.columns else F.lit(None)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow import schemas
-from lotflow.schemas import HOUR_KEY
+from lotflow.schemas import HOUR_KEY, MONTH
 from lotflow.sources.tables import KeyedTable, Step, Table
 
 _IMPORT = Step("import")
@@ -25,8 +25,8 @@ class Warehouse:
         self.rejects = Table(spark, f"{root}/rejects", schemas.REJECTED_MESSAGE)
         self.typed_rejects = Table(spark, f"{root}/typed_rejects", schemas.REJECTED_EVENT)
         self.cycles = Table(spark, f"{root}/cycles", schemas.CYCLE)
-        self.throughput = KeyedTable(spark, f"{root}/throughput", schemas.THROUGHPUT, HOUR_KEY)
-        self.durations = KeyedTable(spark, f"{root}/durations", schemas.DURATION, HOUR_KEY)
+        self.throughput = KeyedTable(spark, f"{root}/throughput", schemas.THROUGHPUT, HOUR_KEY, MONTH)
+        self.durations = KeyedTable(spark, f"{root}/durations", schemas.DURATION, HOUR_KEY, MONTH)
         self.refresh_log = Table(spark, f"{root}/refresh_log", schemas.REFRESH_ENTRY)
         self.overflows = Table(spark, f"{root}/overflows", schemas.OVERFLOW)
         self.corrections = Table(spark, f"{root}/corrections", schemas.CORRECTED_EVENT)
@@ -37,7 +37,7 @@ class Warehouse:
         self.landed = Table(spark, f"{root}/landed", schemas.MESSAGE)
         # Working state, which lets a refresh start from the new events instead of from all of them.
         self.open_lots = KeyedTable(spark, f"{root}/open_lots", schemas.LOT_PROGRESS, ["lot_id"])
-        self.hour_totals = KeyedTable(spark, f"{root}/hour_totals", schemas.HOUR_TOTALS, HOUR_KEY)
+        self.hour_totals = KeyedTable(spark, f"{root}/hour_totals", schemas.HOUR_TOTALS, HOUR_KEY, MONTH)
 
     def tables(self) -> dict[str, Table]:
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}

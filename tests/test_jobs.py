@@ -128,6 +128,27 @@ def test_a_span_too_long_for_its_column_does_not_block_the_refresh(warehouse):
     assert ("durations", 0, 1) in tuples(refresh_summaries(warehouse), "summary", "changed_rows", "confirmed_rows")
 
 
+def test_a_refresh_opens_no_month_of_the_hourly_tables_that_it_does_not_revise(spark, warehouse):
+    with setting(spark, MAX_UNMERGED_WRITES.key, 0):
+        january = [event("A", "CORTE", 0, "2025-01-05 08:00"), event("A", "CORTE", 1, "2025-01-05 08:30")]
+        march = [event("B", "CORTE", 0, "2025-03-31 23:00"), event("B", "CORTE", 1, "2025-03-31 23:20")]
+        deliver(warehouse, january + march)
+        refresh_summaries(warehouse)
+    # January's files are spoiled for the test, so that reading one would fail.
+    spoiled = {file: file.read_bytes() for file in Path(warehouse.root).glob("*/*/*/event_month=1/*.parquet")}
+    for file in spoiled:
+        file.write_bytes(b"spoiled")
+    deliver(warehouse, [event("B", "CORTE", 1, "2025-04-01 00:40")])
+    Refresh(warehouse).throughput()
+    Refresh(warehouse).durations()
+    for file, content in spoiled.items():
+        file.write_bytes(content)
+
+    assert len(spoiled) == 3
+    assert tuples(warehouse.durations.read(), "event_month", "avg_minutes") == [(1, 30), (3, 60)]
+    assert tuples(warehouse.throughput.read(), "event_month", "total_items") == [(1, 10), (3, 10), (4, 10)]
+
+
 def test_the_log_recounts_a_table_that_another_job_has_written(spark, warehouse):
     deliver(warehouse, FIRST_DELIVERY)
     refresh_summaries(warehouse)
