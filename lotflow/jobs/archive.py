@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from lotflow.functions.text import normalised
 from lotflow.jobs.refresh import refresh_summaries
 from lotflow.operators.cycles import closed_lots
+from lotflow.operators.frames import with_normalised
+from lotflow.operators.increments import Increment
 from lotflow.operators.windows import with_lookup
+from lotflow.settings import MAX_BROADCAST_KEYS
 from lotflow.sources.scratch import materialised
 from lotflow.sources.tables import Step
 from lotflow.sources.warehouse import Warehouse
@@ -29,16 +32,31 @@ def archive_lots(warehouse: Warehouse, cutoff: datetime) -> None:
     live, archive = warehouse.events, warehouse.archive
     version = live.version()
     step, events = Step("archive", version), live.read(version)
-    if not archive.has(step):
-        closed = materialised(closed_lots(events, cutoff), "closed-lots")
-        if closed.isEmpty():
-            return
-        archive.append(_of_lots(events, closed), step)
-    staying = events.join(archive.written_by(step).select("event_id"), "event_id", "left_anti")
-    live.rewrite(staying, covers=version, partition_by=["event_date"])
-
-
-def _of_lots(events: DataFrame, lots: DataFrame) -> DataFrame:
-    """A semi-join on the normalised lot that does not send a catch-all lot to one task."""
-    chosen = lots.select(F.col("lot_id").alias("lot"), F.lit(True).alias("is_chosen"))
-    return with_lookup(events.withColumn("lot", normalised("lot_id")), chosen, "lot", "event_id").where("is_chosen")
+    lots = _lots_of(archive.written_by(step)) if archive.has(step) else closed_lots(events, cutoff)
+    # Events without a lot stay live.
+    chosen = Increment.of(materialised(lots.dropna(), "closed-lots"))
+    if not chosen.size:
+        return
+    marked = _with_is_chosen(events, chosen)
+    archive.append(marked.where("is_chosen"), step)
+    live.rewrite(marked.where("NOT is_chosen"), covers=version, partition_by=["event_date"])
+
+
+def _lots_of(events: DataFrame) -> DataFrame:
+    return with_normalised(events.select("lot_id"), "lot_id").distinct()
+
+
+def _with_is_chosen(events: DataFrame, lots: Increment) -> DataFrame:
+    """Add `is_chosen`: whether an event is of one of `lots`, which are distinct and all occur in `events`.
+
+    While the lots' hashes can be broadcast, events are marked as they are scanned. Otherwise they are
+    shuffled once, in a way that does not send a catch-all lot to one task.
+    """
+    if lots.size <= MAX_BROADCAST_KEYS.value(events.sparkSession):
+        marked = lots.flag(events, "is_chosen", normalised("lot_id"))
+        # A lot that merely has the hash of a chosen one would be one too many.
+        if _lots_of(marked.where("is_chosen")).count() == lots.size:
+            return marked
+    chosen = lots.rows.select(F.col("lot_id").alias("lot"), F.lit(True).alias("is_chosen"))
+    marked = with_lookup(events.withColumn("lot", normalised("lot_id")), chosen, "lot", "event_id")
+    return materialised(marked.drop("lot").fillna(False, ["is_chosen"]), "marked-events")

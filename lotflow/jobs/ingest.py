@@ -15,6 +15,8 @@ from lotflow.operators.frames import cached, on_all_cores, stacked
 from lotflow.operators.increments import Increment
 from lotflow.operators.validation import is_valid, validate_typed_events
 from lotflow.schemas import EVENT, FIRST_STAGE, LAST_STAGE, MESSAGE, PLANT_ZONE, STORED_EVENT
+from lotflow.settings import MAX_BROADCAST_KEYS, MAX_BROADCAST_ROWS
+from lotflow.sources.scratch import materialised
 from lotflow.sources.tables import Step
 from lotflow.sources.warehouse import Warehouse
 
@@ -57,7 +59,7 @@ def quarantine_rest(warehouse: Warehouse, messages: DataFrame, zone: str, step:
     if warehouse.rejects.has(step):
         return
     # Only what was left out is decoded a second time, so the bodies never need to be cached.
-    left_out = messages.join(warehouse.events.written_by(step), "message_id", "left_anti")
+    left_out = _left_out(messages, warehouse.events.written_by(step).select("message_id"))
     warehouse.rejects.append(decode_messages(left_out, zone).fillna("duplicate_id", ["reject_reason"]), step)
 
 
@@ -111,6 +113,17 @@ def _numbered(warehouse: Warehouse, messages: DataFrame, step: Step) -> DataFram
     return warehouse.landed.written_by(step)
 
 
+def _left_out(messages: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """An anti-join on `message_id` that shuffles bodies only if too many were stored and too many were not."""
+    spark = messages.sparkSession
+    if stored_ids.count() <= MAX_BROADCAST_ROWS.value(spark):
+        return messages.join(F.broadcast(stored_ids), "message_id", "left_anti")
+    missing = materialised(messages.select("message_id").join(stored_ids, "message_id", "left_anti"), "left-out")
+    if missing.count() <= MAX_BROADCAST_KEYS.value(spark):
+        missing = F.broadcast(missing)
+    return stacked([messages.join(missing, "message_id", "left_semi"), messages.where(F.isnull("message_id"))])
+
+
 def _store_new(warehouse: Warehouse, candidates: Increment, step: Step, lookup: IdLookup | None = None) -> None:
     """Append the candidates whose ids are neither live nor archived, once their lots are whole in the live table."""
     with cached(candidates.rows) as rows, ExitStack() as caches:

@@ -18,6 +18,7 @@ from lotflow.operators.hourly import hourly_throughput
 from lotflow.operators.pairs import LOT_STAGE, pair_totals, scans
 from lotflow.schemas import CALENDAR, HOUR_KEY, LOT_PROGRESS
 from lotflow.settings import MAX_BROADCAST_KEYS
+from lotflow.sources.scratch import materialised
 
 _SCAN_COLUMNS = (*LOT_STAGE, "status", *CALENDAR, "event_ts", "event_id", "weight", "extra_minutes")
 
@@ -27,7 +28,8 @@ class Increment:
     """New rows, at most `size` of them, and the joins that pick the history they relate to.
 
     History is joined on a hash of its keys. While the new rows have few enough distinct keys, those are
-    broadcast and history is filtered as it is scanned; otherwise the same join shuffles.
+    broadcast and history is filtered as it is scanned. With more, a shuffle of bare hashes finds the keys
+    that both sides have, and only if those are still too many are the rows of history shuffled.
     """
 
     rows: DataFrame
@@ -44,17 +46,27 @@ class Increment:
         A key with the same hash passes as well, with all its rows.
         """
         hashed = F.xxhash64(*map(normalised, keys))
-        return history.join(self._distinct(hashed), hashed == F.col("_key"), "left_semi")
+        return history.join(self._keys_for(history, hashed), hashed == F.col("_key"), "left_semi")
 
     def flag(self, history: DataFrame, name: str, *values: Column) -> DataFrame:
         """Add a column that is false only if no new row has the same `values`."""
         hashed = F.xxhash64(*values)
-        matched = history.join(self._distinct(hashed), hashed == F.col("_key"), "left")
+        matched = history.join(self._keys_for(history, hashed), hashed == F.col("_key"), "left")
         return matched.withColumn(name, F.col("_key").isNotNull()).drop("_key")
 
-    def _distinct(self, hashed: Column) -> DataFrame:
-        keys, most = self.rows.select(hashed.alias("_key")).distinct(), MAX_BROADCAST_KEYS.value(self.rows.sparkSession)
-        return F.broadcast(keys) if self.size <= most or keys.count() <= most else keys
+    def _keys_for(self, history: DataFrame, hashed: Column) -> DataFrame:
+        """The distinct hashes of the new rows; those that `history` lacks may be left out."""
+        keys, most = self.rows.select(hashed.alias("_key")), MAX_BROADCAST_KEYS.value(self.rows.sparkSession)
+        if self.size <= most or _are_few(keys, most):
+            return F.broadcast(keys.distinct())
+        known = history.select(hashed.alias("_key")).distinct()
+        shared = materialised(keys.distinct().join(known, "_key", "left_semi"), "shared-keys")
+        return F.broadcast(shared) if shared.count() <= most else shared
+
+
+def _are_few(keys: DataFrame, most: int) -> bool:
+    """True only for `most` distinct keys or fewer. An estimate saves shuffling many keys just to count them."""
+    return keys.agg(F.approx_count_distinct("_key")).first()[0] <= most and keys.distinct().count() <= most
 
 
 def advanced_lots(open_lots: DataFrame, events: DataFrame, each_second: bool) -> DataFrame:

@@ -1,6 +1,7 @@
 """Archiving closed lots and moving them back. The faulty message is made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotflow.jobs.archive import archive_lots
 from lotflow.jobs.ingest import ingest_messages
@@ -9,9 +10,12 @@ from lotflow.jobs.refresh import refresh_summaries
 from lotflow.jobs.restore import restore_lots, restores
 from lotflow.operators.cycles import closed_lots
 from lotflow.operators.hourly import hourly_duration, hourly_throughput
+from lotflow.operators.increments import Increment
 from lotflow.reports.storage import lot_locations
+from lotflow.schemas import MESSAGE
+from lotflow.settings import MAX_BROADCAST_KEYS, MAX_BROADCAST_ROWS
 from lotflow.sources.tables import Step
-from tests.support import assert_same_rows, at, body_of, event, frame, message_frame, tuples
+from tests.support import assert_same_rows, at, body_of, event, frame, message_frame, physical_plan, setting, tuples
 
 CUTOFF = at("11:00")
 
@@ -40,6 +44,30 @@ def plant(spark, warehouse):
     return warehouse
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Makes even a few rows too many for a lookup table, and for the broadcasts that Spark chooses itself."""
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1), setting(spark, MAX_BROADCAST_ROWS.key, 0):
+        yield
+
+
+def plans_given_to(monkeypatch, *writes) -> list[str]:
+    """A list that gains the plan of the rows in each later call of these (table, method name) pairs."""
+    plans = []
+
+    def recorded(write):
+        return lambda rows, *rest, **options: plans.append(physical_plan(rows)) or write(rows, *rest, **options)
+
+    for table, name in writes:
+        monkeypatch.setattr(table, name, recorded(getattr(table, name)))
+    return plans
+
+
+def filters_as_it_scans(plan: str) -> bool:
+    shuffling = ("SortMergeJoin", "ShuffledHashJoin", "Window")
+    return "BroadcastHashJoin" in plan and not any(node in plan for node in shuffling)
+
+
 def locations(plant) -> list[tuple]:
     archive = plant.archive
     return tuples(lot_locations(plant.events.read(), archive.read(), archive.written_by(*restores(archive))))
@@ -86,3 +114,53 @@ def test_interrupted_moves_lose_and_double_nothing(spark, plant, monkeypatch):
         assert tuples(plant.all_events(), "event_id") == [(row["event_id"],) for row in STORED]
         move()
     assert locations(plant) == LOCATIONS
+
+
+def test_events_are_not_shuffled_to_find_out_which_leave(plant, large_tables, monkeypatch):
+    plans = plans_given_to(monkeypatch, (plant.archive, "append"), (plant.events, "rewrite"))
+    archive_lots(plant, CUTOFF)
+    assert list(map(filters_as_it_scans, plans)) == [True, True]
+    assert tuples(plant.archive.read(), "lot_id") == [("A",), ("B",), ("a",), ("b",)]
+    assert tuples(plant.events.read(), "lot_id") == [("OPEN",)]
+
+
+def test_history_is_not_shuffled_for_a_large_load_that_repeats_few_ids(spark, large_tables):
+    load = Increment.of(frame(spark, [STORED[0], *cycle("C"), *cycle("D")]))
+    with setting(spark, MAX_BROADCAST_KEYS.key, 2):
+        related = load.narrow(frame(spark, STORED), "event_id")
+    assert filters_as_it_scans(physical_plan(related))
+    assert tuples(related, "event_id") == [(STORED[0]["event_id"],)]
+
+
+def test_bodies_are_not_shuffled_to_find_the_rejects_of_a_large_load(spark, plant, large_tables, monkeypatch):
+    unnumbered = frame(spark, [{"message_id": None, "received_at": at("12:00"), "body": None}], MESSAGE)
+    plans = plans_given_to(monkeypatch, (plant.rejects, "append"))
+    ingest_messages(plant, message_frame(spark, MESSAGES).union(unnumbered))
+    assert list(map(filters_as_it_scans, plans)) == [True]
+    rejected = [(1, "duplicate_id"), (2, "bad_type"), (None, "null_message")]
+    assert tuples(plant.rejects.read(), "message_id", "reject_reason") == rejected
+
+
+def test_lots_end_up_in_the_same_places_when_no_keys_can_be_broadcast(spark, plant, large_tables):
+    with setting(spark, MAX_BROADCAST_KEYS.key, 0):
+        archive_lots(plant, CUTOFF)
+        ingest_messages(plant, message_frame(spark, MESSAGES))
+    assert locations(plant) == LOCATIONS
+    assert tuples(plant.rejects.read(), "message_id", "reject_reason") == [(1, "duplicate_id"), (2, "bad_type")]
+
+
+def test_an_open_lot_with_the_hash_of_a_closed_one_stays_live(spark, plant, monkeypatch):
+    plant.add_events(frame(spark, [event("C", "PICKING", 0, "08:00")]), Step("delivery", 1))
+    monkeypatch.setattr(F, "xxhash64", lambda first, *rest: F.length(first).cast("long"))
+    archive_lots(plant, CUTOFF)
+    assert tuples(plant.archive.read(), "lot_id") == [("A",), ("B",), ("a",), ("b",)]
+    assert tuples(plant.events.read(), "lot_id") == [("C",), ("OPEN",)]
+
+
+def test_a_repeated_run_moves_the_lots_that_the_interrupted_one_chose(plant, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(plant.events, "rewrite", lambda *arguments, **options: None)
+        archive_lots(plant, CUTOFF)
+    archive_lots(plant, at("07:00"))
+    assert tuples(plant.archive.read(), "lot_id") == [("A",), ("B",), ("a",), ("b",)]
+    assert tuples(plant.events.read(), "lot_id") == [("OPEN",)]
